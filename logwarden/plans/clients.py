@@ -191,3 +191,39 @@ def producer_retries(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC)
     repeated = first.filter(F.col("_n") >= 2)
     out = msgs.join(repeated, on=keys).filter(F.col("kafka_offset") != F.col("original_offset"))
     return out.select(*POSITION, "original_offset")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the test suite.
+
+_TOPIC_ONCE = "WITH m AS (SELECT DISTINCT * FROM log_messages WHERE topic = 'api-logs')"
+
+HEAVY_HITTER_CLIENTS_SQL = f"""{_TOPIC_ONCE},
+t AS (SELECT count(*) AS total FROM m)
+SELECT msg_key, count(*) AS messages, count(*) / any_value(t.total) AS share
+FROM m, t WHERE msg_key IS NOT NULL GROUP BY msg_key HAVING count(*) >= 0.01 * any_value(t.total)"""
+
+PARTITION_KEY_SKEW_SQL = f"""{_TOPIC_ONCE},
+k AS (SELECT kafka_partition, msg_key, count(*) AS n FROM m GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY kafka_partition ORDER BY n DESC, msg_key) AS rn
+      FROM k WHERE msg_key IS NOT NULL),
+p AS (SELECT kafka_partition, sum(n) AS messages, coalesce(sum(n) FILTER (WHERE msg_key IS NULL), 0) AS null_keys
+      FROM k GROUP BY kafka_partition)
+SELECT p.kafka_partition, p.messages, r.msg_key AS top_key, r.n / p.messages AS top_share, p.null_keys
+FROM p LEFT JOIN r ON p.kafka_partition = r.kafka_partition AND r.rn = 1"""
+
+PRODUCER_RETRY_DUPLICATES_SQL = f"""{_TOPIC_ONCE},
+g AS (SELECT kafka_partition, kafka_offset,
+             min(kafka_offset) OVER (PARTITION BY kafka_partition, payload) AS original_offset
+      FROM m WHERE payload IS NOT NULL AND octet_length(payload) > 0)
+SELECT kafka_partition, kafka_offset, original_offset FROM g WHERE kafka_offset <> original_offset"""
+
+CLIENT_SESSIONS_SQL = f"""{_TOPIC_ONCE},
+o AS (SELECT msg_key, broker_time,
+             lag(broker_time) OVER (PARTITION BY msg_key ORDER BY broker_time) AS prev
+      FROM m WHERE msg_key IS NOT NULL),
+f AS (SELECT *, CASE WHEN prev IS NULL OR broker_time - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new FROM o),
+s AS (SELECT *, sum(new) OVER (PARTITION BY msg_key ORDER BY broker_time
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+SELECT msg_key, min(broker_time) AS start, max(broker_time) AS last, count(*) AS messages
+FROM s GROUP BY msg_key, sid"""

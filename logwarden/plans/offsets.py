@@ -165,3 +165,58 @@ def write_commits(positions_done: DataFrame, group: str, folder: str) -> None:
         F.current_timestamp().alias("committed_at"),
     )
     rows.write.mode("append").parquet(os.path.join(folder, "commits"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the test suite.
+
+_COMMITS_ONCE = "WITH c AS (SELECT DISTINCT * FROM consumer_offsets)"
+
+LATEST_COMMITTED_OFFSETS_SQL = f"""{_COMMITS_ONCE},
+r AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, kafka_partition
+                                   ORDER BY committed_at DESC, committed_offset DESC) AS rn,
+             count(*) OVER (PARTITION BY group_id, topic, kafka_partition) AS commits FROM c)
+SELECT group_id, topic, kafka_partition, committed_offset, committed_at, commits FROM r WHERE rn = 1"""
+
+OFFSET_RESETS_SQL = f"""{_COMMITS_ONCE},
+r AS (SELECT group_id, topic, kafka_partition, committed_at, committed_offset,
+             lag(committed_offset) OVER (PARTITION BY group_id, topic, kafka_partition
+                                         ORDER BY committed_at, committed_offset) AS previous_offset
+      FROM c WHERE committed_offset <> -1)
+SELECT * FROM r WHERE committed_offset < previous_offset"""
+
+CONSUMER_LAG_SQL = f"""{_COMMITS_ONCE},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, kafka_partition
+                                   ORDER BY committed_at DESC, committed_offset DESC) AS rn FROM c) WHERE rn = 1),
+pos AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM log_messages),
+ends AS (SELECT topic, kafka_partition, max(kafka_offset) + 1 AS end_offset FROM pos GROUP BY ALL)
+SELECT l.group_id, l.topic, l.kafka_partition, l.committed_offset, e.end_offset,
+       (SELECT count(*) FROM pos p WHERE p.topic = l.topic AND p.kafka_partition = l.kafka_partition
+          AND (l.committed_offset = -1 OR p.kafka_offset >= l.committed_offset)) AS lag
+FROM latest l JOIN ends e ON l.topic = e.topic AND l.kafka_partition = e.kafka_partition"""
+
+OFFSET_GAPS_SQL = """
+WITH pos AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM log_messages),
+n AS (SELECT *, lead(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS nxt FROM pos)
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       count(*) FILTER (WHERE nxt > kafka_offset + 1) AS gaps
+FROM n GROUP BY topic, kafka_partition"""
+
+DEDUPE_LANDED_MESSAGES_SQL = """
+SELECT topic, kafka_partition, count(DISTINCT kafka_offset) AS messages, count(*) AS rows,
+       count(*) - count(DISTINCT kafka_offset) AS copies
+FROM log_messages GROUP BY topic, kafka_partition"""
+
+RESUME_FROM_COMMITTED_SQL = f"""{_COMMITS_ONCE},
+pos AS (SELECT DISTINCT kafka_partition, kafka_offset FROM log_messages WHERE topic = 'api-logs'),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY kafka_partition
+                          ORDER BY committed_at DESC, committed_offset DESC) AS rn
+                          FROM c WHERE group_id = 'log-consumer' AND topic = 'api-logs') WHERE rn = 1),
+start AS (SELECT p.kafka_partition,
+                 CASE WHEN l.committed_offset IS NULL OR l.committed_offset = -1 THEN min(p.kafka_offset)
+                      ELSE any_value(l.committed_offset) END AS resumed_at
+          FROM pos p LEFT JOIN latest l ON p.kafka_partition = l.kafka_partition
+          GROUP BY p.kafka_partition, l.committed_offset)
+SELECT p.kafka_partition, p.kafka_offset, s.resumed_at
+FROM pos p JOIN start s ON p.kafka_partition = s.kafka_partition WHERE p.kafka_offset >= s.resumed_at"""

@@ -237,3 +237,25 @@ def replay_alerts_batch(spark: SparkSession, base: str, topic: str = DEFAULT_TOP
         os.path.join(out, "quarantine")
     )
     return spark.read.parquet(os.path.join(out, "alerts"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the test suite.
+
+HEADER_TRACE_IDS_SQL = """
+WITH m AS (SELECT DISTINCT kafka_partition, kafka_offset, headers FROM log_messages WHERE topic = 'api-logs')
+SELECT kafka_partition, kafka_offset,
+       decode(list_filter(headers, lambda h: h.name = 'trace-id' AND h.value IS NOT NULL)[1].value) AS trace_id,
+       coalesce(len(list_filter(headers, lambda h: h.name = 'retry')) > 0, false) AS retried
+FROM m"""
+
+MODEL_CALL_STATS_SQL = """
+WITH c AS (SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, http_status, latency_ms FROM model_replies),
+r AS (SELECT day, latency_ms, row_number() OVER (PARTITION BY day ORDER BY latency_ms) AS rn,
+             count(*) OVER (PARTITION BY day) AS n FROM c WHERE latency_ms IS NOT NULL),
+p AS (SELECT day, min(latency_ms) FILTER (WHERE rn * 2 >= n) AS p50_ms,
+             min(latency_ms) FILTER (WHERE rn * 100 >= 99 * n) AS p99_ms FROM r GROUP BY day)
+SELECT c.day, count(*) AS calls, count(*) FILTER (WHERE http_status IS NULL) AS no_reply,
+       count(*) FILTER (WHERE http_status IS NOT NULL AND http_status NOT BETWEEN 200 AND 299) AS non_2xx,
+       any_value(p.p50_ms) AS p50_ms, any_value(p.p99_ms) AS p99_ms
+FROM c LEFT JOIN p ON c.day = p.day GROUP BY c.day"""

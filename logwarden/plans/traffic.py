@@ -18,6 +18,7 @@ from logwarden.functions.timecols import (
     utc_date,
     window_start_ms,
 )
+from logwarden.operators.joins import join_groups
 from logwarden.operators.quantiles import approx_percentiles, discrete_percentiles
 from logwarden.schemas import POSITION
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
@@ -70,9 +71,9 @@ def error_burst_windows(
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"), F.sum("is_error").alias("errors"))
     num, den = _fraction(min_share)
     hot = counts.filter((F.col("requests") >= min_requests) & (F.col("errors") * den >= F.col("requests") * num))
-    hot_rows = rows.join(hot.select(*keys), on=keys, how="left_semi")
+    hot_rows = join_groups(rows, hot.select(*keys), keys, how="left_semi")
     p95 = discrete_percentiles(hot_rows, keys, "responseTimeMs", {"p95_ms": "0.95"})
-    return hot.join(p95, on=keys).select(*keys, "requests", "errors", "p95_ms")
+    return join_groups(hot, p95, keys).select(*keys, "requests", "errors", "p95_ms")
 
 
 def _fraction(p: str) -> tuple[int, int]:
@@ -102,7 +103,7 @@ def approx_latency_quantiles(
     keys = ["endpoint", "method"]
     est = approx_percentiles(logs, keys, "responseTimeMs", {"p50": 0.5, "p95": 0.95, "p99": 0.99}, rank_error)
     counts = logs.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
-    return counts.join(est, on=keys, how="inner").select(*keys, "requests", "p50", "p95", "p99")
+    return join_groups(counts, est, keys).select(*keys, "requests", "p50", "p95", "p99")
 
 
 def response_size_histogram(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

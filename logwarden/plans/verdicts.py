@@ -13,6 +13,7 @@ from logwarden.functions.features import FIXED_AUTOENCODER, feature_columns
 from logwarden.functions.render import alert_json
 from logwarden.functions.timecols import epoch_ms, utc_date
 from logwarden.operators.dedup import once_per_position
+from logwarden.operators.joins import join_groups
 from logwarden.operators.quantiles import approx_percentiles, discrete_percentiles
 from logwarden.schemas import POSITION
 from logwarden.session import read_table
@@ -67,7 +68,7 @@ def daily_error_drift(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("scored"), F.avg(F.col("anomaly").cast("double")).alias("alert_rate")
     )
     pct = discrete_percentiles(rows, keys, "error", {"p50": "0.5", "p99": "0.99"})
-    return counts.join(pct, on=keys).select(*keys, "scored", "p50", "p99", "alert_rate")
+    return join_groups(counts, pct, keys).select(*keys, "scored", "p50", "p99", "alert_rate")
 
 
 def flag_threshold_disagreement(spark: SparkSession, base: str, thresholds: dict | None = None) -> DataFrame:
@@ -93,7 +94,7 @@ def detection_delay(spark: SparkSession, base: str) -> DataFrame:
     keys = ["day", "model_version"]
     pct = discrete_percentiles(rows, keys, "delay_ms", {"p50_ms": "0.5", "p99_ms": "0.99"})
     mx = rows.groupBy(*keys).agg(F.max("delay_ms").alias("max_ms"))
-    return pct.join(mx, on=keys, how="inner").select(*keys, "p50_ms", "p99_ms", "max_ms")
+    return join_groups(pct, mx, keys).select(*keys, "p50_ms", "p99_ms", "max_ms")
 
 
 def daily_alert_digest(spark: SparkSession, base: str) -> DataFrame:
@@ -141,7 +142,7 @@ def approx_threshold(spark: SparkSession, base: str, q: float = 0.99, rank_error
     ev = scored_events(spark, base).filter(F.col("model_version").isNotNull()).select("model_version", "error")
     est = approx_percentiles(ev, ["model_version"], "error", {"threshold": q}, rank_error)
     rows = ev.groupBy("model_version").agg(F.count(F.lit(1)).alias("rows"))
-    return est.join(rows, on="model_version").select("model_version", "threshold", "rows")
+    return join_groups(est, rows, ["model_version"]).select("model_version", "threshold", "rows")
 
 
 def latest_verdict_per_request(spark: SparkSession, base: str) -> DataFrame:
@@ -220,3 +221,125 @@ def rescore_history(spark: SparkSession, base: str, q: str = "0.99") -> DataFram
     cut = discrete_percentiles(scored.withColumn("_all", F.lit(0)), ["_all"], "new_error", {"t": q}).select("t")
     rows = scored.select("model_version", "old", (F.col("new_error") > cut.scalar()).alias("new"))
     return rows.groupBy("model_version", "old", "new").agg(F.count(F.lit(1)).alias("logs"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what several of these reports return; the
+# test suite runs it over the same tables and compares.
+
+_VERDICTS_ONCE = "WITH ev AS (SELECT DISTINCT * FROM scored_events)"
+_UTC_DAY = "CAST(timezone('UTC', published_at) AS DATE)"
+
+KEEP_ANOMALIES_SQL = f"""{_VERDICTS_ONCE}
+SELECT kafka_partition, kafka_offset, error, model_version FROM ev WHERE anomaly"""
+
+THRESHOLD_FLAGS_SQL = f"""{_VERDICTS_ONCE}
+SELECT kafka_partition, kafka_offset, CASE WHEN isfinite(error) THEN error > 0.8 END AS flagged FROM ev"""
+
+ANOMALY_RATE_BY_ENDPOINT_SQL = f"""{_VERDICTS_ONCE}
+SELECT model_version, log.endpoint AS endpoint, count(*) AS scored,
+       count(*) FILTER (WHERE anomaly) AS alerts,
+       count(*) FILTER (WHERE anomaly) / count(*) AS rate, avg(error) AS mean_error
+FROM ev GROUP BY model_version, log.endpoint"""
+
+DAILY_ERROR_DRIFT_SQL = f"""{_VERDICTS_ONCE},
+r AS (SELECT {_UTC_DAY} AS day, model_version, error, anomaly,
+             row_number() OVER (PARTITION BY {_UTC_DAY}, model_version ORDER BY error) AS rn,
+             count(*) OVER (PARTITION BY {_UTC_DAY}, model_version) AS n
+      FROM ev WHERE model_version IS NOT NULL)
+SELECT day, model_version, count(*) AS scored,
+       min(error) FILTER (WHERE rn * 2 >= n) AS p50,
+       min(error) FILTER (WHERE rn * 100 >= 99 * n) AS p99,
+       avg(CASE WHEN anomaly THEN 1.0 ELSE 0.0 END) AS alert_rate
+FROM r GROUP BY day, model_version"""
+
+FLAG_THRESHOLD_DISAGREEMENT_SQL = f"""{_VERDICTS_ONCE}
+SELECT model_version, anomaly,
+       error > CASE model_version WHEN 'ae-2026.02.4' THEN 0.8 WHEN 'ae-2026.03.1' THEN 0.65 END AS above,
+       count(*) AS rows
+FROM ev WHERE model_version IN ('ae-2026.02.4', 'ae-2026.03.1') GROUP BY ALL"""
+
+DETECTION_DELAY_SQL = f"""{_VERDICTS_ONCE},
+d AS (SELECT {_UTC_DAY} AS day, model_version, epoch_us(published_at) // 1000 - log.timestamp AS delay_ms
+      FROM ev WHERE log.timestamp <> 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY day, model_version ORDER BY delay_ms) AS rn,
+             count(*) OVER (PARTITION BY day, model_version) AS n FROM d)
+SELECT day, model_version, min(delay_ms) FILTER (WHERE rn * 2 >= n) AS p50_ms,
+       min(delay_ms) FILTER (WHERE rn * 100 >= 99 * n) AS p99_ms, max(delay_ms) AS max_ms
+FROM r GROUP BY day, model_version"""
+
+DAILY_ALERT_DIGEST_SQL = f"""{_VERDICTS_ONCE},
+a AS (SELECT {_UTC_DAY} AS day, log.endpoint AS endpoint, error, log.requestId AS rid,
+             row_number() OVER (PARTITION BY {_UTC_DAY}, log.endpoint
+                                ORDER BY error DESC, kafka_partition, kafka_offset) AS rn
+      FROM ev WHERE anomaly)
+SELECT day, endpoint, count(*) AS alerts, max(error) AS worst_error,
+       max(rid) FILTER (WHERE rn = 1) AS worst_request
+FROM a GROUP BY day, endpoint"""
+
+TOP_ALERTING_ENDPOINTS_SQL = f"""{_VERDICTS_ONCE},
+c AS (SELECT {_UTC_DAY} AS day, log.endpoint AS endpoint, count(*) AS alerts
+      FROM ev WHERE anomaly AND log.endpoint IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY alerts DESC, endpoint) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, endpoint, alerts FROM r WHERE rank <= 5"""
+
+CALIBRATE_THRESHOLD_SQL = f"""{_VERDICTS_ONCE},
+r AS (SELECT model_version, error, row_number() OVER (PARTITION BY model_version ORDER BY error) AS rn,
+             count(*) OVER (PARTITION BY model_version) AS n
+      FROM ev WHERE model_version IS NOT NULL)
+SELECT model_version, min(error) FILTER (WHERE rn * 100 >= 99 * n) AS threshold, count(*) AS rows
+FROM r GROUP BY model_version"""
+
+LATEST_VERDICT_PER_REQUEST_SQL = f"""{_VERDICTS_ONCE},
+r AS (SELECT log.requestId AS requestId, published_at, error, anomaly, model_version,
+             row_number() OVER (PARTITION BY log.requestId
+                                ORDER BY published_at DESC, kafka_partition DESC, kafka_offset DESC) AS rn,
+             count(*) OVER (PARTITION BY log.requestId) AS versions
+      FROM ev WHERE log.requestId IS NOT NULL)
+SELECT requestId, published_at, error, anomaly, model_version, versions FROM r WHERE rn = 1"""
+
+SINK_REDELIVERY_REPORT_SQL = """
+WITH p AS (SELECT kafka_partition, kafka_offset, count(*) AS n FROM scored_events GROUP BY ALL)
+SELECT kafka_partition, sum(n) AS rows, count(*) AS positions, count(*) FILTER (WHERE n >= 2) AS redelivered
+FROM p GROUP BY kafka_partition"""
+
+CATEGORY_VOCABULARY_SQL = f"""{_VERDICTS_ONCE},
+v AS (SELECT 'method' AS field, log.method AS value FROM ev
+      UNION ALL SELECT 'endpoint', log.endpoint FROM ev),
+c AS (SELECT field, value, count(*) AS logs FROM v WHERE value IS NOT NULL GROUP BY ALL)
+SELECT field, value, logs,
+       CAST(row_number() OVER (PARTITION BY field ORDER BY logs DESC, value) AS INTEGER) AS rank FROM c"""
+
+FEATURE_SCALING_STATS_SQL = f"""{_VERDICTS_ONCE},
+f AS (SELECT 'status' AS feature, CAST(log.status AS BIGINT) AS v FROM ev
+      UNION ALL SELECT 'responseTimeMs', log.responseTimeMs FROM ev
+      UNION ALL SELECT 'queryParamCount', log.queryParamCount FROM ev
+      UNION ALL SELECT 'headerCount', log.headerCount FROM ev
+      UNION ALL SELECT 'responseSizeBytes', log.responseSizeBytes FROM ev)
+SELECT feature, avg(v) AS mean, stddev_pop(v) AS stddev, min(v) AS min, max(v) AS max FROM f GROUP BY feature"""
+
+# The fixed 6-2-6 autoencoder's error written out term by term:
+# h0 = relu(x2/2 + x3/2 + x4/2 - 1/4), h1 = relu(x0/2 - x5/2),
+# reconstruction = [2 h1, 3/16, h0/2, h0/2 + 1/4, h0, 1/2].
+_FIXED_ERROR = """(
+  power(x0 - 2 * greatest(0.0, 0.5 * x0 - 0.5 * x5), 2)
+  + power(x1 - 0.1875, 2)
+  + power(x2 - 0.5 * greatest(0.0, 0.5 * x2 + 0.5 * x3 + 0.5 * x4 - 0.25), 2)
+  + power(x3 - (0.5 * greatest(0.0, 0.5 * x2 + 0.5 * x3 + 0.5 * x4 - 0.25) + 0.25), 2)
+  + power(x4 - greatest(0.0, 0.5 * x2 + 0.5 * x3 + 0.5 * x4 - 0.25), 2)
+  + power(x5 - 0.5, 2)
+) / 6"""
+
+_VERDICT_FEATURES = """SELECT *, CAST(log.status - 200 AS DOUBLE) / 256 AS x0,
+       CAST(log.responseTimeMs AS DOUBLE) / 256 AS x1, CAST(log.queryParamCount AS DOUBLE) / 8 AS x2,
+       CAST(log.headerCount AS DOUBLE) / 16 AS x3, CAST(log.responseSizeBytes AS DOUBLE) / 4096 AS x4,
+       CASE WHEN log.method = 'POST' THEN 1.0 ELSE 0.0 END AS x5 FROM ev"""
+
+FIXED_MODEL_ERROR_SQL = f"""{_VERDICTS_ONCE}, x AS ({_VERDICT_FEATURES})
+SELECT kafka_partition, kafka_offset, {_FIXED_ERROR} AS error FROM x"""
+
+RESCORE_HISTORY_SQL = f"""{_VERDICTS_ONCE}, x AS ({_VERDICT_FEATURES} WHERE model_version IS NOT NULL),
+e AS (SELECT model_version, anomaly AS old, {_FIXED_ERROR} AS err FROM x),
+r AS (SELECT err, row_number() OVER (ORDER BY err) AS rn, count(*) OVER () AS n FROM e),
+t AS (SELECT min(err) FILTER (WHERE rn * 100 >= 99 * n) AS t FROM r)
+SELECT model_version, old, err > t AS new, count(*) AS logs FROM e, t GROUP BY ALL"""
