@@ -16,9 +16,9 @@ The rules follow the service's JSON client:
 
 Everything is built from Spark SQL built-ins, so the work stays inside the JVM
 and whole-stage code generation.  The JSON text is parsed once per message by
-``from_json`` with every field typed VARIANT: the variant keeps the JSON token
-type (string, integer, decimal, boolean, object...), which the coercion rules
-need, while ``from_json`` itself gives last-key-wins and ignores trailing text.
+``from_json``, which gives last-key-wins and ignores trailing text; messages
+whose tokens need a closer look are parsed a second time with VARIANT fields,
+which keep each token's type (string, integer, decimal, boolean, object...).
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.schemas import LOG_FIELD_NAMES, LOG_FIELDS, NUMERIC_LOG_FIELDS
+from logwarden.schemas import LOG_FIELD_NAMES, LOG_FIELDS, NUMERIC_LOG_FIELDS, STRING_LOG_FIELDS
+
+STRING_FIELDS = STRING_LOG_FIELDS
 
 CORRUPT = "_corrupt"
 
@@ -89,7 +91,7 @@ def _sql_list(values: list[str]) -> str:
 def _numeric_value(field: str, target: str) -> str:
     """SQL for a numeric field of the parsed struct ``_j``: the value, or NULL to reject."""
     v = f"_j.`{field}`"
-    t = f"_t.`{field}`"
+    t = f"_ty.`{field}`"
     s = f"variant_get({v}, '$', 'string')"
     return f"""CASE
       WHEN {v} IS NULL OR {t} = 'VOID' THEN CAST(0 AS {target})
@@ -105,7 +107,7 @@ def _numeric_value(field: str, target: str) -> str:
 
 def _string_value(field: str) -> str:
     v = f"_j.`{field}`"
-    t = f"_t.`{field}`"
+    t = f"_ty.`{field}`"
     return f"""CASE
       WHEN {v} IS NULL OR {t} = 'VOID' THEN CAST(NULL AS STRING)
       WHEN {t} = 'STRING' THEN variant_get({v}, '$', 'string')
@@ -114,10 +116,25 @@ def _string_value(field: str) -> str:
 
 
 def _string_ok(field: str) -> str:
-    t = f"_t.`{field}`"
+    t = f"_ty.`{field}`"
     return f"NOT coalesce({t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%', false)"
 
 
+def _typed_schema() -> str:
+    return ", ".join(f"`{n}` {t.simpleString()}" for n, t in LOG_FIELDS) + f", `{CORRUPT}` STRING"
+
+
+def _needs_exact_text(field: str) -> str:
+    """A string field whose typed value may not be the exact JSON text of its token.
+
+    The typed parser renders objects and arrays as JSON text and numbers in a
+    normalized form (``1.50`` becomes ``1.5``), so such values take the exact
+    path, which sees the token type.
+    """
+    v = f"_t.`{field}`"
+    return f"coalesce(substr({v}, 1, 1) IN ('{{', '[', '-', '0', '1', '2', '3', '4', '5', '6', '7', '8', '9'), false)"
+
+
 def decode_logs(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the decoding result of a binary payload column to every row.
 
@@ -125,55 +142,75 @@ def decode_logs(df: DataFrame, payload: str = "payload") -> DataFrame:
     'rejected'), ``problem`` (null for valid rows, else the first failing class:
     tombstone, empty, literal_null, not_object, unknown_key, bad_value),
     ``reason`` (short text for rejected rows) and the nine typed log fields.
-    Works on batch and streaming DataFrames; it is a narrow, per-row transform.
+
+    Two paths share one plan.  The fast path parses each message once with the
+    nine native types; Spark's typed parser accepts only integer tokens (or
+    null) in numeric fields and marks anything else corrupt, so an accepted
+    message is decoded exactly.  Messages it cannot settle -- a corrupt typed
+    parse, or a string field whose value may be an object, array or number --
+    are parsed again with VARIANT fields, which keep each token's type for the
+    coercion rules.  That second parse sits in a CASE branch, so only those few
+    messages pay for it.  Works on batch and streaming DataFrames; narrow and
+    per-row.
     """
     cols = df.columns
-    parsed = df.select(
-        *cols,
-        payload_text(F.col(payload)).alias("text"),
-    ).select(
+    known = _sql_list(LOG_FIELD_NAMES)
+    step1 = df.select(*cols, payload_text(F.col(payload)).alias("text"))
+    step1 = step1.select(
         *cols,
         "text",
-        parse_object(F.col("text"), LOG_FIELD_NAMES).alias("_j"),
+        F.from_json(F.col("text"), _typed_schema(), JSON_OPTIONS).alias("_t"),
         F.json_object_keys("text").alias("_keys"),
     )
-    # A generator is a barrier for predicate pushdown: filters on the decoded
-    # columns are then evaluated above it and never copy the JSON parse.
-    parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+    # A generator is a barrier for predicate pushdown: filters on decoded
+    # columns are evaluated above it and never copy a JSON parse.  The
+    # message columns pass through with their identity, so a hash
+    # partitioning on them survives.
+    step1 = step1.select(*cols, F.inline(F.array(F.struct("text", "_t", "_keys"))))
+
+    typed_ok = F.col("_t").isNotNull() & F.col(f"_t.{CORRUPT}").isNull()
+    suspicious = F.expr(" OR ".join(_needs_exact_text(n) for n in STRING_FIELDS))
+    exact = F.col("_keys").isNotNull() & (~typed_ok | suspicious)
+    step2 = step1.select(
+        *cols,
+        "text",
+        "_t",
+        "_keys",
+        typed_ok.alias("_typed_ok"),
+        F.when(exact, parse_object(F.col("text"), LOG_FIELD_NAMES)).alias("_j"),
+    )
+    step2 = step2.select(*cols, F.inline(F.array(F.struct("text", "_t", "_keys", "_typed_ok", "_j"))))
 
-    types = F.struct(
-        *[F.expr(f"schema_of_variant(_j.`{n}`)").alias(n) for n in LOG_FIELD_NAMES]
-    ).alias("_t")
-    typed = parsed.select("*", types)
+    types = F.struct(*[F.expr(f"schema_of_variant(_j.`{n}`)").alias(n) for n in LOG_FIELD_NAMES]).alias("_ty")
+    step3 = step2.select("*", types)
 
     values = []
     bad = []
     for name, dtype in LOG_FIELDS:
+        target = dtype.simpleString()
         if name in NUMERIC_LOG_FIELDS:
-            expr = _numeric_value(name, dtype.simpleString())
-            values.append(F.expr(expr).alias(name))
-            bad.append(f"({expr}) IS NULL")
+            slow = _numeric_value(name, target)
+            values.append(
+                F.expr(f"CASE WHEN _j IS NULL THEN coalesce(_t.`{name}`, CAST(0 AS {target})) ELSE {slow} END").alias(name)
+            )
+            bad.append(f"_j IS NOT NULL AND ({slow}) IS NULL")
         else:
-            values.append(F.expr(_string_value(name)).alias(name))
-            bad.append(f"NOT ({_string_ok(name)})")
+            values.append(F.expr(f"CASE WHEN _j IS NULL THEN _t.`{name}` ELSE {_string_value(name)} END").alias(name))
+            bad.append(f"_j IS NOT NULL AND NOT ({_string_ok(name)})")
     bad_fields = F.expr(
         "filter(array("
         + ", ".join(f"IF({cond}, '{n}', NULL)" for cond, n in zip(bad, LOG_FIELD_NAMES))
         + "), x -> x IS NOT NULL)"
     )
-
-    flags = typed.select(
-        *cols,
-        "text",
-        "_keys",
-        (F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull() | F.col("_keys").isNull()).alias("_malformed"),
-        *values,
-        bad_fields.alias("_bad"),
+    malformed = F.col("_keys").isNull() | (
+        ~F.col("_typed_ok") & (F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull())
     )
+    flags = step3.select(*cols, "text", "_keys", malformed.alias("_malformed"), *values, bad_fields.alias("_bad"))
     # Second barrier: a filter on the outcome reads these columns instead of
     # re-evaluating every field's coercion.
-    flags = flags.select(F.inline(F.array(F.struct(*flags.columns))))
-    known = _sql_list(LOG_FIELD_NAMES)
+    inner = ["text", "_keys", "_malformed", *LOG_FIELD_NAMES, "_bad"]
+    flags = flags.select(*cols, F.inline(F.array(F.struct(*inner))))
+
     unknown = F.expr(f"array_distinct(filter(_keys, k -> NOT array_contains({known}, k)))")
     problem = (
         F.when(F.col(payload).isNull(), F.lit(TOMBSTONE))
@@ -189,7 +226,7 @@ def decode_logs(df: DataFrame, payload: str = "payload") -> DataFrame:
         .when(F.col("problem") == NOT_OBJECT, F.lit("not a JSON object"))
         .when(F.col("problem").isin(TOMBSTONE, EMPTY), F.col("problem"))
     )
-    out = flags.select(*cols, "text", "_keys", "_bad", problem.alias("problem"), *LOG_FIELD_NAMES).select(
+    return flags.select(*cols, "text", "_keys", "_bad", problem.alias("problem"), *LOG_FIELD_NAMES).select(
         *cols,
         "text",
         F.when(F.col("problem").isNull(), F.lit(VALID))
@@ -200,7 +237,6 @@ def decode_logs(df: DataFrame, payload: str = "payload") -> DataFrame:
         reason.alias("reason"),
         *LOG_FIELD_NAMES,
     )
-    return out
 
 
 def log_struct() -> Column:

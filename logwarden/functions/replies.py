@@ -66,8 +66,9 @@ def decode_replies(df: DataFrame, status: str = "http_status", body: str = "body
         parse_object(F.col(body), REPLY_FIELD_NAMES).alias("_r"),
         F.json_object_keys(F.col(body)).alias("_rk"),
     )
-    # Barrier: keep a single JSON parse when filters on the results are pushed down.
-    parsed = parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
+    # Barrier: keep a single JSON parse when filters on the results are pushed
+    # down; the input columns pass through (and stay prunable).
+    parsed = parsed.select(*cols, F.inline(F.array(F.struct("_r", "_rk"))))
     decoded = parsed.select(
         *cols,
         F.expr(_error_sql()).alias("_err"),

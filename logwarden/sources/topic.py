@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.decode import VALID, decode_logs
 from logwarden.operators.dedup import once_per_position
-from logwarden.schemas import MESSAGE_SCHEMA
+from logwarden.schemas import MESSAGE_SCHEMA, POSITION
 from logwarden.session import read_table, stream_table
 
 DEFAULT_TOPIC = "api-logs"
@@ -23,6 +23,28 @@ def read_messages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "log_messages")
 
 
+def spread_by_position(messages: DataFrame) -> DataFrame:
+    """Hash-partition messages by position when the input has fewer splits than cores.
+
+    Decoding is CPU-bound and runs where the rows are.  A large input already
+    has many splits and is decoded in the scan stage; then only the decoded,
+    pruned columns cross the position shuffle of the dedup.  An input with
+    fewer splits than the cluster has task slots (one big file, one row
+    group) is instead shuffled by position first: decoding then runs on every
+    core, and the later dedup and position joins reuse this partitioning, so
+    there is still a single shuffle.  The split count is known when the plan
+    is built (a file listing, no job).
+    """
+    if messages.isStreaming:
+        return messages
+    spark = messages.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= slots:
+        return messages
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return messages.repartition(max(parts, slots), *POSITION)
+
+
 def topic_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages of one topic, one row per (partition, offset).
 
@@ -35,11 +57,12 @@ def topic_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
 def decoded_logs(messages: DataFrame, topic: str = DEFAULT_TOPIC, dedup: bool = True) -> DataFrame:
     """Valid decoded logs of one topic, one row per message.
 
-    Decoding is narrow and runs before the position dedup, so the dedup shuffle
-    only carries the columns a query reads after it (Catalyst prunes the rest).
-    Columns: the message columns plus the nine log fields.
+    Decoding is narrow; see ``spread_by_position`` for where it runs relative
+    to the position dedup.  Columns: the message columns plus the nine log
+    fields.
     """
-    decoded = decode_logs(messages.filter(F.col("topic") == F.lit(topic)))
+    msgs = spread_by_position(messages.filter(F.col("topic") == F.lit(topic)))
+    decoded = decode_logs(msgs)
     valid = decoded.filter(F.col("outcome") == F.lit(VALID)).drop("outcome", "problem", "reason", "text")
     return once_per_position(valid) if dedup else valid
 

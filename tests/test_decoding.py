@@ -152,8 +152,11 @@ def test_recorded_replies_match_plain_decoder(spark, folder):
             assert (r["reconstruction_error"], r["is_anomaly"]) == want
 
 
-def test_decode_runs_the_parser_once(spark):
+def test_decode_parses_each_message_once_per_path(spark):
     df = spark.createDataFrame([(b'{"status":500}',)], "payload BINARY")
     plan = decode_logs(df).filter(F.col("outcome") == "valid").filter(F.col("status") >= 500)
     text = plan._jdf.queryExecution().executedPlan().toString()
-    assert text.count("from_json") == 1
+    # One typed parse for every message and one exact parse inside a CASE
+    # branch; filters above must not copy either.
+    assert text.count("from_json") == 2
+    assert text.count("CASE WHEN") >= 1
