@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwarden.functions.render import alert_json, log_struct_of, request_json
 from logwarden.functions.replies import SCORED, decode_replies
 from logwarden.operators.remote import ReplayTransport, latest_calls, score_remote
+from logwarden.operators.upsert import VersionedTable
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
-from logwarden.session import read_table
+from logwarden.session import read_table, run_folder
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 
 
@@ -184,32 +186,66 @@ def model_call_stats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def merge_alerts_idempotent(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Final state of an alert table keyed by message after applying every call in order.
-
-    A decodable call with a true flag inserts or replaces the row, one with a
-    false flag deletes it, an unscored call changes nothing.  Applying the
-    calls in ``call_id`` order, the final row of a message is decided by its
-    last decodable call: present when that flag is true.  That makes the merge
-    a keyed aggregate (``max_by`` per message), so replaying the same calls
-    leaves the same table.
-    """
-    logs = decoded_logs(read_messages(spark, base), topic).select(*POSITION, "requestId")
+def alert_calls(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Every decodable call on a decoded log: position, call id, the log's request id, score and flag."""
+    logs = decoded_logs(read_messages(spark, base), topic).select(*POSITION, F.col("requestId").alias("request_id"))
     calls = decode_replies(
         _calls(spark, base).filter(F.col("topic") == F.lit(topic)).select("call_id", *POSITION, "http_status", "body")
     ).filter(F.col("reply_cause") == SCORED)
-    last = calls.groupBy(*POSITION).agg(
-        F.max_by(F.struct("call_id", "reconstruction_error", "is_anomaly"), "call_id").alias("_c")
-    )
-    table = logs.join(last, on=POSITION, how="inner").filter(F.col("_c.is_anomaly"))
-    return table.select(
-        *POSITION,
-        F.col("_c.call_id").alias("call_id"),
-        F.col("requestId").alias("request_id"),
-        F.col("_c.reconstruction_error").alias("error"),
+    return calls.join(logs, on=POSITION).select(
+        *POSITION, "call_id", "request_id", F.col("reconstruction_error").alias("error"), "is_anomaly"
     )
 
 
+ALERT_TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("call_id", T.LongType()),
+        T.StructField("request_id", T.StringType()),
+        T.StructField("error", T.DoubleType()),
+    ]
+)
+
+
+def alert_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The alert table keyed by source message; the greatest call id wins."""
+    return VersionedTable(spark, path, POSITION, "call_id", ALERT_TABLE_SCHEMA)
+
+
+def merge_calls(table: VersionedTable, calls: DataFrame) -> int:
+    """Merge decodable calls: a true flag inserts or replaces the row, a false flag deletes it."""
+    return table.merge(calls.withColumn("deleted", ~F.col("is_anomaly")))
+
+
+def merge_alerts_idempotent(
+    spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, out: str | None = None, chunks: int = 3
+) -> DataFrame:
+    """Apply the call log to a keyed alert table as successive merges, in call-id order.
+
+    The calls are cut into ``chunks`` consecutive call-id ranges and merged one
+    range at a time, as a consumer would after each batch.  Each merge keeps,
+    per message, the row of its greatest call id, so the order of arrival
+    inside a merge does not matter and replaying a range changes nothing.
+    Returns the live rows of the final table.
+    """
+    out = out or run_folder(spark, "merge_alerts_idempotent")
+    # The decoded calls feed several merges; keep them (spilling to disk as needed).
+    calls = alert_calls(spark, base, topic).persist()
+    try:
+        table = alert_table(spark, out)
+        span = calls.agg(F.min("call_id").alias("lo"), F.max("call_id").alias("hi")).first()
+        if span["lo"] is not None:
+            lo, hi = span["lo"], span["hi"]
+            width = (hi - lo) // chunks + 1
+            for i in range(chunks):
+                start, stop = lo + i * width, lo + (i + 1) * width
+                merge_calls(table, calls.filter((F.col("call_id") >= start) & (F.col("call_id") < stop)))
+    finally:
+        calls.unpersist()
+    return table.live()
+
+
 def header_trace_ids(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Trace id header and retry marker of each message."""
     from logwarden.sources.topic import topic_messages
@@ -227,7 +263,6 @@ def replay_alerts_batch(spark: SparkSession, base: str, topic: str = DEFAULT_TOP
     import os
 
     from logwarden.functions.decode import REJECTED, decode_logs
-    from logwarden.session import run_folder
 
     out = out or run_folder(spark, "replay_alerts_batch")
     replay_alerts(spark, base, topic).write.mode("overwrite").parquet(os.path.join(out, "alerts"))

@@ -399,6 +399,87 @@ def ewma_latency_baseline(
     return last.select("endpoint", F.col("_l.requests").alias("requests"), F.col("_l.baseline_ms").alias("baseline_ms"))
 
 
+_VERDICT_POSITIONS = T.StructType(
+    [
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("requestId", T.StringType()),
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField("error", T.DoubleType()),
+        T.StructField("anomaly", T.BooleanType()),
+        T.StructField("model_version", T.StringType()),
+    ]
+)
+_VERDICT_BY_REQUEST = T.StructType(
+    [
+        T.StructField("requestId", T.StringType()),
+        T.StructField("_order", T.StructType(
+            [
+                T.StructField("published_at", T.TimestampType()),
+                T.StructField("kafka_partition", T.IntegerType()),
+                T.StructField("kafka_offset", T.LongType()),
+            ]
+        )),
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField("error", T.DoubleType()),
+        T.StructField("anomaly", T.BooleanType()),
+        T.StructField("model_version", T.StringType()),
+        T.StructField("versions", T.LongType()),
+    ]
+)
+
+
+def latest_verdict_per_request(
+    spark: SparkSession, base: str, out: str | None = None, trigger: str = "available"
+) -> DataFrame:
+    """Keep a table of the latest verdict per request id, merged as scored events arrive.
+
+    Each micro-batch is merged into a position-keyed table of verdicts (so
+    redelivered rows count once), and the batch's request ids are upserted
+    into a table keyed by request id: the verdict with the greatest
+    (published_at, partition, offset) wins, and ``versions`` is the number of
+    distinct positions seen for the id.  Both merges are idempotent, so a
+    replayed batch leaves the tables unchanged.
+    """
+    from logwarden.operators.upsert import VersionedTable
+
+    out = out or run_folder(spark, "latest_verdict_per_request")
+    positions = VersionedTable(spark, os.path.join(out, "positions"), POSITION, "published_at", _VERDICT_POSITIONS)
+    by_request = VersionedTable(
+        spark, os.path.join(out, "by_request"), ["requestId"], "_order", _VERDICT_BY_REQUEST, grow_only=["versions"]
+    )
+    ev = scored_event_stream(spark, base).filter(F.col("log.requestId").isNotNull())
+    rows = ev.select(
+        *POSITION, F.col("log.requestId").alias("requestId"), "published_at", "error", "anomaly", "model_version"
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            positions.merge(batch.withColumn("deleted", F.lit(False)))
+            ids = batch.select("requestId").distinct()
+            counts = (
+                positions.live()
+                .join(ids, on="requestId", how="left_semi")
+                .groupBy("requestId")
+                .agg(F.count(F.lit(1)).alias("versions"))
+            )
+            order = F.struct("published_at", "kafka_partition", "kafka_offset")
+            latest = batch.groupBy("requestId").agg(
+                F.max_by(F.struct(order.alias("_order"), "published_at", "error", "anomaly", "model_version"), order).alias(
+                    "_l"
+                )
+            )
+            updates = latest.select("requestId", "_l.*").join(counts, on="requestId")
+            by_request.merge(updates.withColumn("deleted", F.lit(False)))
+        finally:
+            batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(out, "_checkpoint"))
+    _start(writer, trigger)
+    return by_request.live().select("requestId", "published_at", "error", "anomaly", "model_version", "versions")
+
+
 __all__ = [
     "detect_anomalies_stream",
     "publish_all_scored",
