@@ -19,6 +19,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwarden.session import checkpoint_root
+
 
 def discrete_percentiles(
     df: DataFrame,
@@ -26,14 +28,25 @@ def discrete_percentiles(
     value: str,
     fractions: dict[str, float | str | Fraction],
     count_as: str | None = None,
+    split: int | None = None,
 ) -> DataFrame:
     """One row per group: the keys, one column per named fraction, optionally the count.
 
     Groups whose values are all null get null percentiles (and are kept when
-    ``count_as`` is given, with a count of 0).
+    ``count_as`` is given, with a count of 0).  With ``split`` (for values with
+    many distinct values, such as scores), the distinct values are counted
+    first and, when there are more than ``SMALL_COUNTS`` of them, each group is
+    cut into ``split`` value ranges; see ``_split_percentiles``.
     """
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
-    hist = hist.withColumn("_rows", F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("_rows")))
+    if split:
+        return _split_percentiles(df, keys, value, fractions, count_as, split)
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    return _from_counts(counted, keys, value, fractions, count_as)
+
+
+def _from_counts(counted: DataFrame, keys: list[str], value: str, fractions: dict, count_as: str | None) -> DataFrame:
+    """Percentiles from rows counted per (group, value), with one running sum per group."""
+    hist = counted.withColumn("_rows", F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("_rows")))
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy(F.col(value).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -45,8 +58,7 @@ def discrete_percentiles(
         F.sum("_rows").over(by_group).alias("_n"),
     )
     aggs = []
-    for name, p in fractions.items():
-        frac = Fraction(str(p)) if not isinstance(p, Fraction) else p
+    for name, frac in _fractions(fractions).items():
         reached = (F.col("_cum") * F.lit(frac.denominator)) >= (F.col("_n") * F.lit(frac.numerator))
         aggs.append(F.min(F.when(F.col(value).isNotNull() & reached, F.col(value))).alias(name))
     if count_as:
@@ -54,6 +66,102 @@ def discrete_percentiles(
     return hist.groupBy(*keys).agg(*aggs)
 
 
+# Below this many distinct (group, value) rows one running sum per group is
+# cheaper than splitting: a few million rows fit one task comfortably.
+SMALL_COUNTS = 5_000_000
+
+
+def _fractions(fractions: dict) -> dict[str, Fraction]:
+    return {k: (v if isinstance(v, Fraction) else Fraction(str(v))) for k, v in fractions.items()}
+
+
+def _split_percentiles(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    fractions: dict,
+    count_as: str | None,
+    pieces: int,
+) -> DataFrame:
+    """Exact discrete percentiles without a per-group running sum in one task.
+
+    1. Rows are counted per (group, value) -- a partial aggregate.
+    2. A quantile sketch over each group's distinct values gives ``pieces - 1``
+       split points; each distinct value falls in one range (bucket).
+    3. Row counts per bucket and their prefix sums (at most ``pieces`` rows
+       per group) tell, for each fraction, which bucket holds the answer and
+       how many rows lie before it.
+    4. Only those buckets get a running sum in value order, partitioned by
+       (group, bucket), so a large group is spread over many tasks.
+    The split points only choose buckets; the answer is exact for any split.
+    """
+    from logwarden.operators.joins import join_groups
+
+    fr = _fractions(fractions)
+    keys = list(keys)
+    if not keys:
+        df = df.withColumn("_all", F.lit(0))
+        keys = ["_all"]
+    # Every later step reads this one aggregate.  Its lineage is cut with a
+    # reliable checkpoint, so the input (often a decode) is computed once and
+    # a lost executor recomputes nothing upstream of it.
+    checkpoint_root(df.sparkSession)
+    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows")).checkpoint(eager=True)
+    if counted.count() <= SMALL_COUNTS:
+        out = _from_counts(counted, keys, value, fractions, count_as)
+        return out.drop("_all") if "_all" in out.columns else out
+    hist = counted.filter(F.col(value).isNotNull())
+    # Split points come from the distinct values; they only balance the buckets.
+    qs = [i / pieces for i in range(1, pieces)]
+    bounds = hist.groupBy(*keys).agg(F.percentile_approx(value, qs, 4 * pieces).alias("_bounds"))
+    hb = join_groups(hist, bounds, keys).select(
+        *keys, value, "_rows", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_b")
+    )
+    per_bucket = hb.groupBy(*keys, "_b").agg(F.sum("_rows").alias("_bn"))
+    by_group = Window.partitionBy(*keys)
+    upto = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pb = per_bucket.select(
+        *keys,
+        "_b",
+        (F.sum("_bn").over(upto) - F.col("_bn")).alias("_before"),
+        F.sum("_bn").over(by_group).alias("_n"),
+        "_bn",
+    )
+    targets = pb.groupBy(*keys).agg(
+        F.max("_n").alias("_n"),
+        *[
+            F.min(F.when((F.col("_before") + F.col("_bn")) * f.denominator >= F.col("_n") * f.numerator, F.col("_b"))).alias(
+                f"_t_{name}"
+            )
+            for name, f in fr.items()
+        ],
+    )
+    wanted = targets.select(*keys, F.explode(F.array_distinct(F.array(*[F.col(f"_t_{n}") for n in fr]))).alias("_b"))
+    fine = join_groups(hb, wanted, keys + ["_b"], how="left_semi")
+    fine = join_groups(fine, pb.select(*keys, "_b", "_before", "_n"), keys + ["_b"])
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fine = fine.withColumn("_cum", F.col("_before") + F.sum("_rows").over(in_bucket))
+    fine = join_groups(fine, targets.drop("_n"), keys)
+    picks = fine.groupBy(*keys).agg(
+        *[
+            F.min(
+                F.when(
+                    (F.col("_b") == F.col(f"_t_{name}")) & (F.col("_cum") * f.denominator >= F.col("_n") * f.numerator),
+                    F.col(value),
+                )
+            ).alias(name)
+            for name, f in fr.items()
+        ]
+    )
+    groups = counted.select(*keys).distinct()
+    out = join_groups(groups, picks, keys, how="left")
+    if count_as:
+        out = join_groups(out, targets.select(*keys, F.col("_n").alias(count_as)), keys, how="left").withColumn(
+            count_as, F.coalesce(F.col(count_as), F.lit(0)).cast("bigint")
+        )
+    return out.drop("_all") if "_all" in out.columns else out
+
+
 def approx_percentiles(
     df: DataFrame,
     keys: list[str],

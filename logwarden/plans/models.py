@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.functions.features import FEATURE_NAMES, FIXED_AUTOENCODER, feature_array, feature_columns
+from logwarden.functions.features import FIXED_AUTOENCODER, feature_array, feature_columns
 from logwarden.operators.quantiles import discrete_percentiles
-from logwarden.schemas import LOG_FIELD_NAMES, POSITION
-from logwarden.session import run_folder
-from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
-
+from logwarden.schemas import POSITION
+from logwarden.session import checkpoint_root, run_folder
 from logwarden.plans.verdicts import scored_events
+from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 
 _F = ["f_status", "f_latency", "f_params", "f_headers", "f_size", "f_post"]
 
@@ -43,7 +42,7 @@ def feature_vectors(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC)
 
 def global_percentile(df: DataFrame, value: str, q: str) -> Column:
     """Discrete q-percentile of a column over the whole DataFrame, as a scalar subquery column."""
-    one = discrete_percentiles(df.select(F.lit(0).alias("_all"), value), ["_all"], value, {"_q": q})
+    one = discrete_percentiles(df.select(value), [], value, {"_q": q}, split=64)
     return one.select("_q").scalar()
 
 
@@ -53,6 +52,10 @@ def detect_with_fixed_model(
     """Score decoded logs with the fixed 6-2-6 autoencoder; flag errors above the discrete q-percentile."""
     logs = _logs(spark, base, topic)
     scored = logs.select(*POSITION, FIXED_AUTOENCODER.reconstruction_error(feature_columns()).alias("error"))
+    # The threshold and the flags both read the scores; cut the lineage once
+    # so the logs are decoded and scored a single time.
+    checkpoint_root(spark)
+    scored = scored.checkpoint(eager=True)
     t = global_percentile(scored, "error", q)
     return scored.select(*POSITION, "error", (F.col("error") > t).alias("anomaly"))
 
@@ -138,15 +141,15 @@ class ReconstructionModel:
             total = diff * diff if total is None else total + diff * diff
         return total / float(len(z))
 
-    def save(self, path: str) -> None:
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-        with open(path, "w", encoding="utf-8") as fh:
-            json.dump(asdict(self), fh)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON document through Spark (any file system)."""
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "value STRING").coalesce(1).write.mode(
+            "overwrite"
+        ).text(path)
 
     @classmethod
-    def load(cls, path: str) -> "ReconstructionModel":
-        with open(path, encoding="utf-8") as fh:
-            return cls(**json.load(fh))
+    def load(cls, spark: SparkSession, path: str) -> "ReconstructionModel":
+        return cls(**json.loads(spark.read.text(path).first()["value"]))
 
 
 def fit_linear_model(train: DataFrame, k: int = 3, q: str = "0.99") -> ReconstructionModel:
@@ -157,7 +160,7 @@ def fit_linear_model(train: DataFrame, k: int = 3, q: str = "0.99") -> Reconstru
     order = np.argsort(vals)[::-1][:k]
     model = ReconstructionModel(mean.tolist(), sd.tolist(), vecs[:, order].T.tolist())
     errors = train.select(model.error([F.col(c) for c in _F]).alias("e"))
-    t = discrete_percentiles(errors.withColumn("_all", F.lit(0)), ["_all"], "e", {"t": Fraction(q)}).first()
+    t = discrete_percentiles(errors, [], "e", {"t": Fraction(q)}, split=64).first()
     model.threshold = None if t is None else t["t"]
     return model
 
@@ -167,9 +170,9 @@ def fit_reconstruction_model(
 ) -> DataFrame:
     """Fit on past verdicts' logs, save the model, score every decoded log of the topic with it."""
     model = fit_linear_model(_training_features(spark, base), k)
-    path = model_path or os.path.join(run_folder(spark, "reconstruction_model"), "model.json")
-    model.save(path)
-    frozen = ReconstructionModel.load(path)
+    path = model_path or os.path.join(run_folder(spark, "reconstruction_model"), "model")
+    model.save(spark, path)
+    frozen = ReconstructionModel.load(spark, path)
     logs = _logs(spark, base, topic)
     return logs.select(*POSITION, frozen.error(feature_columns()).alias("error"))
 
@@ -327,15 +330,3 @@ def train_autoencoder(
     scored = logs.select(*POSITION, model.error(feature_columns()).alias("error"))
     return scored.select(*POSITION, "error", (F.col("error") > cut).alias("anomaly"))
 
-
-__all__ = [
-    "FEATURE_NAMES",
-    "LOG_FIELD_NAMES",
-    "feature_vectors",
-    "detect_with_fixed_model",
-    "pca_explained_variance",
-    "fit_reconstruction_model",
-    "training_sample",
-    "kmeans_log_clusters",
-    "train_autoencoder",
-]

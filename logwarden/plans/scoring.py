@@ -257,21 +257,35 @@ def header_trace_ids(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC)
 def replay_alerts_batch(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, out: str | None = None) -> DataFrame:
     """Bounded backfill of the detection job: write the alert table and the quarantine, replacing earlier runs.
 
-    Returns the alert table read back.  Running it again over unchanged input
-    rewrites the same rows (overwrite, never append).
+    One pass decodes every message once; flagged logs and rejected messages
+    are written together into one table partitioned by ``kind`` ('alert' or
+    'quarantine'), overwriting the previous run.  Returns the alert rows read
+    back, so a second run over unchanged input returns the same rows.
     """
     import os
 
-    from logwarden.functions.decode import REJECTED, decode_logs
+    from logwarden.functions.decode import REJECTED, VALID
+    from logwarden.plans.ingest import decode_outcomes
 
     out = out or run_folder(spark, "replay_alerts_batch")
-    replay_alerts(spark, base, topic).write.mode("overwrite").parquet(os.path.join(out, "alerts"))
-    msgs = read_messages(spark, base).filter(F.col("topic") == F.lit(topic))
-    rejected = decode_logs(msgs).filter(F.col("outcome") == REJECTED).dropDuplicates(POSITION)
-    rejected.select(*POSITION, "broker_time", F.col("payload").alias("raw"), "reason").write.mode("overwrite").parquet(
-        os.path.join(out, "quarantine")
+    rows = decode_outcomes(spark, base, topic).select(
+        *POSITION, "broker_time", "payload", "outcome", "reason", *LOG_FIELD_NAMES
     )
-    return spark.read.parquet(os.path.join(out, "alerts"))
+    replied = decode_replies(rows.join(latest_calls(_calls(spark, base), topic), on=POSITION, how="left"))
+    is_alert = (F.col("outcome") == VALID) & (F.col("reply_cause") == SCORED) & F.col("is_anomaly")
+    kind = F.when(is_alert, F.lit("alert")).when(F.col("outcome") == REJECTED, F.lit("quarantine"))
+    table = replied.select(
+        *POSITION,
+        "broker_time",
+        *LOG_FIELD_NAMES,
+        F.col("reconstruction_error").alias("error"),
+        F.when(F.col("outcome") == REJECTED, F.col("payload")).alias("raw"),
+        "reason",
+        kind.alias("kind"),
+    ).filter(F.col("kind").isNotNull())
+    table.write.mode("overwrite").partitionBy("kind").parquet(out)
+    alerts = spark.read.parquet(os.path.join(out, "kind=alert"))
+    return alerts.select(*POSITION, "broker_time", *LOG_FIELD_NAMES, "error")
 
 
 # ---------------------------------------------------------------------------

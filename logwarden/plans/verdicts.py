@@ -18,6 +18,10 @@ from logwarden.operators.quantiles import approx_percentiles, discrete_percentil
 from logwarden.schemas import POSITION
 from logwarden.session import read_table
 
+# Value ranges per group for exact percentiles of scores and delays, whose
+# values are nearly all distinct (see operators.quantiles).
+SPLIT = 64
+
 # Alert cut per model version used to audit flags against scores.
 VERSION_THRESHOLDS = {"ae-2026.02.4": 0.8, "ae-2026.03.1": 0.65}
 
@@ -67,7 +71,7 @@ def daily_error_drift(spark: SparkSession, base: str) -> DataFrame:
     counts = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("scored"), F.avg(F.col("anomaly").cast("double")).alias("alert_rate")
     )
-    pct = discrete_percentiles(rows, keys, "error", {"p50": "0.5", "p99": "0.99"})
+    pct = discrete_percentiles(rows, keys, "error", {"p50": "0.5", "p99": "0.99"}, split=SPLIT)
     return join_groups(counts, pct, keys).select(*keys, "scored", "p50", "p99", "alert_rate")
 
 
@@ -92,7 +96,7 @@ def detection_delay(spark: SparkSession, base: str) -> DataFrame:
         (epoch_ms(F.col("published_at")) - F.col("log.timestamp")).alias("delay_ms"),
     )
     keys = ["day", "model_version"]
-    pct = discrete_percentiles(rows, keys, "delay_ms", {"p50_ms": "0.5", "p99_ms": "0.99"})
+    pct = discrete_percentiles(rows, keys, "delay_ms", {"p50_ms": "0.5", "p99_ms": "0.99"}, split=SPLIT)
     mx = rows.groupBy(*keys).agg(F.max("delay_ms").alias("max_ms"))
     return join_groups(pct, mx, keys).select(*keys, "p50_ms", "p99_ms", "max_ms")
 
@@ -132,7 +136,7 @@ def top_alerting_endpoints(spark: SparkSession, base: str, top: int = 5) -> Data
 def calibrate_threshold(spark: SparkSession, base: str, q: str = "0.99") -> DataFrame:
     """Per model version, the discrete q-percentile of past errors (the alert cut)."""
     ev = scored_events(spark, base).filter(F.col("model_version").isNotNull()).select("model_version", "error")
-    return discrete_percentiles(ev, ["model_version"], "error", {"threshold": q}, count_as="rows").select(
+    return discrete_percentiles(ev, ["model_version"], "error", {"threshold": q}, count_as="rows", split=SPLIT).select(
         "model_version", "threshold", "rows"
     )
 
@@ -218,7 +222,7 @@ def rescore_history(spark: SparkSession, base: str, q: str = "0.99") -> DataFram
         F.col("anomaly").alias("old"),
         FIXED_AUTOENCODER.reconstruction_error(feature_columns("log")).alias("new_error"),
     )
-    cut = discrete_percentiles(scored.withColumn("_all", F.lit(0)), ["_all"], "new_error", {"t": q}).select("t")
+    cut = discrete_percentiles(scored, [], "new_error", {"t": q}, split=SPLIT).select("t")
     rows = scored.select("model_version", "old", (F.col("new_error") > cut.scalar()).alias("new"))
     return rows.groupBy("model_version", "old", "new").agg(F.count(F.lit(1)).alias("logs"))
 

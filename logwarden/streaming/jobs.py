@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from logwarden.functions.decode import REJECTED, VALID, decode_logs
 from logwarden.functions.render import alert_json, log_struct_of
 from logwarden.functions.replies import SCORED, decode_replies
-from logwarden.functions.timecols import MS_PER_MINUTE, ms_to_timestamp, utc_date, window_start_ms
+from logwarden.functions.timecols import ms_to_timestamp, utc_date
 from logwarden.operators.remote import latest_calls
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
 from logwarden.session import read_table, run_folder, stream_table
@@ -479,17 +479,3 @@ def latest_verdict_per_request(
     _start(writer, trigger)
     return by_request.live().select("requestId", "published_at", "error", "anomaly", "model_version", "versions")
 
-
-__all__ = [
-    "detect_anomalies_stream",
-    "publish_all_scored",
-    "publish_alerts",
-    "archive_decoded_logs",
-    "alert_counts_tumbling",
-    "error_rate_sliding",
-    "watermarked_window_counts",
-    "stream_dedup_by_request",
-    "ewma_latency_baseline",
-    "MS_PER_MINUTE",
-    "window_start_ms",
-]
