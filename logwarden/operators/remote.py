@@ -175,3 +175,32 @@ def recorded_replies(logs: DataFrame, calls: DataFrame, topic: str) -> DataFrame
     broadcast threshold.
     """
     return logs.join(latest_calls(calls, topic), on=POSITION, how="left")
+
+
+def http_scorer(
+    url: str,
+    max_in_flight: int = 50,
+    deadline_s: float = 5.0,
+    on_timeout: str = "fail",
+    connect_timeout_s: float = 2.0,
+    read_timeout_s: float = 2.0,
+) -> Callable[[DataFrame], DataFrame]:
+    """A scorer for the detection jobs that posts each decoded log to the model service.
+
+    The returned function takes decoded logs (the nine fields as columns) and
+    adds ``http_status`` and ``body``; the request body is the flat log.
+    """
+    from logwarden.functions.render import log_struct_of, request_json
+
+    def factory() -> Transport:
+        return HttpTransport(url, connect_timeout_s, read_timeout_s)
+
+    def score(logs: DataFrame) -> DataFrame:
+        with_request = logs.withColumn("_request", request_json(log_struct_of()))
+        scored = score_remote(
+            with_request, factory, request_col="_request", max_in_flight=max_in_flight,
+            deadline_s=deadline_s, on_timeout=on_timeout,
+        )
+        return scored.drop("_request")
+
+    return score

@@ -64,13 +64,35 @@ def detect_with_fixed_model(
 # Standardization and principal components
 
 
+def _moments(train: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Means, population deviations (zero -> 1) and the covariance of the
+    standardized features, from one aggregate pass.
+
+    ``covar_pop`` and ``stddev_pop`` use numerically stable co-moment updates;
+    standardizing divides the raw covariance by the two deviations.
+    """
+    pairs = [(i, j) for i in range(6) for j in range(i, 6)]
+    row = train.agg(
+        *[F.avg(c).alias(f"m{i}") for i, c in enumerate(_F)],
+        *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(_F)],
+        *[F.covar_pop(_F[i], _F[j]).alias(f"c{i}_{j}") for i, j in pairs],
+    ).first()
+    mean = np.array([row[f"m{i}"] or 0.0 for i in range(6)], dtype=float)
+    sd = np.array([row[f"s{i}"] or 0.0 for i in range(6)], dtype=float)
+    sd[sd == 0] = 1.0
+    cov = np.zeros((6, 6))
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = (row[f"c{i}_{j}"] or 0.0) / (sd[i] * sd[j])
+    return mean, sd, cov
+
+
 def _standardize_stats(train: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Training means and population deviations of the six features (zero deviation -> 1)."""
     row = train.agg(
         *[F.avg(c).alias(f"m{i}") for i, c in enumerate(_F)],
         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(_F)],
     ).first()
-    mean = np.array([row[f"m{i}"] for i in range(6)], dtype=float)
+    mean = np.array([row[f"m{i}"] or 0.0 for i in range(6)], dtype=float)
     sd = np.array([row[f"s{i}"] or 0.0 for i in range(6)], dtype=float)
     sd[sd == 0] = 1.0
     return mean, sd
@@ -80,25 +102,13 @@ def _standardized(df: DataFrame, mean: np.ndarray, sd: np.ndarray) -> list[Colum
     return [((F.col(c) - float(m)) / float(s)).alias(f"z{i}") for i, (c, m, s) in enumerate(zip(_F, mean, sd))]
 
 
-def _covariance(z: DataFrame) -> np.ndarray:
-    """Population covariance of the six standardized columns (one aggregate job)."""
-    pairs = [(i, j) for i in range(6) for j in range(i, 6)]
-    row = z.agg(*[F.covar_pop(f"z{i}", f"z{j}").alias(f"c{i}_{j}") for i, j in pairs]).first()
-    cov = np.zeros((6, 6))
-    for i, j in pairs:
-        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    return cov
-
-
 def _training_features(spark: SparkSession, base: str) -> DataFrame:
     return scored_events(spark, base).select(*feature_columns("log"))
 
 
 def pca_explained_variance(spark: SparkSession, base: str) -> DataFrame:
     """Variance explained by each principal component of the standardized features."""
-    train = _training_features(spark, base)
-    mean, sd = _standardize_stats(train)
-    cov = _covariance(train.select(*_standardized(train, mean, sd)))
+    _, _, cov = _moments(_training_features(spark, base))
     eig = np.sort(np.linalg.eigvalsh(cov))[::-1]
     eig = np.clip(eig, 0.0, None)
     total = float(eig.sum()) or 1.0
@@ -154,8 +164,7 @@ class ReconstructionModel:
 
 def fit_linear_model(train: DataFrame, k: int = 3, q: str = "0.99") -> ReconstructionModel:
     """Fit scaling and the top-k principal directions on a DataFrame of the six feature columns."""
-    mean, sd = _standardize_stats(train)
-    cov = _covariance(train.select(*_standardized(train, mean, sd)))
+    mean, sd, cov = _moments(train)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:k]
     model = ReconstructionModel(mean.tolist(), sd.tolist(), vecs[:, order].T.tolist())

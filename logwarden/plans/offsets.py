@@ -126,7 +126,7 @@ def dedupe_landed_messages(spark: SparkSession, base: str, out: str | None = Non
     return report.select("topic", "kafka_partition", "messages", "rows", (F.col("rows") - F.col("messages")).alias("copies"))
 
 
-def resume_from_committed(
+def resume_positions(
     spark: SparkSession, base: str, group: str = "log-consumer", topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Messages a consumer group must still read after a restart, per partition from its latest commit.
@@ -150,6 +150,29 @@ def resume_from_committed(
     )
 
 
+def resume_from_committed(
+    spark: SparkSession,
+    base: str,
+    group: str = "log-consumer",
+    topic: str = DEFAULT_TOPIC,
+    out: str | None = None,
+) -> DataFrame:
+    """Consume what a group has not read yet, committing only after the output is written.
+
+    The messages from each partition's resume offset on are written to
+    ``<out>/messages``; only then are the new positions (one past the last
+    offset written, per partition) appended to ``<out>/commits``.  A failure
+    between the two steps re-reads the same messages on the next run instead
+    of losing them.  Returns the written messages.
+    """
+    out = out or run_folder(spark, "resume_from_committed")
+    todo = resume_positions(spark, base, group, topic)
+    todo.write.mode("overwrite").parquet(os.path.join(out, "messages"))
+    written = spark.read.parquet(os.path.join(out, "messages"))
+    write_commits(written.withColumn("topic", F.lit(topic)), group, out)
+    return written
+
+
 def write_commits(positions_done: DataFrame, group: str, folder: str) -> None:
     """Record new commit positions for a group after its output is written.
 

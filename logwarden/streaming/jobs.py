@@ -29,6 +29,7 @@ from logwarden.functions.timecols import ms_to_timestamp, utc_date
 from logwarden.operators.remote import latest_calls
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
 from logwarden.session import read_table, run_folder, stream_table
+from logwarden.sources.sinks import folder_writer, kafka_writer
 from logwarden.sources.topic import DEFAULT_TOPIC, landed_log_stream
 
 SCORED_SCHEMA_DDL = (
@@ -180,22 +181,30 @@ def scored_event_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_alerts(
-    spark: SparkSession, base: str, out: str | None = None, trigger: str = "available"
+    spark: SparkSession,
+    base: str,
+    out: str | None = None,
+    trigger: str = "available",
+    kafka_servers: str | None = None,
+    kafka_topic: str = "sink-topic",
 ) -> DataFrame:
-    """Render flagged verdicts and write them as message values (no key, no headers) to a folder.
+    """Render flagged verdicts and publish them as message values (no key, no headers).
 
-    The text file sink commits each micro-batch through its metadata log, so
-    a restart on the same checkpoint neither loses nor repeats alerts.
-    Returns the folder's messages: ``value`` and a null ``key``.
+    By default the messages go to a folder through the text file sink, which
+    commits each micro-batch through its metadata log, so a restart on the
+    same checkpoint neither loses nor repeats alerts; the folder's messages
+    are returned (``value`` and a null ``key``).  With ``kafka_servers`` they
+    go to ``kafka_topic`` instead and nothing is read back.
     """
     out = out or run_folder(spark, "publish_alerts")
     ev = scored_event_stream(spark, base).dropDuplicates(POSITION).filter(F.col("anomaly"))
     values = ev.select(alert_json(F.col("log"), F.col("error"), F.col("anomaly")).alias("value"))
+    checkpoint = os.path.join(out, "_checkpoint")
+    if kafka_servers:
+        _start(kafka_writer(values, kafka_servers, kafka_topic, checkpoint), trigger)
+        return spark.createDataFrame([], "value STRING, key BINARY")
     sink = os.path.join(out, "topic")
-    writer = values.writeStream.format("text").option("path", sink).option(
-        "checkpointLocation", os.path.join(out, "_checkpoint")
-    )
-    _start(writer, trigger)
+    _start(folder_writer(values, sink, checkpoint), trigger)
     return spark.read.text(sink).select("value", F.lit(None).cast("binary").alias("key"))
 
 
