@@ -44,6 +44,19 @@ def discrete_percentiles(
     return _from_counts(counted, keys, value, fractions, count_as)
 
 
+def percentiles_from_counts(
+    counted: DataFrame,
+    keys: list[str],
+    value: str,
+    count: str,
+    fractions: dict,
+    count_as: str | None = None,
+) -> DataFrame:
+    """Discrete percentiles from rows already counted per (group, value) in column ``count``."""
+    merged = counted.groupBy(*keys, value).agg(F.sum(count).alias("_rows"))
+    return _from_counts(merged, keys, value, fractions, count_as)
+
+
 def _from_counts(counted: DataFrame, keys: list[str], value: str, fractions: dict, count_as: str | None) -> DataFrame:
     """Percentiles from rows counted per (group, value), with one running sum per group."""
     hist = counted.withColumn("_rows", F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("_rows")))

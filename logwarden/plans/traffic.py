@@ -19,7 +19,7 @@ from logwarden.functions.timecols import (
     window_start_ms,
 )
 from logwarden.operators.joins import join_groups
-from logwarden.operators.quantiles import approx_percentiles, discrete_percentiles
+from logwarden.operators.quantiles import approx_percentiles, discrete_percentiles, percentiles_from_counts
 from logwarden.schemas import POSITION
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 
@@ -190,6 +190,29 @@ def endpoint_templates(spark: SparkSession, base: str, topic: str = DEFAULT_TOPI
     )
 
 
+def endpoint_template_latency(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Exact p50/p95/p99 latency per route template and method.
+
+    Raw paths carry ids, query strings and spelling variants, which scatter
+    one route over thousands of groups; templates fold them together.
+    Latencies are first counted per (raw path, method, latency), the template
+    is computed once per distinct raw path, and the percentiles run over the
+    counts of each (template, method).
+    """
+    logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull())
+    counted = logs.groupBy("endpoint", "method", "responseTimeMs").agg(F.count(F.lit(1)).alias("n"))
+    templ = counted.select("endpoint").distinct().select("endpoint", route_template(F.col("endpoint")).alias("template"))
+    rows = counted.join(templ, on="endpoint").select("template", "method", "responseTimeMs", "n")
+    return percentiles_from_counts(
+        rows,
+        ["template", "method"],
+        "responseTimeMs",
+        "n",
+        {"p50": "0.5", "p95": "0.95", "p99": "0.99"},
+        count_as="requests",
+    ).select("template", "method", "requests", "p50", "p95", "p99")
+
+
 def late_arrivals(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, late_ms: int = 3_600_000) -> DataFrame:
     """Per UTC broker day: logs whose own time lags the broker time by more than an hour."""
     logs = _logs(spark, base, topic)

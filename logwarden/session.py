@@ -28,7 +28,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="logwarden-")
         _log.warning("%s is unset; using scratch folder %s (not for clusters)", CHECKPOINT_CONF, root)
-        spark.conf.set(CHECKPOINT_CONF, root)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            # Some deployments refuse runtime changes of core settings; the
+            # context's checkpoint folder below is what jobs rely on.
+            _log.debug("could not record %s in the session conf", CHECKPOINT_CONF)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root

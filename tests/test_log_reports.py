@@ -268,6 +268,27 @@ def test_endpoint_templates(spark, case):
     check(traffic.endpoint_templates(spark, base), want, ["template", "method"])
 
 
+def test_endpoint_template_latency(spark, case):
+    base, logs = case
+    groups = pylogs.group(
+        [r for r in logs if r["endpoint"] is not None], lambda r: (pylogs.template(r["endpoint"]), r["method"])
+    )
+    want = []
+    for (t, m), v in groups.items():
+        lat = [x["responseTimeMs"] for x in v]
+        want.append(
+            {
+                "template": t,
+                "method": m,
+                "requests": len(v),
+                "p50": pylogs.disc(lat, 1, 2),
+                "p95": pylogs.disc(lat, 95, 100),
+                "p99": pylogs.disc(lat, 99, 100),
+            }
+        )
+    check(traffic.endpoint_template_latency(spark, base), want, ["template", "method"])
+
+
 def test_late_arrivals_and_implausible_times(spark, case):
     base, logs = case
     late = {}
