@@ -181,6 +181,7 @@ def approx_percentiles(
     value: str,
     fractions: dict[str, float],
     relative_error: float,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Percentiles per group from a mergeable quantile sketch (bounded memory).
 
@@ -191,5 +192,10 @@ def approx_percentiles(
     accuracy = int(round(1.0 / relative_error))
     ps = list(fractions.values())
     q = F.percentile_approx(value, ps, accuracy)
-    out = df.groupBy(*keys).agg(q.alias("_q"))
-    return out.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(fractions)])
+    aggs = [q.alias("_q")]
+    extra = []
+    if count_as:
+        aggs.append(F.count(F.col(value)).alias(count_as))
+        extra.append(count_as)
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *extra, *[F.col("_q")[i].alias(name) for i, name in enumerate(fractions)])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logwarden.operators.dedup import distinct_rows
 from logwarden.schemas import POSITION
-from logwarden.session import read_table, run_folder
+from logwarden.session import materialize, read_table, run_folder
 from logwarden.sources.topic import DEFAULT_TOPIC, read_messages
 
 SERIES = ["group_id", "topic", "kafka_partition"]
@@ -50,13 +50,19 @@ def positions(spark: SparkSession, base: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per group and partition: latest commit, partition end and messages not yet consumed."""
     pos = positions(spark, base)
-    ends = pos.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("end_offset"))
+    bucket = F.floor(F.col("kafka_offset") / OFFSET_BUCKET)
+    # Offsets counted per bucket: a small table (partitions x buckets) that
+    # also gives each partition's end, so positions are aggregated once here.
+    per_bucket = materialize(
+        pos.groupBy("topic", "kafka_partition", bucket.alias("_b")).agg(
+            F.count(F.lit(1)).alias("_n"), F.max("kafka_offset").alias("_last")
+        )
+    )
+    ends = per_bucket.groupBy("topic", "kafka_partition").agg((F.max("_last") + 1).alias("end_offset"))
     latest = latest_commits(commits(spark, base)).join(ends, on=["topic", "kafka_partition"])
     start = F.when(F.col("committed_offset") < 0, F.lit(None).cast("bigint")).otherwise(F.col("committed_offset"))
     series = latest.select(*SERIES, "committed_offset", "end_offset", start.alias("_from"))
 
-    bucket = F.floor(F.col("kafka_offset") / OFFSET_BUCKET)
-    per_bucket = pos.groupBy("topic", "kafka_partition", bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
     # Buckets entirely at or after the commit.
     whole = series.join(per_bucket, on=["topic", "kafka_partition"]).filter(
         F.col("_from").isNull() | (F.col("_b") * OFFSET_BUCKET >= F.col("_from"))

@@ -21,6 +21,7 @@ from logwarden.functions.timecols import (
 from logwarden.operators.joins import join_groups
 from logwarden.operators.quantiles import approx_percentiles, discrete_percentiles, percentiles_from_counts
 from logwarden.schemas import POSITION
+from logwarden.session import materialize
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 
 
@@ -61,11 +62,13 @@ def error_burst_windows(
 ) -> DataFrame:
     """Five-minute windows where an endpoint mostly answers 5xx, with the window's p95 latency."""
     logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull())
-    rows = logs.select(
-        window_start_ms(F.col("timestamp"), 5 * MS_PER_MINUTE).alias("window_start"),
-        "endpoint",
-        F.col("status").between(500, 599).cast("long").alias("is_error"),
-        "responseTimeMs",
+    rows = materialize(
+        logs.select(
+            window_start_ms(F.col("timestamp"), 5 * MS_PER_MINUTE).alias("window_start"),
+            "endpoint",
+            F.col("status").between(500, 599).cast("long").alias("is_error"),
+            "responseTimeMs",
+        )
     )
     keys = ["window_start", "endpoint"]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"), F.sum("is_error").alias("errors"))
@@ -101,9 +104,10 @@ def approx_latency_quantiles(
     """Sketch-based p50/p95/p99 latency per endpoint and method; request counts exact."""
     logs = _logs(spark, base, topic).select("endpoint", "method", "responseTimeMs")
     keys = ["endpoint", "method"]
-    est = approx_percentiles(logs, keys, "responseTimeMs", {"p50": 0.5, "p95": 0.95, "p99": 0.99}, rank_error)
-    counts = logs.groupBy(*keys).agg(F.count(F.lit(1)).alias("requests"))
-    return join_groups(counts, est, keys).select(*keys, "requests", "p50", "p95", "p99")
+    est = approx_percentiles(
+        logs, keys, "responseTimeMs", {"p50": 0.5, "p95": 0.95, "p99": 0.99}, rank_error, count_as="requests"
+    )
+    return est.select(*keys, "requests", "p50", "p95", "p99")
 
 
 def response_size_histogram(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -181,7 +185,7 @@ def endpoint_templates(spark: SparkSession, base: str, topic: str = DEFAULT_TOPI
     raw path rather than once per log.
     """
     logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull())
-    per_path = logs.groupBy("endpoint", "method").agg(F.count(F.lit(1)).alias("n"))
+    per_path = materialize(logs.groupBy("endpoint", "method").agg(F.count(F.lit(1)).alias("n")))
     paths = per_path.select("endpoint").distinct()
     templ = paths.select("endpoint", route_template(F.col("endpoint")).alias("template"))
     joined = per_path.join(templ, on="endpoint")
@@ -200,7 +204,7 @@ def endpoint_template_latency(spark: SparkSession, base: str, topic: str = DEFAU
     counts of each (template, method).
     """
     logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull())
-    counted = logs.groupBy("endpoint", "method", "responseTimeMs").agg(F.count(F.lit(1)).alias("n"))
+    counted = materialize(logs.groupBy("endpoint", "method", "responseTimeMs").agg(F.count(F.lit(1)).alias("n")))
     templ = counted.select("endpoint").distinct().select("endpoint", route_template(F.col("endpoint")).alias("template"))
     rows = counted.join(templ, on="endpoint").select("template", "method", "responseTimeMs", "n")
     return percentiles_from_counts(
@@ -251,7 +255,9 @@ def latency_zscore_outliers(
     endpoint; Spark broadcasts them only when their measured size allows and
     AQE splits a hot endpoint's partition in a sort-merge join.
     """
-    logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull())
+    logs = materialize(
+        _logs(spark, base, topic).filter(F.col("endpoint").isNotNull()).select(*POSITION, "endpoint", "responseTimeMs")
+    )
     stats = logs.groupBy("endpoint").agg(
         F.avg("responseTimeMs").alias("_mean"), F.stddev_pop("responseTimeMs").alias("_sd")
     ).filter(F.col("_sd") > 0)
@@ -265,8 +271,8 @@ def latency_mad_outliers(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, k: int = 5
 ) -> DataFrame:
     """Logs whose latency is more than ``k`` median absolute deviations from the endpoint's median."""
-    logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull()).select(
-        *POSITION, "endpoint", "responseTimeMs"
+    logs = materialize(
+        _logs(spark, base, topic).filter(F.col("endpoint").isNotNull()).select(*POSITION, "endpoint", "responseTimeMs")
     )
     med = discrete_percentiles(logs, ["endpoint"], "responseTimeMs", {"median": "0.5"})
     dev = logs.join(med, on="endpoint").withColumn("_dev", F.abs(F.col("responseTimeMs") - F.col("median")))

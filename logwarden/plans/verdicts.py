@@ -144,9 +144,8 @@ def calibrate_threshold(spark: SparkSession, base: str, q: str = "0.99") -> Data
 def approx_threshold(spark: SparkSession, base: str, q: float = 0.99, rank_error: float = 0.0001) -> DataFrame:
     """Per model version, a sketch estimate of the q-percentile of errors (rank error <= rank_error * n)."""
     ev = scored_events(spark, base).filter(F.col("model_version").isNotNull()).select("model_version", "error")
-    est = approx_percentiles(ev, ["model_version"], "error", {"threshold": q}, rank_error)
-    rows = ev.groupBy("model_version").agg(F.count(F.lit(1)).alias("rows"))
-    return join_groups(est, rows, ["model_version"]).select("model_version", "threshold", "rows")
+    est = approx_percentiles(ev, ["model_version"], "error", {"threshold": q}, rank_error, count_as="rows")
+    return est.select("model_version", "threshold", "rows")
 
 
 def latest_verdict_per_request(spark: SparkSession, base: str) -> DataFrame:

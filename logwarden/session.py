@@ -71,3 +71,15 @@ def stream_table(spark: SparkSession, base: str, name: str, schema, options: dic
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base)
+
+
+def materialize(df):
+    """Write an intermediate result read by several branches of one job, and read it back.
+
+    A reliable checkpoint in the shared checkpoint folder: the branches then
+    read the written rows instead of each recomputing (and re-decoding) the
+    input, and a lost executor does not send the job back to the source.
+    Callers keep only the columns the branches need.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
