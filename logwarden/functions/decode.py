@@ -91,7 +91,7 @@ def _sql_list(values: list[str]) -> str:
 def _numeric_value(field: str, target: str) -> str:
     """SQL for a numeric field of the parsed struct ``_j``: the value, or NULL to reject."""
     v = f"_j.`{field}`"
-    t = f"_ty.`{field}`"
+    t = f"schema_of_variant(_j.`{field}`)"
     s = f"variant_get({v}, '$', 'string')"
     return f"""CASE
       WHEN {v} IS NULL OR {t} = 'VOID' THEN CAST(0 AS {target})
@@ -107,7 +107,7 @@ def _numeric_value(field: str, target: str) -> str:
 
 def _string_value(field: str) -> str:
     v = f"_j.`{field}`"
-    t = f"_ty.`{field}`"
+    t = f"schema_of_variant(_j.`{field}`)"
     return f"""CASE
       WHEN {v} IS NULL OR {t} = 'VOID' THEN CAST(NULL AS STRING)
       WHEN {t} = 'STRING' THEN variant_get({v}, '$', 'string')
@@ -116,7 +116,7 @@ def _string_value(field: str) -> str:
 
 
 def _string_ok(field: str) -> str:
-    t = f"_ty.`{field}`"
+    t = f"schema_of_variant(_j.`{field}`)"
     return f"NOT coalesce({t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%', false)"
 
 
@@ -154,35 +154,43 @@ def decode_logs(df: DataFrame, payload: str = "payload") -> DataFrame:
     per-row.
     """
     cols = df.columns
-    known = _sql_list(LOG_FIELD_NAMES)
-    step1 = df.select(*cols, payload_text(F.col(payload)).alias("text"))
-    step1 = step1.select(
-        *cols,
-        "text",
-        F.from_json(F.col("text"), _typed_schema(), JSON_OPTIONS).alias("_t"),
-        F.json_object_keys("text").alias("_keys"),
-    )
+    st = _decode_stages(payload)
+    step = df.select(*cols, *st["text"])
+    step = step.select(*cols, *st["parse"])
     # A generator is a barrier for predicate pushdown: filters on decoded
     # columns are evaluated above it and never copy a JSON parse.  The
     # message columns pass through with their identity, so a hash
     # partitioning on them survives.
-    step1 = step1.select(*cols, F.inline(F.array(F.struct("text", "_t", "_keys"))))
+    step = step.select(*cols, st["barrier1"])
+    step = step.select(*cols, *st["exact"])
+    step = step.select(*cols, st["barrier2"])
+    step = step.select(*cols, *st["fields"])
+    # Second barrier: a filter on the outcome reads these columns instead of
+    # re-evaluating every field's coercion.
+    step = step.select(*cols, st["barrier3"])
+    step = step.select(*cols, *st["problem"])
+    return step.select(*cols, *st["outcome"])
+
+
+# Column expressions are independent of any plan, so they are built once per
+# Spark context and payload column and reused by every decode.
+_STAGES: dict = {}
+
+
+def _decode_stages(payload: str) -> dict:
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), payload)
+    if key not in _STAGES:
+        _STAGES[key] = _build_stages(payload)
+    return _STAGES[key]
 
+
+def _build_stages(payload: str) -> dict:
+    known = _sql_list(LOG_FIELD_NAMES)
     typed_ok = F.col("_t").isNotNull() & F.col(f"_t.{CORRUPT}").isNull()
     suspicious = F.expr(" OR ".join(_needs_exact_text(n) for n in STRING_FIELDS))
     exact = F.col("_keys").isNotNull() & (~typed_ok | suspicious)
-    step2 = step1.select(
-        *cols,
-        "text",
-        "_t",
-        "_keys",
-        typed_ok.alias("_typed_ok"),
-        F.when(exact, parse_object(F.col("text"), LOG_FIELD_NAMES)).alias("_j"),
-    )
-    step2 = step2.select(*cols, F.inline(F.array(F.struct("text", "_t", "_keys", "_typed_ok", "_j"))))
-
-    types = F.struct(*[F.expr(f"schema_of_variant(_j.`{n}`)").alias(n) for n in LOG_FIELD_NAMES]).alias("_ty")
-    step3 = step2.select("*", types)
 
     values = []
     bad = []
@@ -205,12 +213,6 @@ def decode_logs(df: DataFrame, payload: str = "payload") -> DataFrame:
     malformed = F.col("_keys").isNull() | (
         ~F.col("_typed_ok") & (F.col("_j").isNull() | F.col(f"_j.{CORRUPT}").isNotNull())
     )
-    flags = step3.select(*cols, "text", "_keys", malformed.alias("_malformed"), *values, bad_fields.alias("_bad"))
-    # Second barrier: a filter on the outcome reads these columns instead of
-    # re-evaluating every field's coercion.
-    inner = ["text", "_keys", "_malformed", *LOG_FIELD_NAMES, "_bad"]
-    flags = flags.select(*cols, F.inline(F.array(F.struct(*inner))))
-
     unknown = F.expr(f"array_distinct(filter(_keys, k -> NOT array_contains({known}, k)))")
     problem = (
         F.when(F.col(payload).isNull(), F.lit(TOMBSTONE))
@@ -226,17 +228,37 @@ def decode_logs(df: DataFrame, payload: str = "payload") -> DataFrame:
         .when(F.col("problem") == NOT_OBJECT, F.lit("not a JSON object"))
         .when(F.col("problem").isin(TOMBSTONE, EMPTY), F.col("problem"))
     )
-    return flags.select(*cols, "text", "_keys", "_bad", problem.alias("problem"), *LOG_FIELD_NAMES).select(
-        *cols,
-        "text",
-        F.when(F.col("problem").isNull(), F.lit(VALID))
-        .when(F.col("problem") == LITERAL_NULL, F.lit(DROPPED))
-        .otherwise(F.lit(REJECTED))
-        .alias("outcome"),
-        "problem",
-        reason.alias("reason"),
-        *LOG_FIELD_NAMES,
-    )
+    inner3 = ["text", "_keys", "_malformed", *LOG_FIELD_NAMES, "_bad"]
+    return {
+        "text": [payload_text(F.col(payload)).alias("text")],
+        "parse": [
+            F.col("text"),
+            F.from_json(F.col("text"), _typed_schema(), JSON_OPTIONS).alias("_t"),
+            F.json_object_keys("text").alias("_keys"),
+        ],
+        "barrier1": F.inline(F.array(F.struct("text", "_t", "_keys"))),
+        "exact": [
+            F.col("text"),
+            F.col("_t"),
+            F.col("_keys"),
+            typed_ok.alias("_typed_ok"),
+            F.when(exact, parse_object(F.col("text"), LOG_FIELD_NAMES)).alias("_j"),
+        ],
+        "barrier2": F.inline(F.array(F.struct("text", "_t", "_keys", "_typed_ok", "_j"))),
+        "fields": [F.col("text"), F.col("_keys"), malformed.alias("_malformed"), *values, bad_fields.alias("_bad")],
+        "barrier3": F.inline(F.array(F.struct(*inner3))),
+        "problem": [F.col("text"), F.col("_keys"), F.col("_bad"), problem.alias("problem"), *[F.col(n) for n in LOG_FIELD_NAMES]],
+        "outcome": [
+            F.col("text"),
+            F.when(F.col("problem").isNull(), F.lit(VALID))
+            .when(F.col("problem") == LITERAL_NULL, F.lit(DROPPED))
+            .otherwise(F.lit(REJECTED))
+            .alias("outcome"),
+            F.col("problem"),
+            reason.alias("reason"),
+            *[F.col(n) for n in LOG_FIELD_NAMES],
+        ],
+    }
 
 
 def log_struct() -> Column:

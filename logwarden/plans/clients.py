@@ -160,7 +160,7 @@ def partition_key_skew(spark: SparkSession, base: str, topic: str = DEFAULT_TOPI
 
 def duplicate_request_ids(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Request ids carried by two or more messages, with the first position carrying each."""
-    logs = decoded_logs(read_messages(spark, base), topic).filter(F.col("requestId").isNotNull())
+    logs = decoded_logs(read_messages(spark, base), topic, columns=["requestId"]).filter(F.col("requestId").isNotNull())
     agg = logs.groupBy("requestId").agg(
         F.count(F.lit(1)).alias("messages"), F.min(F.struct(*POSITION)).alias("_first")
     )

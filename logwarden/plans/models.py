@@ -31,8 +31,12 @@ from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 _F = ["f_status", "f_latency", "f_params", "f_headers", "f_size", "f_post"]
 
 
+# The log fields the six features are computed from.
+_FEATURE_FIELDS = ["status", "responseTimeMs", "queryParamCount", "headerCount", "responseSizeBytes", "method"]
+
+
 def _logs(spark: SparkSession, base: str, topic: str) -> DataFrame:
-    return decoded_logs(read_messages(spark, base), topic)
+    return decoded_logs(read_messages(spark, base), topic, columns=_FEATURE_FIELDS)
 
 
 def feature_vectors(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -189,9 +193,16 @@ def fit_reconstruction_model(
 def training_sample(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, fraction: float = 0.1, seed: int = 7
 ) -> DataFrame:
-    """Bernoulli sample of decoded logs (each log kept independently with ``fraction``)."""
+    """Bernoulli sample of decoded logs: each log kept with probability ``fraction``.
+
+    The coin of a log is a hash of its position and the seed, so the choice is
+    the same on every task attempt and in every run with that seed, whatever
+    the order rows arrive in.
+    """
     logs = _logs(spark, base, topic).select(*POSITION, "responseTimeMs", "responseSizeBytes", "queryParamCount")
-    return logs.sample(withReplacement=False, fraction=fraction, seed=seed)
+    scale = 1 << 30
+    coin = F.pmod(F.xxhash64(*[F.col(c) for c in POSITION], F.lit(seed)), F.lit(scale))
+    return logs.filter(coin < F.lit(int(round(fraction * scale))))
 
 
 def kmeans_log_clusters(

@@ -25,13 +25,14 @@ from logwarden.session import materialize
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 
 
-def _logs(spark: SparkSession, base: str, topic: str) -> DataFrame:
-    return decoded_logs(read_messages(spark, base), topic)
+def _logs(spark: SparkSession, base: str, topic: str, *columns: str) -> DataFrame:
+    """Decoded logs of the topic, one row per message, with the position and ``columns``."""
+    return decoded_logs(read_messages(spark, base), topic, columns=list(columns))
 
 
 def hourly_traffic_summary(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Requests, mean latency and bytes per request-time hour, endpoint and method."""
-    logs = _logs(spark, base, topic)
+    logs = _logs(spark, base, topic, "timestamp", "endpoint", "method", "responseTimeMs", "responseSizeBytes")
     rows = logs.select(
         window_start_ms(F.col("timestamp"), MS_PER_HOUR).alias("hour"),
         "endpoint",
@@ -48,7 +49,7 @@ def hourly_traffic_summary(spark: SparkSession, base: str, topic: str = DEFAULT_
 
 def status_class_counts(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Requests per ten-minute window, endpoint and status class (status div 100)."""
-    logs = _logs(spark, base, topic)
+    logs = _logs(spark, base, topic, "timestamp", "endpoint", "status")
     rows = logs.select(
         window_start_ms(F.col("timestamp"), 10 * MS_PER_MINUTE).alias("window_start"),
         "endpoint",
@@ -61,7 +62,7 @@ def error_burst_windows(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, min_requests: int = 5, min_share: str = "0.5"
 ) -> DataFrame:
     """Five-minute windows where an endpoint mostly answers 5xx, with the window's p95 latency."""
-    logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull())
+    logs = _logs(spark, base, topic, "timestamp", "endpoint", "status", "responseTimeMs").filter(F.col("endpoint").isNotNull())
     rows = materialize(
         logs.select(
             window_start_ms(F.col("timestamp"), 5 * MS_PER_MINUTE).alias("window_start"),
@@ -88,7 +89,7 @@ def _fraction(p: str) -> tuple[int, int]:
 
 def endpoint_latency_percentiles(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Exact p50/p95/p99 latency per endpoint and method."""
-    logs = _logs(spark, base, topic).select("endpoint", "method", "responseTimeMs")
+    logs = _logs(spark, base, topic, "endpoint", "method", "responseTimeMs").select("endpoint", "method", "responseTimeMs")
     return discrete_percentiles(
         logs,
         ["endpoint", "method"],
@@ -102,7 +103,7 @@ def approx_latency_quantiles(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, rank_error: float = 0.001
 ) -> DataFrame:
     """Sketch-based p50/p95/p99 latency per endpoint and method; request counts exact."""
-    logs = _logs(spark, base, topic).select("endpoint", "method", "responseTimeMs")
+    logs = _logs(spark, base, topic, "endpoint", "method", "responseTimeMs").select("endpoint", "method", "responseTimeMs")
     keys = ["endpoint", "method"]
     est = approx_percentiles(
         logs, keys, "responseTimeMs", {"p50": 0.5, "p95": 0.95, "p99": 0.99}, rank_error, count_as="requests"
@@ -112,7 +113,7 @@ def approx_latency_quantiles(
 
 def response_size_histogram(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Requests per endpoint and power-of-two size bucket (bit length of the size; 0 for <= 0)."""
-    logs = _logs(spark, base, topic)
+    logs = _logs(spark, base, topic, "endpoint", "responseSizeBytes")
     size = F.col("responseSizeBytes").cast("long")
     bucket = F.when(size <= 0, F.lit(0)).otherwise(F.length(F.bin(size)))
     rows = logs.select("endpoint", bucket.cast("int").alias("bucket"))
@@ -121,7 +122,7 @@ def response_size_histogram(spark: SparkSession, base: str, topic: str = DEFAULT
 
 def latency_size_correlation(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Pearson correlation of query-parameter count with latency and with size, per endpoint."""
-    logs = _logs(spark, base, topic)
+    logs = _logs(spark, base, topic, "endpoint", "queryParamCount", "responseTimeMs", "responseSizeBytes")
     q = F.col("queryParamCount").cast("double")
     lat = F.col("responseTimeMs").cast("double")
     size = F.col("responseSizeBytes").cast("double")
@@ -148,7 +149,7 @@ def top_slowest_requests(spark: SparkSession, base: str, topic: str = DEFAULT_TO
     ``orderBy(...).limit(n)`` plans as a distributed top-k: each task keeps
     its own n best rows and only those meet in the final merge.
     """
-    logs = _logs(spark, base, topic).select(*POSITION, "endpoint", "responseTimeMs", "requestId")
+    logs = _logs(spark, base, topic, "endpoint", "responseTimeMs", "requestId").select(*POSITION, "endpoint", "responseTimeMs", "requestId")
     order = [F.col("responseTimeMs").desc(), F.col("kafka_partition").asc(), F.col("kafka_offset").asc()]
     best = logs.orderBy(*order).limit(top)
     w = Window.orderBy(*order)
@@ -159,7 +160,7 @@ def top_slowest_requests(spark: SparkSession, base: str, topic: str = DEFAULT_TO
 
 def distinct_requests_hourly(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Logs and exact distinct request ids per request-time hour."""
-    logs = _logs(spark, base, topic)
+    logs = _logs(spark, base, topic, "timestamp", "requestId")
     rows = logs.select(window_start_ms(F.col("timestamp"), MS_PER_HOUR).alias("hour"), "requestId")
     return rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("requests"), F.count_distinct("requestId").alias("distinct_ids")
@@ -170,7 +171,7 @@ def approx_distinct_requests_hourly(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, rsd: float = 0.01
 ) -> DataFrame:
     """Logs and HyperLogLog++ estimates of distinct request ids per hour (relative sd ``rsd``)."""
-    logs = _logs(spark, base, topic)
+    logs = _logs(spark, base, topic, "timestamp", "requestId")
     rows = logs.select(window_start_ms(F.col("timestamp"), MS_PER_HOUR).alias("hour"), "requestId")
     return rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("requestId", rsd).alias("distinct_ids")
@@ -184,7 +185,7 @@ def endpoint_templates(spark: SparkSession, base: str, topic: str = DEFAULT_TOPI
     Unicode normalization runs in Python, is then computed once per distinct
     raw path rather than once per log.
     """
-    logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull())
+    logs = _logs(spark, base, topic, "endpoint", "method").filter(F.col("endpoint").isNotNull())
     per_path = materialize(logs.groupBy("endpoint", "method").agg(F.count(F.lit(1)).alias("n")))
     paths = per_path.select("endpoint").distinct()
     templ = paths.select("endpoint", route_template(F.col("endpoint")).alias("template"))
@@ -203,7 +204,7 @@ def endpoint_template_latency(spark: SparkSession, base: str, topic: str = DEFAU
     is computed once per distinct raw path, and the percentiles run over the
     counts of each (template, method).
     """
-    logs = _logs(spark, base, topic).filter(F.col("endpoint").isNotNull())
+    logs = _logs(spark, base, topic, "endpoint", "method", "responseTimeMs").filter(F.col("endpoint").isNotNull())
     counted = materialize(logs.groupBy("endpoint", "method", "responseTimeMs").agg(F.count(F.lit(1)).alias("n")))
     templ = counted.select("endpoint").distinct().select("endpoint", route_template(F.col("endpoint")).alias("template"))
     rows = counted.join(templ, on="endpoint").select("template", "method", "responseTimeMs", "n")
@@ -219,7 +220,7 @@ def endpoint_template_latency(spark: SparkSession, base: str, topic: str = DEFAU
 
 def late_arrivals(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, late_ms: int = 3_600_000) -> DataFrame:
     """Per UTC broker day: logs whose own time lags the broker time by more than an hour."""
-    logs = _logs(spark, base, topic)
+    logs = _logs(spark, base, topic, "broker_time", "timestamp")
     rows = logs.select(
         utc_date(F.col("broker_time")).alias("day"),
         (epoch_ms(F.col("broker_time")) - F.col("timestamp")).alias("lag_ms"),
@@ -235,7 +236,7 @@ def implausible_timestamps(
     behind_ms: int = 604_800_000,
 ) -> DataFrame:
     """Logs far ahead of (over 5 minutes) or behind (over 7 days) their broker time."""
-    logs = _logs(spark, base, topic)
+    logs = _logs(spark, base, topic, "broker_time", "timestamp")
     skew = F.col("timestamp") - epoch_ms(F.col("broker_time"))
     rows = logs.select(*POSITION, "timestamp", skew.alias("skew_ms"))
     return rows.filter((F.col("skew_ms") > ahead_ms) | (F.col("skew_ms") < -behind_ms)).select(
@@ -256,7 +257,7 @@ def latency_zscore_outliers(
     AQE splits a hot endpoint's partition in a sort-merge join.
     """
     logs = materialize(
-        _logs(spark, base, topic).filter(F.col("endpoint").isNotNull()).select(*POSITION, "endpoint", "responseTimeMs")
+        _logs(spark, base, topic, "endpoint", "responseTimeMs").filter(F.col("endpoint").isNotNull()).select(*POSITION, "endpoint", "responseTimeMs")
     )
     stats = logs.groupBy("endpoint").agg(
         F.avg("responseTimeMs").alias("_mean"), F.stddev_pop("responseTimeMs").alias("_sd")
@@ -272,7 +273,7 @@ def latency_mad_outliers(
 ) -> DataFrame:
     """Logs whose latency is more than ``k`` median absolute deviations from the endpoint's median."""
     logs = materialize(
-        _logs(spark, base, topic).filter(F.col("endpoint").isNotNull()).select(*POSITION, "endpoint", "responseTimeMs")
+        _logs(spark, base, topic, "endpoint", "responseTimeMs").filter(F.col("endpoint").isNotNull()).select(*POSITION, "endpoint", "responseTimeMs")
     )
     med = discrete_percentiles(logs, ["endpoint"], "responseTimeMs", {"median": "0.5"})
     dev = logs.join(med, on="endpoint").withColumn("_dev", F.abs(F.col("responseTimeMs") - F.col("median")))

@@ -54,16 +54,25 @@ def topic_messages(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
     return once_per_position(messages.filter(F.col("topic") == F.lit(topic)))
 
 
-def decoded_logs(messages: DataFrame, topic: str = DEFAULT_TOPIC, dedup: bool = True) -> DataFrame:
+def decoded_logs(
+    messages: DataFrame, topic: str = DEFAULT_TOPIC, dedup: bool = True, columns: list[str] | None = None
+) -> DataFrame:
     """Valid decoded logs of one topic, one row per message.
 
     Decoding is narrow; see ``spread_by_position`` for where it runs relative
-    to the position dedup.  Columns: the message columns plus the nine log
-    fields.
+    to the position dedup.  Without ``columns`` the result has the message
+    columns plus the nine log fields, deduplicated by position (a sort-based
+    aggregate keeping one row per position).  With ``columns`` it has the
+    position plus those columns, and the dedup is a hash ``distinct`` over
+    them: landed copies of a position are identical, so equal rows are
+    exactly the copies, and the hash aggregate avoids sorting.
     """
     msgs = spread_by_position(messages.filter(F.col("topic") == F.lit(topic)))
     decoded = decode_logs(msgs)
     valid = decoded.filter(F.col("outcome") == F.lit(VALID)).drop("outcome", "problem", "reason", "text")
+    if columns is not None:
+        narrow = valid.select(*POSITION, *[c for c in columns if c not in POSITION])
+        return narrow.distinct() if dedup else narrow
     return once_per_position(valid) if dedup else valid
 
 
