@@ -71,7 +71,7 @@ def _affine(weights: list[float], x: list[Column], bias: float) -> Column:
     return out
 
 
-# The service's reference 6-2-6 network with fixed weights (binary fractions,
+# A fixed 6-2-6 network used to score logs without the service (binary fractions,
 # so every sum is exact in any order).
 FIXED_AUTOENCODER = DenseAutoencoder(
     w1=[[0, 0, 0.5, 0.5, 0.5, 0], [0.5, 0, 0, 0, 0, -0.5]],

@@ -194,7 +194,7 @@ def producer_retries(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the test suite.
+# Expected-result SQL (DuckDB) for the test suite.
 
 _TOPIC_ONCE = "WITH m AS (SELECT DISTINCT * FROM log_messages WHERE topic = 'api-logs')"
 

@@ -197,7 +197,7 @@ def write_commits(positions_done: DataFrame, group: str, folder: str) -> None:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the test suite.
+# Expected-result SQL (DuckDB) for the test suite.
 
 _COMMITS_ONCE = "WITH c AS (SELECT DISTINCT * FROM consumer_offsets)"
 

@@ -289,7 +289,7 @@ def replay_alerts_batch(spark: SparkSession, base: str, topic: str = DEFAULT_TOP
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the test suite.
+# Expected-result SQL (DuckDB) for the test suite.
 
 HEADER_TRACE_IDS_SQL = """
 WITH m AS (SELECT DISTINCT kafka_partition, kafka_offset, headers FROM log_messages WHERE topic = 'api-logs')

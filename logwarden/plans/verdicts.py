@@ -227,7 +227,7 @@ def rescore_history(spark: SparkSession, base: str, q: str = "0.99") -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what several of these reports return; the
+# Expected-result SQL (DuckDB) stating what several of these reports return; the
 # test suite runs it over the same tables and compares.
 
 _VERDICTS_ONCE = "WITH ev AS (SELECT DISTINCT * FROM scored_events)"

@@ -1,4 +1,4 @@
-"""Reports over decoded logs, compared with plain-Python versions built on the reference decoder."""
+"""Reports over decoded logs, compared with plain-Python versions built on the plain decoder in brute.py."""
 
 import json
 import math
