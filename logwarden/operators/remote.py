@@ -20,9 +20,10 @@ writing them to more than one destination.
 from __future__ import annotations
 
 import concurrent.futures as cf
+import http.client
+import threading
 import time
-import urllib.error
-import urllib.request
+import urllib.parse
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -39,30 +40,76 @@ from logwarden.schemas import POSITION
 Transport = Callable[..., "tuple[int | None, str | None]"]
 
 
-@dataclass(frozen=True)
 class HttpTransport:
-    """POST ``application/json; charset=utf-8`` to a URL with socket timeouts."""
+    """POST ``application/json; charset=utf-8`` to a URL with socket timeouts.
+
+    Each worker thread keeps one persistent (keep-alive) connection and
+    reconnects after an error, so a task reuses at most ``max_in_flight``
+    connections for all its calls.
+    """
 
-    url: str
-    connect_timeout_s: float = 2.0
-    read_timeout_s: float = 2.0
+    def __init__(self, url: str, connect_timeout_s: float = 2.0, read_timeout_s: float = 2.0):
+        parts = urllib.parse.urlsplit(url)
+        if parts.scheme not in ("http", "https") or not parts.hostname:
+            raise ValueError(f"not an http(s) URL: {url!r}")
+        self.url = url
+        self.scheme = parts.scheme
+        self.host = parts.hostname
+        self.port = parts.port
+        self.path = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+        self.connect_timeout_s = connect_timeout_s
+        self.read_timeout_s = read_timeout_s
+        self._local = threading.local()
+        self._open: list = []
+        self._lock = threading.Lock()
+
+    def __getstate__(self):
+        return {k: v for k, v in self.__dict__.items() if k not in ("_local", "_open", "_lock")}
+
+    def __setstate__(self, state):
+        self.__dict__.update(state)
+        self._local = threading.local()
+        self._open = []
+        self._lock = threading.Lock()
+
+    def _connection(self):
+        conn = getattr(self._local, "conn", None)
+        if conn is None:
+            cls = http.client.HTTPSConnection if self.scheme == "https" else http.client.HTTPConnection
+            conn = cls(self.host, self.port, timeout=self.connect_timeout_s)
+            conn.connect()
+            conn.sock.settimeout(self.read_timeout_s)
+            self._local.conn = conn
+            with self._lock:
+                self._open.append(conn)
+        return conn
+
+    def _drop(self):
+        conn = getattr(self._local, "conn", None)
+        if conn is not None:
+            conn.close()
+        self._local.conn = None
 
     def __call__(self, request: bytes, *context):
-        req = urllib.request.Request(
-            self.url,
-            data=request,
-            method="POST",
-            headers={"Content-Type": "application/json; charset=utf-8"},
-        )
         try:
-            with urllib.request.urlopen(req, timeout=max(self.connect_timeout_s, self.read_timeout_s)) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
-        except urllib.error.HTTPError as err:
-            body = err.read().decode("utf-8", errors="replace") if err.fp else None
-            return err.code, body
-        except (OSError, ValueError):
+            conn = self._connection()
+            conn.request(
+                "POST", self.path, body=request, headers={"Content-Type": "application/json; charset=utf-8"}
+            )
+            resp = conn.getresponse()
+            body = resp.read().decode("utf-8", errors="replace")
+            return resp.status, body
+        except (OSError, http.client.HTTPException):
+            self._drop()
             return None, None
 
+    def close(self):
+        """Close every connection opened by any worker thread."""
+        with self._lock:
+            conns, self._open = self._open, []
+        for conn in conns:
+            conn.close()
+
 
 class DeadlineExceeded(RuntimeError):
     """A call did not finish within the per-record deadline."""
@@ -82,28 +129,27 @@ class ReplayTransport:
 
 
 def _call_batch(
+    pool: cf.ThreadPoolExecutor,
     requests: list[bytes | None],
     contexts: list[tuple],
     transport: Transport,
-    max_in_flight: int,
     deadline_s: float,
     on_timeout: str,
 ):
     statuses: list[int | None] = [None] * len(requests)
     bodies: list[str | None] = [None] * len(requests)
-    with cf.ThreadPoolExecutor(max_workers=max_in_flight) as pool:
-        futures = {}
-        for i, req in enumerate(requests):
-            if req is None:
-                continue
-            futures[pool.submit(_timed, transport, req, contexts[i])] = i
-        for fut, i in futures.items():
-            status, body, started, finished = fut.result()
-            if finished - started > deadline_s:
-                if on_timeout == "fail":
-                    raise DeadlineExceeded(f"model call exceeded {deadline_s}s")
-                continue
-            statuses[i], bodies[i] = status, body
+    futures = {}
+    for i, req in enumerate(requests):
+        if req is None:
+            continue
+        futures[pool.submit(_timed, transport, req, contexts[i])] = i
+    for fut, i in futures.items():
+        status, body, started, finished = fut.result()
+        if finished - started > deadline_s:
+            if on_timeout == "fail":
+                raise DeadlineExceeded(f"model call exceeded {deadline_s}s")
+            continue
+        statuses[i], bodies[i] = status, body
     return statuses, bodies
 
 
@@ -142,15 +188,23 @@ def score_remote(
     ctx_idx = [df.columns.index(c) for c in (context_cols or [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One client and one bounded pool per task, closed when the task ends.
         transport = transport_factory()
-        for batch in batches:
-            col = batch.column(idx)
-            reqs = [None if v is None else (v.encode("utf-8") if isinstance(v, str) else v) for v in col.to_pylist()]
-            ctx_values = [batch.column(j).to_pylist() for j in ctx_idx]
-            contexts = list(zip(*ctx_values)) if ctx_values else [()] * len(reqs)
-            statuses, bodies = _call_batch(reqs, contexts, transport, max_in_flight, deadline_s, on_timeout)
-            arrays = list(batch.columns) + [pa.array(statuses, pa.int32()), pa.array(bodies, pa.string())]
-            yield pa.RecordBatch.from_arrays(arrays, names=list(batch.schema.names) + ["http_status", "body"])
+        pool = cf.ThreadPoolExecutor(max_workers=max_in_flight)
+        try:
+            for batch in batches:
+                col = batch.column(idx)
+                reqs = [None if v is None else (v.encode("utf-8") if isinstance(v, str) else v) for v in col.to_pylist()]
+                ctx_values = [batch.column(j).to_pylist() for j in ctx_idx]
+                contexts = list(zip(*ctx_values)) if ctx_values else [()] * len(reqs)
+                statuses, bodies = _call_batch(pool, reqs, contexts, transport, deadline_s, on_timeout)
+                arrays = list(batch.columns) + [pa.array(statuses, pa.int32()), pa.array(bodies, pa.string())]
+                yield pa.RecordBatch.from_arrays(arrays, names=list(batch.schema.names) + ["http_status", "body"])
+        finally:
+            pool.shutdown(wait=True)
+            close = getattr(transport, "close", None)
+            if close is not None:
+                close()
 
     return df.mapInArrow(run, out_schema)
 
