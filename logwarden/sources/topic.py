@@ -122,5 +122,6 @@ def kafka_columns(raw: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_time"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("payload"),
-        F.col("headers"),
+        # Kafka names a header's name "key"; the message schema calls it "name".
+        F.transform("headers", lambda h: F.struct(h["key"].alias("name"), h["value"].alias("value"))).alias("headers"),
     )
