@@ -95,18 +95,23 @@ def _split_percentiles(
     fractions: dict,
     count_as: str | None,
     pieces: int,
+    max_levels: int = 6,
 ) -> DataFrame:
-    """Exact discrete percentiles without a per-group running sum in one task.
-
-    1. Rows are counted per (group, value) -- a partial aggregate.
-    2. A quantile sketch over each group's distinct values gives ``pieces - 1``
-       split points; each distinct value falls in one range (bucket).
-    3. Row counts per bucket and their prefix sums (at most ``pieces`` rows
-       per group) tell, for each fraction, which bucket holds the answer and
-       how many rows lie before it.
-    4. Only those buckets get a running sum in value order, partitioned by
-       (group, bucket), so a large group is spread over many tasks.
-    The split points only choose buckets; the answer is exact for any split.
+    """Exact discrete percentiles without a large group's values in one task.
+
+    1. Rows are counted per (group, value) -- a partial aggregate, written once
+       with a reliable checkpoint so every later step reads it.
+    2. Each (group, fraction) gets the rank it needs, r = ceil(p * n), and a
+       search interval of values, at first unbounded.
+    3. While some interval still holds more than ``SMALL_COUNTS`` distinct
+       values: a quantile sketch of the interval's values gives ``pieces - 1``
+       split points; counts per piece and their prefix sums pick the piece
+       where the running count reaches r, which becomes the new interval
+       (with the count of values below it).  Only the small interval table
+       and one size number reach the driver per level.
+    4. A running sum over each final interval, partitioned by (group,
+       fraction), gives the answer.
+    The split points only steer the search; the answer is exact.
     """
     from logwarden.operators.joins import join_groups
 
@@ -124,52 +129,75 @@ def _split_percentiles(
         out = _from_counts(counted, keys, value, fractions, count_as)
         return out.drop("_all") if "_all" in out.columns else out
     hist = counted.filter(F.col(value).isNotNull())
-    # Split points come from the distinct values; they only balance the buckets.
-    qs = [i / pieces for i in range(1, pieces)]
-    bounds = hist.groupBy(*keys).agg(F.percentile_approx(value, qs, 4 * pieces).alias("_bounds"))
-    hb = join_groups(hist, bounds, keys).select(
-        *keys, value, "_rows", F.size(F.filter("_bounds", lambda b: b < F.col(value))).alias("_b")
+    totals = hist.groupBy(*keys).agg(F.sum("_rows").alias("_n"))
+    wanted = F.array(
+        *[F.struct(F.lit(name).alias("_f"), F.lit(f.numerator).alias("_num"), F.lit(f.denominator).alias("_den")) for name, f in fr.items()]
     )
-    per_bucket = hb.groupBy(*keys, "_b").agg(F.sum("_rows").alias("_bn"))
-    by_group = Window.partitionBy(*keys)
-    upto = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pb = per_bucket.select(
+    search = totals.select(*keys, "_n", F.explode(wanted).alias("_w")).select(
         *keys,
-        "_b",
-        (F.sum("_bn").over(upto) - F.col("_bn")).alias("_before"),
-        F.sum("_bn").over(by_group).alias("_n"),
-        "_bn",
-    )
-    targets = pb.groupBy(*keys).agg(
-        F.max("_n").alias("_n"),
-        *[
-            F.min(F.when((F.col("_before") + F.col("_bn")) * f.denominator >= F.col("_n") * f.numerator, F.col("_b"))).alias(
-                f"_t_{name}"
-            )
-            for name, f in fr.items()
-        ],
+        "_n",
+        F.col("_w._f").alias("_f"),
+        F.greatest(F.lit(1), F.expr("(_w._num * _n + _w._den - 1) div _w._den")).alias("_r"),
+        F.lit(None).cast(hist.schema[value].dataType).alias("_lo"),
+        F.lit(None).cast(hist.schema[value].dataType).alias("_hi"),
+        F.lit(0).cast("bigint").alias("_before"),
     )
-    wanted = targets.select(*keys, F.explode(F.array_distinct(F.array(*[F.col(f"_t_{n}") for n in fr]))).alias("_b"))
-    fine = join_groups(hb, wanted, keys + ["_b"], how="left_semi")
-    fine = join_groups(fine, pb.select(*keys, "_b", "_before", "_n"), keys + ["_b"])
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = fine.withColumn("_cum", F.col("_before") + F.sum("_rows").over(in_bucket))
-    fine = join_groups(fine, targets.drop("_n"), keys)
-    picks = fine.groupBy(*keys).agg(
-        *[
-            F.min(
-                F.when(
-                    (F.col("_b") == F.col(f"_t_{name}")) & (F.col("_cum") * f.denominator >= F.col("_n") * f.numerator),
-                    F.col(value),
-                )
-            ).alias(name)
-            for name, f in fr.items()
-        ]
+    fkeys = keys + ["_f"]
+
+    def candidates(search_df: DataFrame) -> DataFrame:
+        both = join_groups(hist, search_df, keys)
+        inside = (F.col("_lo").isNull() | (F.col(value) > F.col("_lo"))) & (
+            F.col("_hi").isNull() | (F.col(value) <= F.col("_hi"))
+        )
+        return both.filter(inside)
+
+    qs = [i / pieces for i in range(1, pieces)]
+    for _ in range(max_levels):
+        cand = candidates(search)
+        largest = cand.groupBy(*fkeys).count().agg(F.max("count")).first()[0] or 0
+        if largest <= max(SMALL_COUNTS, 1):
+            break
+        bounds = cand.groupBy(*fkeys).agg(F.percentile_approx(value, qs, 4 * pieces).alias("_bounds"))
+        piece = join_groups(cand, bounds, fkeys).withColumn(
+            "_b", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
+        )
+        per = piece.groupBy(*fkeys, "_b").agg(
+            F.sum("_rows").alias("_bn"),
+            F.max(value).alias("_bmax"),
+            F.first("_r").alias("_r"),
+            F.first("_lo").alias("_lo"),
+            F.first("_before").alias("_before"),
+            F.first("_n").alias("_n"),
+        )
+        earlier = Window.partitionBy(*fkeys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        per = per.withColumn("_prev", F.coalesce(F.sum("_bn").over(earlier), F.lit(0))).withColumn(
+            "_prevmax", F.max("_bmax").over(earlier)
+        )
+        reach = per.filter(F.col("_before") + F.col("_prev") + F.col("_bn") >= F.col("_r"))
+        first = Window.partitionBy(*fkeys).orderBy("_b")
+        nxt = reach.withColumn("_k", F.row_number().over(first)).filter(F.col("_k") == 1).select(
+            *keys,
+            "_n",
+            "_f",
+            "_r",
+            F.coalesce(F.col("_prevmax"), F.col("_lo")).alias("_lo"),
+            F.col("_bmax").alias("_hi"),
+            (F.col("_before") + F.col("_prev")).alias("_before"),
+        )
+        search = nxt.checkpoint(eager=True)
+    cand = candidates(search)
+    running = Window.partitionBy(*fkeys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (
+        cand.withColumn("_cum", F.col("_before") + F.sum("_rows").over(running))
+        .filter(F.col("_cum") >= F.col("_r"))
+        .groupBy(*fkeys)
+        .agg(F.min(value).alias("_v"))
     )
+    picks = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_f") == name, F.col("_v"))).alias(name) for name in fr])
     groups = counted.select(*keys).distinct()
     out = join_groups(groups, picks, keys, how="left")
     if count_as:
-        out = join_groups(out, targets.select(*keys, F.col("_n").alias(count_as)), keys, how="left").withColumn(
+        out = join_groups(out, totals.select(*keys, F.col("_n").alias(count_as)), keys, how="left").withColumn(
             count_as, F.coalesce(F.col(count_as), F.lit(0)).cast("bigint")
         )
     return out.drop("_all") if "_all" in out.columns else out
