@@ -122,14 +122,23 @@ def daily_alert_digest(spark: SparkSession, base: str) -> DataFrame:
     return agg.select("day", "endpoint", "alerts", "worst_error", F.col("_w.rid").alias("worst_request"))
 
 
-def top_alerting_endpoints(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
-    """The endpoints with most alerts on each UTC day, ranked (ties by endpoint)."""
+def top_alerting_endpoints(spark: SparkSession, base: str, top: int = 5, spread: int = 64) -> DataFrame:
+    """The endpoints with most alerts on each UTC day, ranked (ties by endpoint).
+
+    Daily counts are ranked in two steps so no day's endpoints meet in one
+    task: the best ``top`` of each (day, hash bucket of the endpoint) first,
+    then the best ``top`` among those few candidates per day.
+    """
     ev = scored_events(spark, base).filter(F.col("anomaly") & F.col("log.endpoint").isNotNull())
     counts = ev.groupBy(utc_date(F.col("published_at")).alias("day"), F.col("log.endpoint").alias("endpoint")).agg(
         F.count(F.lit(1)).alias("alerts")
     )
-    w = Window.partitionBy("day").orderBy(F.col("alerts").desc(), F.col("endpoint").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
+    order = [F.col("alerts").desc(), F.col("endpoint").cast("binary").asc()]
+    bucket = F.pmod(F.xxhash64("endpoint"), F.lit(spread))
+    local = Window.partitionBy("day", bucket).orderBy(*order)
+    candidates = counts.withColumn("_k", F.row_number().over(local)).filter(F.col("_k") <= top)
+    per_day = Window.partitionBy("day").orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(per_day))
     return ranked.filter(F.col("rank") <= top).select("day", F.col("rank").cast("int"), "endpoint", "alerts")
 
 
@@ -173,7 +182,15 @@ def sink_redelivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_vocabulary(spark: SparkSession, base: str) -> DataFrame:
-    """Vocabularies of methods and endpoints with counts and frequency rank."""
+    """Vocabularies of methods and endpoints with counts and frequency rank.
+
+    Distinct endpoints grow with traffic (paths carry ids), so the rank is not
+    a window over a whole field.  The (field, value) counts are sorted
+    globally -- a range-partitioned sort that splits any field over many
+    tasks -- and numbered with ``zipWithIndex``, which assigns consecutive
+    indices across partitions; a field's ranks are its indices minus the
+    field's first index.
+    """
     ev = scored_events(spark, base)
     pairs = ev.select(
         F.explode(
@@ -184,8 +201,12 @@ def category_vocabulary(spark: SparkSession, base: str) -> DataFrame:
         ).alias("p")
     ).select("p.field", "p.value")
     counts = pairs.filter(F.col("value").isNotNull()).groupBy("field", "value").agg(F.count(F.lit(1)).alias("logs"))
-    w = Window.partitionBy("field").orderBy(F.col("logs").desc(), F.col("value").cast("binary").asc())
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    ordered = counts.orderBy(F.col("field"), F.col("logs").desc(), F.col("value").cast("binary").asc())
+    numbered = ordered.rdd.zipWithIndex().map(lambda t: (t[0]["field"], t[0]["value"], t[0]["logs"], t[1]))
+    indexed = spark.createDataFrame(numbered, "field STRING, value STRING, logs BIGINT, _i BIGINT")
+    firsts = indexed.groupBy("field").agg(F.min("_i").alias("_first"))
+    ranked = indexed.join(F.broadcast(firsts), on="field")
+    return ranked.select("field", "value", "logs", (F.col("_i") - F.col("_first") + 1).cast("int").alias("rank"))
 
 
 def feature_scaling_stats(spark: SparkSession, base: str) -> DataFrame:
