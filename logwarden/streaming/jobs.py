@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -361,9 +362,17 @@ def _ewma_update(alpha: float):
         rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
         if len(rows):
             rows = rows.sort_values(["broker_time", "kafka_partition", "kafka_offset"], kind="mergesort")
-            for x in rows["responseTimeMs"].astype("float64").to_numpy():
-                baseline = x if baseline is None else (1 - alpha) * baseline + alpha * x
-            n += len(rows)
+            xs = rows["responseTimeMs"].astype("float64").to_numpy()
+            n += len(xs)
+            if baseline is None:
+                baseline, xs = float(xs[0]), xs[1:]
+            # b_k = (1-a) b_{k-1} + a x_k unrolled: b_m = (1-a)^m b_0 + sum a (1-a)^(m-i) x_i,
+            # computed in blocks so the weights never underflow.
+            for start in range(0, len(xs), 256):
+                block = xs[start : start + 256]
+                m = len(block)
+                weights = alpha * (1 - alpha) ** np.arange(m - 1, -1, -1, dtype="float64")
+                baseline = (1 - alpha) ** m * baseline + float(weights @ block)
         state.update((baseline, n))
         yield pd.DataFrame({"endpoint": [key[0]], "requests": [n], "baseline_ms": [baseline]})
 
