@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.schemas import POSITION
+from logwarden.session import materialize
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages, topic_messages
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
@@ -29,7 +30,9 @@ def heavy_hitter_clients(
 ) -> DataFrame:
     """Caller accounts sending at least ``min_share`` of all messages of the topic (null keys count in the total)."""
     msgs = _messages(spark, base, topic, ["msg_key"])
-    per_key = msgs.groupBy("msg_key").agg(F.count(F.lit(1)).alias("messages"))
+    # Counts per account (null keys included) are read twice -- for the total
+    # and for the filter -- so they are written once instead of recomputed.
+    per_key = materialize(msgs.groupBy("msg_key").agg(F.count(F.lit(1)).alias("messages")))
     total = per_key.agg(F.sum("messages")).scalar()
     keyed = per_key.filter(F.col("msg_key").isNotNull())
     return keyed.filter(F.col("messages") >= F.lit(min_share) * total).select(
