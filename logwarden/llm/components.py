@@ -1,0 +1,33 @@
+"""Connected components of a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logwarden.session import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for all nodes that ``links`` (``a``, ``b``) name.
+
+    Each round hangs a node's larger neighbours on its smallest one, then its
+    smaller neighbours, until nothing changes.  Rounds grow with the logarithm
+    of the number of links, and links stay in Spark throughout.
+    """
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(links)
+    seen = None
+    while True:
+        both = links.union(links.select("b", "a"))
+        smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(smallest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        small = large.groupBy("a").agg(F.min("b").alias("m"))
+        hung = large.join(small, "a")
+        links = hung.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b")))
+        links = materialize(links.filter("a <> b").distinct())
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
