@@ -35,7 +35,7 @@ NULL_ID = -(2**63)
 #: How byte-level vocabularies split a text before merging.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Scripts whose letters every version of the Unicode tables agrees on.
-_SETTLED = re.compile("[\x20-\u024f]*")
+_SETTLED = re.compile("[\x20-\x7e\xa1-\u024f]*")
 
 
 def _byte_letters() -> dict[int, int]:
@@ -46,7 +46,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 class ByteEncoder:
-    """Ids of texts under a byte-level vocabulary, as bytes; encodes each distinct pre-token once.
+    """Ids of texts under a byte-level vocabulary, as bytes; encodes each distinct word once.
 
     Texts are cut at single spaces and line breaks between other characters,
     which no pre-token of these vocabularies crosses.  A text with any other
@@ -59,21 +59,29 @@ class ByteEncoder:
         self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.letters = _byte_letters()
+        self.space = chr(self.letters[32])
+        self.ids = [i.to_bytes(self.kind.itemsize, "little") for i in range(self.library.get_vocab_size())]
         self.remember = remember
         self.words: dict[str, bytes | None] = {}
-        self.pre_tokens: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def pre_token(self, text: str) -> bytes:
-        if (ids := self.pre_tokens.get(text)) is None:
-            tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
-            ids = self.pre_tokens[text] = np.array([t.id for t in tokens], self.kind).tobytes()
-        return ids
+        if not text.isascii() or text[0] == "\n":
+            text = text.encode().decode("latin-1").translate(self.letters)
+        elif text[0] == " ":
+            text = self.space + text[1:]
+        return b"".join([self.ids[t.id] for t in self.model.tokenize(text)])
 
     def word(self, word: str) -> bytes | None:
         """Ids of a word and the space or line break before it; None if other white space touches it."""
+        if word.isalpha() and (word.isascii() or _SETTLED.fullmatch(word)):
+            return self.pre_token(" " + word)
+        if word[-1:] in (".", ",") and (head := word[:-1]).isalpha():
+            if head not in self.words:
+                self.words[head] = self.word(head)
+            return self.words[head] + self.ids[self.model.token_to_id(word[-1])]
         body = word[1:] if word[:1] == "\n" else word
         if not body or body != body.strip():
             return None
@@ -87,7 +95,6 @@ class ByteEncoder:
         cut = [t.replace("\n", " \n").split(" ") for t in texts]
         if len(self.words) > self.remember:
             self.words.clear()
-            self.pre_tokens.clear()
         for word in set(chain.from_iterable(p[1:] for p in cut)):
             if word not in self.words:
                 self.words[word] = self.word(word)
