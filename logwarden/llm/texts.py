@@ -6,6 +6,8 @@ import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,14 @@ def in_chunks(texts: Iterable, limit: int = 1_000_000) -> Iterator[list[str]]:
         yield held
 
 
+def byte_slices(texts: pa.Array, limit: int = 1_000_000) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive parts of an Arrow column with about ``limit`` bytes each, one text at least."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // limit
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    yield from zip(starts.tolist(), np.diff(starts, append=len(sizes)).tolist(), strict=True)
+
+
 def normalized(text):
     """``text`` with every run of separators replaced by one space; null counts as empty."""
     runs = "[\\x09-\\x0D][\\x20\\x09-\\x0D]*|\\x20[\\x20\\x09-\\x0D]+"

@@ -53,7 +53,7 @@ def test_pieces_equal_the_library_and_decode_back(docs, texts):
         assert got[r.doc_id].n_tokens == len(ids)
         assert got[r.doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert got[r.doc_id].decoded_sha256 == hashlib.sha256(library.decode(ids).encode() if ids else b"").hexdigest()
-    coded = docs.select("text", pieces.encode("text", model).alias("ids")).select("text", pieces.decode("ids", model).alias("back"))
+    coded = pieces.encode(docs.select("text", F.col("text").alias("was")), model).select(F.col("was").alias("text"), pieces.decode("ids", model).alias("back"))
     assert all(r.back == (r.text or "").replace("▁", " ") for r in coded.collect())
 
 
