@@ -35,7 +35,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The token ids of each document."""
-    return docs.select("doc_id", "source", pieces.encode("text", texts.tokenizer_file("piece_bpe_32k.model")).alias("ids"))
+    return pieces.encode(docs.select("doc_id", "source", "text"), texts.tokenizer_file("piece_bpe_32k.model"))
 
 
 STAGES = [
