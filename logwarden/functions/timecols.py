@@ -28,19 +28,19 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_date_of_ms(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int"))
+def difference_ms(a: Column, b: Column) -> Column:
+    """``a - b``, or the largest or smallest bigint where the difference doesn't fit."""
+    return F.coalesce(F.try_subtract(a, b), F.when(b < 0, F.lit(2**63 - 1)).when(b >= 0, F.lit(-(2**63))))
 
 
 def floor_ms(ms: Column, width_ms: int) -> Column:
-    """Epoch milliseconds floored to a multiple of ``width_ms`` (UTC-aligned)."""
-    return ms - F.pmod(ms, F.lit(width_ms))
+    """Epoch milliseconds floored to a multiple of ``width_ms`` (UTC-aligned); null below the smallest bigint."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(width_ms)))
 
 
 def ms_to_timestamp(ms: Column) -> Column:
     """TIMESTAMP of epoch milliseconds; null when outside the TIMESTAMP range."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_TS_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_TS_MS, _MAX_TS_MS), F.timestamp_millis(ms))
 
 
 def window_start_ms(ms: Column, width_ms: int) -> Column:

@@ -91,18 +91,22 @@ class HttpTransport:
         self._local.conn = None
 
     def __call__(self, request: bytes, *context):
+        reused = getattr(self._local, "conn", None) is not None
         try:
-            conn = self._connection()
-            conn.request(
-                "POST", self.path, body=request, headers={"Content-Type": "application/json; charset=utf-8"}
-            )
-            resp = conn.getresponse()
-            body = resp.read().decode("utf-8", errors="replace")
-            return resp.status, body
-        except (OSError, http.client.HTTPException):
+            return self._post(request)
+        except (OSError, http.client.HTTPException) as err:
             self._drop()
+            # A service may close an idle connection; the next call on it was never read.
+            if reused and isinstance(err, (http.client.RemoteDisconnected, BrokenPipeError, ConnectionResetError)):
+                return self(request)
             return None, None
 
+    def _post(self, request: bytes) -> tuple[int, str]:
+        conn = self._connection()
+        conn.request("POST", self.path, body=request, headers={"Content-Type": "application/json; charset=utf-8"})
+        resp = conn.getresponse()
+        return resp.status, resp.read().decode("utf-8", errors="replace")
+
     def close(self):
         """Close every connection opened by any worker thread."""
         with self._lock:
@@ -138,28 +142,33 @@ def _call_batch(
 ):
     statuses: list[int | None] = [None] * len(requests)
     bodies: list[str | None] = [None] * len(requests)
-    futures = {}
+    futures, begun = {}, {}
     for i, req in enumerate(requests):
         if req is None:
             continue
-        futures[pool.submit(_timed, transport, req, contexts[i])] = i
+        futures[pool.submit(_timed, transport, req, contexts[i], begun, i)] = i
     for fut, i in futures.items():
-        status, body, started, finished = fut.result()
-        if finished - started > deadline_s:
+        # A call's time runs from its start; one that still waits for a free worker has all of it.
+        while (left := begun.get(i, time.monotonic()) + deadline_s - time.monotonic()) > 0:
+            if cf.wait([fut], timeout=left).done:
+                break
+        elapsed = fut.result()[2] if fut.done() else deadline_s + 1
+        if elapsed > deadline_s:
             if on_timeout == "fail":
                 raise DeadlineExceeded(f"model call exceeded {deadline_s}s")
             continue
-        statuses[i], bodies[i] = status, body
+        statuses[i], bodies[i], _ = fut.result()
     return statuses, bodies
 
 
-def _timed(transport: Transport, request: bytes, context: tuple):
-    started = time.monotonic()
+def _timed(transport: Transport, request: bytes, context: tuple, begun: dict[int, float], i: int):
+    """Reply and duration of one call; a connection that fails gives no reply."""
+    started = begun[i] = time.monotonic()
     try:
         status, body = transport(request, *context)
-    except Exception:
+    except (OSError, http.client.HTTPException):
         status, body = None, None
-    return status, body, started, time.monotonic()
+    return status, body, time.monotonic() - started
 
 
 def score_remote(
@@ -201,7 +210,7 @@ def score_remote(
                 arrays = list(batch.columns) + [pa.array(statuses, pa.int32()), pa.array(bodies, pa.string())]
                 yield pa.RecordBatch.from_arrays(arrays, names=list(batch.schema.names) + ["http_status", "body"])
         finally:
-            pool.shutdown(wait=True)
+            pool.shutdown(wait=False, cancel_futures=True)  # abandoned calls end with their sockets
             close = getattr(transport, "close", None)
             if close is not None:
                 close()

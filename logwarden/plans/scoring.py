@@ -262,8 +262,6 @@ def replay_alerts_batch(spark: SparkSession, base: str, topic: str = DEFAULT_TOP
     'quarantine'), overwriting the previous run.  Returns the alert rows read
     back, so a second run over unchanged input returns the same rows.
     """
-    import os
-
     from logwarden.functions.decode import REJECTED, VALID
     from logwarden.plans.ingest import decode_outcomes
 
@@ -284,7 +282,8 @@ def replay_alerts_batch(spark: SparkSession, base: str, topic: str = DEFAULT_TOP
         kind.alias("kind"),
     ).filter(F.col("kind").isNotNull())
     table.write.mode("overwrite").partitionBy("kind").parquet(out)
-    alerts = spark.read.parquet(os.path.join(out, "kind=alert"))
+    # A run without alerts or rejects leaves no folder for them, so the table is read with its schema.
+    alerts = spark.read.schema(table.schema).parquet(out).filter(F.col("kind") == "alert")
     return alerts.select(*POSITION, "broker_time", *LOG_FIELD_NAMES, "error")
 
 

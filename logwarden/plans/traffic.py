@@ -14,6 +14,7 @@ from logwarden.functions.paths import route_template
 from logwarden.functions.timecols import (
     MS_PER_HOUR,
     MS_PER_MINUTE,
+    difference_ms,
     epoch_ms,
     utc_date,
     window_start_ms,
@@ -223,7 +224,7 @@ def late_arrivals(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, la
     logs = _logs(spark, base, topic, "broker_time", "timestamp")
     rows = logs.select(
         utc_date(F.col("broker_time")).alias("day"),
-        (epoch_ms(F.col("broker_time")) - F.col("timestamp")).alias("lag_ms"),
+        difference_ms(epoch_ms(F.col("broker_time")), F.col("timestamp")).alias("lag_ms"),
     ).filter(F.col("lag_ms") > late_ms)
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("late"), F.max("lag_ms").alias("max_lag_ms"))
 
@@ -237,7 +238,7 @@ def implausible_timestamps(
 ) -> DataFrame:
     """Logs far ahead of (over 5 minutes) or behind (over 7 days) their broker time."""
     logs = _logs(spark, base, topic, "broker_time", "timestamp")
-    skew = F.col("timestamp") - epoch_ms(F.col("broker_time"))
+    skew = difference_ms(F.col("timestamp"), epoch_ms(F.col("broker_time")))
     rows = logs.select(*POSITION, "timestamp", skew.alias("skew_ms"))
     return rows.filter((F.col("skew_ms") > ahead_ms) | (F.col("skew_ms") < -behind_ms)).select(
         *POSITION,

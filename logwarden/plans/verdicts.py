@@ -31,15 +31,20 @@ def scored_events(spark: SparkSession, base: str) -> DataFrame:
     return once_per_position(read_table(spark, base, "scored_events"))
 
 
+def flagged_events(spark: SparkSession, base: str) -> DataFrame:
+    """Flagged verdicts, one row per position; copies are identical, so the flag is read in the scan."""
+    return once_per_position(read_table(spark, base, "scored_events").filter("anomaly"))
+
+
 def keep_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Flagged verdicts only (by the flag; the score plays no part)."""
-    ev = scored_events(spark, base).filter(F.col("anomaly"))
+    ev = flagged_events(spark, base)
     return ev.select(*POSITION, "error", "model_version")
 
 
 def render_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alert JSON of every flagged verdict: log, error, anomaly; nulls written out."""
-    ev = scored_events(spark, base).filter(F.col("anomaly"))
+    ev = flagged_events(spark, base)
     return ev.select(*POSITION, alert_json(F.col("log"), F.col("error"), F.col("anomaly")).alias("alert"))
 
 
@@ -103,7 +108,7 @@ def detection_delay(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_alert_digest(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day and endpoint: alerts, worst error and the request behind it."""
-    ev = scored_events(spark, base).filter(F.col("anomaly"))
+    ev = flagged_events(spark, base)
     rows = ev.select(
         utc_date(F.col("published_at")).alias("day"),
         F.col("log.endpoint").alias("endpoint"),

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from logwarden.functions.decode import REJECTED, VALID, decode_logs
 from logwarden.functions.render import alert_json, log_struct_of
 from logwarden.functions.replies import SCORED, decode_replies
-from logwarden.functions.timecols import ms_to_timestamp, utc_date
+from logwarden.functions.timecols import MS_PER_MINUTE, epoch_ms, ms_to_timestamp, utc_date
 from logwarden.operators.remote import latest_calls
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
 from logwarden.session import read_table, run_folder, stream_table
@@ -291,14 +291,18 @@ def watermarked_window_counts(
     """Alerts per endpoint in one-minute windows of request time, emitted once the watermark passes.
 
     Logs later than ``lateness`` behind the greatest request time seen are
-    dropped by the watermark; state is kept only for open windows.
+    dropped by the watermark; state is kept only for open windows.  A request
+    time further ahead than a producer's clock may run (five minutes) counts as
+    that long after the broker time, so one wrong clock closes no other window.
     """
     out = out or run_folder(spark, "watermarked_window_counts")
     scorer = recorded_scorer(spark, base, topic)
     stream = log_positions_once(landed_log_stream(spark, base), topic)
-    valid = decode_logs(stream).filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES)
+    valid = decode_logs(stream).filter(F.col("outcome") == VALID).select(*POSITION, "broker_time", *LOG_FIELD_NAMES)
     alerts = _scored_alerts(valid, scorer).filter(F.col("anomaly"))
-    timed = alerts.select(ms_to_timestamp(F.col("timestamp")).alias("ts"), "endpoint").filter(F.col("ts").isNotNull())
+    latest = epoch_ms(F.col("broker_time")) + 5 * MS_PER_MINUTE
+    event_ms = F.when(F.col("timestamp") > latest, latest).otherwise(F.col("timestamp"))
+    timed = alerts.select(ms_to_timestamp(event_ms).alias("ts"), "endpoint").filter(F.col("ts").isNotNull())
     agg = (
         timed.withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 minute").alias("w"), "endpoint")
