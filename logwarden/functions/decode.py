@@ -111,13 +111,48 @@ def _string_value(field: str) -> str:
     return f"""CASE
       WHEN {v} IS NULL OR {t} = 'VOID' THEN CAST(NULL AS STRING)
       WHEN {t} = 'STRING' THEN variant_get({v}, '$', 'string')
-      ELSE CAST({v} AS STRING)
+      ELSE coalesce(_raw.`{field}`, CAST({v} AS STRING))
     END"""
 
 
 def _string_ok(field: str) -> str:
     t = f"schema_of_variant(_j.`{field}`)"
-    return f"NOT coalesce({t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%', false)"
+    nested = f"{t} LIKE 'OBJECT%' OR {t} LIKE 'ARRAY%'"
+    return f"NOT (coalesce({nested}, false) OR coalesce(_raw.`{field}` IN ('{{', '['), false))"
+
+
+# A string, a structural character, or any other run of characters of a JSON text.
+_JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{}:,]|[^\s\[\]{}:,"]++'
+
+
+def _raw_tokens(text: Column) -> Column:
+    """First token of each string field's last value in the first object of a text, as written there.
+
+    Parsed numbers lose their form (``1.50``, ``1e3``), and an object that
+    repeats a key doesn't parse as a value at all; the token tells both.
+    """
+    start = F.struct(
+        F.lit(0).alias("depth"),
+        F.lit("").alias("before"),
+        F.lit(False).alias("is_value"),
+        *[F.lit(None).cast("string").alias(n) for n in STRING_FIELDS],
+    )
+
+    def step(seen: Column, token: Column) -> Column:
+        top = seen["depth"] == 1
+        depth = (
+            F.when(token.isin("{", "["), seen["depth"] + 1)
+            .when(token.isin("}", "]"), F.when(top, F.lit(-(2**30))).otherwise(seen["depth"] - 1))  # the object has ended
+            .otherwise(seen["depth"])
+        )
+        return F.struct(
+            depth.alias("depth"),
+            F.when(top & (token != ":"), token).otherwise(seen["before"]).alias("before"),
+            (top & (token == ":")).alias("is_value"),
+            *[F.when(seen["is_value"] & (seen["before"] == f'"{n}"'), token).otherwise(seen[n]).alias(n) for n in STRING_FIELDS],
+        )
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_TOKEN), F.lit(0)), start, step)
 
 
 def _typed_schema() -> str:
@@ -243,8 +278,9 @@ def _build_stages(payload: str) -> dict:
             F.col("_keys"),
             typed_ok.alias("_typed_ok"),
             F.when(exact, parse_object(F.col("text"), LOG_FIELD_NAMES)).alias("_j"),
+            F.when(exact, _raw_tokens(F.col("text"))).alias("_raw"),
         ],
-        "barrier2": F.inline(F.array(F.struct("text", "_t", "_keys", "_typed_ok", "_j"))),
+        "barrier2": F.inline(F.array(F.struct("text", "_t", "_keys", "_typed_ok", "_j", "_raw"))),
         "fields": [F.col("text"), F.col("_keys"), malformed.alias("_malformed"), *values, bad_fields.alias("_bad")],
         "barrier3": F.inline(F.array(F.struct(*inner3))),
         "problem": [F.col("text"), F.col("_keys"), F.col("_bad"), problem.alias("problem"), *[F.col(n) for n in LOG_FIELD_NAMES]],
@@ -259,8 +295,3 @@ def _build_stages(payload: str) -> dict:
             *[F.col(n) for n in LOG_FIELD_NAMES],
         ],
     }
-
-
-def log_struct() -> Column:
-    """The nine decoded fields as one struct column named ``log``."""
-    return F.struct(*[F.col(n) for n in LOG_FIELD_NAMES]).alias("log")

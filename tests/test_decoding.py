@@ -24,6 +24,12 @@ LOG_CASES = [
     ('{"timestamp":9223372036854775807}', "valid", {"timestamp": 9223372036854775807}),
     ('{"endpoint":12}', "valid", {"endpoint": "12"}),
     ('{"endpoint":"{id}"}', "valid", {"endpoint": "{id}"}),
+    ('{"endpoint":1.50}', "valid", {"endpoint": "1.50"}),
+    ('{"endpoint" : 1e3 , "method":-0} {"method":2.0}', "valid", {"endpoint": "1e3", "method": "-0"}),
+    ('{"endpoint":"\\"method\\":7.0","method":5.0}', "valid", {"endpoint": '"method":7.0', "method": "5.0"}),
+    ('{"endpoint":{"a":1,"a":2}}', "rejected", None),
+    ('{"endpoint":[{"a":1,"a":2}]}', "rejected", None),
+    ('{"endpoint":{"a":1,"a":2},"endpoint":"/x"}', "valid", {"endpoint": "/x"}),
     ('{"status":1,"status":2}', "valid", {"status": 2}),
     ('{"status":1} junk', "valid", {"status": 1}),
     ('  {"method":true}', "valid", {"method": "true"}),
