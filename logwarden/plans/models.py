@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.functions.features import FIXED_AUTOENCODER, feature_array, feature_columns
+from logwarden.functions.replies import SCORED
 from logwarden.operators.quantiles import discrete_percentiles
 from logwarden.schemas import POSITION
 from logwarden.session import checkpoint_root, run_folder
@@ -155,6 +156,12 @@ class ReconstructionModel:
             total = diff * diff if total is None else total + diff * diff
         return total / float(len(z))
 
+    def score(self, logs: DataFrame) -> DataFrame:
+        """Verdicts of decoded logs, for the ``scorer`` of the detection streams: flagged above the threshold."""
+        scored = logs.withColumn("reconstruction_error", self.error(feature_columns()))
+        flag = F.coalesce(F.col("reconstruction_error") > F.lit(self.threshold).cast("double"), F.lit(False))
+        return scored.withColumn("is_anomaly", flag).withColumn("reply_cause", F.lit(SCORED))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON document through Spark (any file system)."""
         spark.createDataFrame([(json.dumps(asdict(self)),)], "value STRING").coalesce(1).write.mode(

@@ -9,13 +9,14 @@ the one bucket a commit falls into.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden.operators.dedup import distinct_rows
 from logwarden.schemas import POSITION
-from logwarden.session import materialize, read_table, run_folder
+from logwarden.session import is_directory, materialize, read_table, run_folder
 from logwarden.sources.topic import DEFAULT_TOPIC, read_messages
 
 SERIES = ["group_id", "topic", "kafka_partition"]
@@ -133,18 +134,27 @@ def dedupe_landed_messages(spark: SparkSession, base: str, out: str | None = Non
 
 
 def resume_positions(
-    spark: SparkSession, base: str, group: str = "log-consumer", topic: str = DEFAULT_TOPIC
+    spark: SparkSession,
+    base: str,
+    group: str = "log-consumer",
+    topic: str = DEFAULT_TOPIC,
+    own_commits: DataFrame | None = None,
 ) -> DataFrame:
     """Messages a consumer group must still read after a restart, per partition from its latest commit.
 
+    ``own_commits`` are later commits to count with those of the landed table.
+
     A partition without a commit, or whose latest commit is -1, resumes at its
     earliest offset.
     """
     pos = positions(spark, base).filter(F.col("topic") == F.lit(topic))
     earliest = pos.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_earliest"))
-    latest = latest_commits(
-        commits(spark, base).filter((F.col("group_id") == F.lit(group)) & (F.col("topic") == F.lit(topic)))
-    ).select("kafka_partition", "committed_offset")
+    history = commits(spark, base)
+    if own_commits is not None:
+        columns = [*SERIES, "committed_offset", "committed_at"]
+        history = history.select(*columns).unionByName(own_commits.select(*columns))
+    of_group = history.filter((F.col("group_id") == F.lit(group)) & (F.col("topic") == F.lit(topic)))
+    latest = latest_commits(of_group).select("kafka_partition", "committed_offset")
     start = earliest.join(latest, on="kafka_partition", how="left").select(
         "kafka_partition",
         F.when(F.col("committed_offset").isNull() | (F.col("committed_offset") == -1), F.col("_earliest"))
@@ -165,16 +175,19 @@ def resume_from_committed(
 ) -> DataFrame:
     """Consume what a group has not read yet, committing only after the output is written.
 
-    The messages from each partition's resume offset on are written to
-    ``<out>/messages``; only then are the new positions (one past the last
+    The messages from each partition's resume offset on are written to a new
+    folder in ``<out>/messages``; only then are the new positions (one past the last
     offset written, per partition) appended to ``<out>/commits``.  A failure
     between the two steps re-reads the same messages on the next run instead
-    of losing them.  Returns the written messages.
+    of losing them.  A later run with the same ``out`` goes on from the commits
+    there.  Returns the messages that this run has written.
     """
     out = out or run_folder(spark, "resume_from_committed")
-    todo = resume_positions(spark, base, group, topic)
-    todo.write.mode("overwrite").parquet(os.path.join(out, "messages"))
-    written = spark.read.parquet(os.path.join(out, "messages"))
+    done = os.path.join(out, "commits")
+    own = spark.read.parquet(done) if is_directory(spark, done) else None
+    folder = os.path.join(out, "messages", uuid.uuid4().hex)
+    resume_positions(spark, base, group, topic, own).write.parquet(folder)
+    written = spark.read.parquet(folder)
     write_commits(written.withColumn("topic", F.lit(topic)), group, out)
     return written
 

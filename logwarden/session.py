@@ -25,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
     if not root:
         root = tempfile.mkdtemp(prefix="logwarden-")
         _log.warning("%s is unset; using scratch folder %s (not for clusters)", CHECKPOINT_CONF, root)

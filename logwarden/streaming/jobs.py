@@ -13,15 +13,12 @@ replayed batch replaces its own output instead of adding to it.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logwarden.functions.decode import REJECTED, VALID, decode_logs
 from logwarden.functions.render import alert_json, log_struct_of
@@ -30,7 +27,7 @@ from logwarden.functions.timecols import MS_PER_MINUTE, epoch_ms, ms_to_timestam
 from logwarden.operators.remote import latest_calls
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
 from logwarden.session import read_table, run_folder, stream_table
-from logwarden.sources.sinks import folder_writer, kafka_writer
+from logwarden.sources.sinks import BatchWriter, folder_batches, folder_writer, kafka_writer
 from logwarden.sources.topic import DEFAULT_TOPIC, landed_log_stream
 
 SCORED_SCHEMA_DDL = (
@@ -91,83 +88,111 @@ def recorded_scorer(spark: SparkSession, base: str, topic: str) -> Callable[[Dat
     return score
 
 
+def _replied(logs: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Logs with ``error``, ``anomaly`` and ``reply_cause``; a scorer gives replies to decode, or these verdicts itself."""
+    replies = scorer(logs)
+    if "reply_cause" not in replies.columns:
+        replies = decode_replies(replies)
+    return replies.withColumnRenamed("reconstruction_error", "error").withColumnRenamed("is_anomaly", "anomaly")
+
+
 def _scored_alerts(valid: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    scored = decode_replies(scorer(valid)).filter(F.col("reply_cause") == SCORED)
-    return scored.withColumnRenamed("reconstruction_error", "error").withColumnRenamed("is_anomaly", "anomaly")
+    return _replied(valid, scorer).filter(F.col("reply_cause") == SCORED)
+
+
+def _write_outcomes(replied: DataFrame, out: str, batch_id: int) -> None:
+    """Logs of a micro-batch per scoring outcome, so that a failing service doesn't look like quiet traffic."""
+    counts = replied.groupBy(F.col("reply_cause").alias("cause")).agg(F.count(F.lit(1)).alias("logs"))
+    folder_batches(os.path.join(out, "outcomes"), ["cause", "logs"])(counts, batch_id)
 
 
 def detect_anomalies_stream(
     spark: SparkSession,
-    base: str,
+    base: str | None = None,
     topic: str = DEFAULT_TOPIC,
     out: str | None = None,
     scorer: Callable[[DataFrame], DataFrame] | None = None,
     trigger: str = "available",
+    messages: DataFrame | None = None,
+    publish: BatchWriter | None = None,
 ) -> DataFrame:
     """The detection job: read the topic, decode, score once, keep flagged logs, publish JSON alerts.
 
-    Each micro-batch is decoded once and persisted; valid logs are scored and
-    their alerts written to ``<out>/alerts``, rejected messages with their raw
-    payload and reason to ``<out>/quarantine``.  Returns the published alerts.
+    Reads the landed topic of ``base``, or ``messages``: a subscription such as
+    ``kafka_log_stream``, which gives each position once and so needs no dedup
+    state.  Each micro-batch is decoded and scored once.  Alerts (``value``) go
+    to ``publish``, or else to ``<out>/alerts``; rejected messages with their raw
+    payload and reason go to ``<out>/quarantine``, and the number of logs per
+    scoring outcome to ``<out>/outcomes``.  Returns the alerts in ``<out>``.
     """
     out = out or run_folder(spark, "detect_anomalies_stream")
     scorer = scorer or recorded_scorer(spark, base, topic)
-    stream = log_positions_once(landed_log_stream(spark, base), topic)
-    decoded = decode_logs(stream)
+    publish = publish or folder_batches(os.path.join(out, "alerts"), [*POSITION, "value"])
+    quarantine = folder_batches(os.path.join(out, "quarantine"), [*POSITION, "broker_time", "raw", "reason"])
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        replied = _replied(batch.filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES), scorer).persist()
         try:
-            valid = batch.filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES)
-            alerts = _scored_alerts(valid, scorer).filter(F.col("anomaly"))
-            alerts.select(*POSITION, alert_json(log_struct_of(), F.col("error"), F.col("anomaly")).alias("value")).write.mode(
-                "overwrite"
-            ).parquet(os.path.join(out, "alerts", f"batch={batch_id}"))
-            rejected = batch.filter(F.col("outcome") == REJECTED).select(
-                *POSITION, "broker_time", F.col("payload").alias("raw"), "reason"
-            )
-            rejected.write.mode("overwrite").parquet(os.path.join(out, "quarantine", f"batch={batch_id}"))
+            _write_outcomes(replied, out, batch_id)
+            alerts = replied.filter((F.col("reply_cause") == SCORED) & F.col("anomaly"))
+            value = alert_json(log_struct_of(), F.col("error"), F.col("anomaly"))
+            publish(alerts.select(*POSITION, value.alias("value")), batch_id)
+            quarantine(batch.filter(F.col("outcome") == REJECTED).withColumn("raw", F.col("payload")), batch_id)
         finally:
+            replied.unpersist()
             batch.unpersist()
 
-    writer = decoded.writeStream.foreachBatch(publish).option("checkpointLocation", os.path.join(out, "_checkpoint"))
-    _start(writer, trigger)
+    decoded = decode_logs(_topic_messages(spark, base, topic, messages))
+    _start(decoded.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
     alerts = _read_batches(spark, os.path.join(out, "alerts"), "kafka_partition INT, kafka_offset BIGINT, value STRING")
     return alerts.select(*POSITION, F.col("value").alias("alert"))
 
 
+def _topic_messages(spark: SparkSession, base: str | None, topic: str, messages: DataFrame | None) -> DataFrame:
+    if messages is not None:
+        return messages.filter(F.col("topic") == F.lit(topic))
+    return log_positions_once(landed_log_stream(spark, base), topic)
+
+
 def publish_all_scored(
     spark: SparkSession,
-    base: str,
+    base: str | None = None,
     topic: str = DEFAULT_TOPIC,
     out: str | None = None,
     scorer: Callable[[DataFrame], DataFrame] | None = None,
     trigger: str = "available",
+    messages: DataFrame | None = None,
+    publish_scored: BatchWriter | None = None,
+    publish: BatchWriter | None = None,
 ) -> DataFrame:
     """Publish every scored log with its verdict to one destination and the alerts to a second.
 
-    The scored micro-batch is persisted before the two writes, so each log is
-    scored once for both outputs.  Returns the scored destination.
+    Source and outcome counts are those of ``detect_anomalies_stream``.  The
+    scored micro-batch is persisted before the writes, so each log is scored
+    once for both outputs.  Both writers get the message text as ``value``;
+    without them the outputs go to ``<out>/scored`` and ``<out>/alerts``.
+    Returns the scored logs in ``<out>``.
     """
     out = out or run_folder(spark, "publish_all_scored")
     scorer = scorer or recorded_scorer(spark, base, topic)
-    stream = log_positions_once(landed_log_stream(spark, base), topic)
-    valid = decode_logs(stream).filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES)
+    publish_scored = publish_scored or folder_batches(os.path.join(out, "scored"), [*POSITION, "log", "error", "anomaly"])
+    publish = publish or folder_batches(os.path.join(out, "alerts"), [*POSITION, "value"])
+    decoded = decode_logs(_topic_messages(spark, base, topic, messages))
+    valid = decoded.filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        scored = _scored_alerts(batch, scorer).select(*POSITION, log_struct_of().alias("log"), "error", "anomaly")
-        scored = scored.persist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        replied = _replied(batch, scorer).select(*POSITION, log_struct_of().alias("log"), "error", "anomaly", "reply_cause").persist()
         try:
-            scored.write.mode("overwrite").parquet(os.path.join(out, "scored", f"batch={batch_id}"))
-            alerts = scored.filter(F.col("anomaly")).select(
-                *POSITION, alert_json(F.col("log"), F.col("error"), F.col("anomaly")).alias("value")
-            )
-            alerts.write.mode("overwrite").parquet(os.path.join(out, "alerts", f"batch={batch_id}"))
+            _write_outcomes(replied, out, batch_id)
+            scored = replied.filter(F.col("reply_cause") == SCORED)
+            messages_out = scored.withColumn("value", alert_json(F.col("log"), F.col("error"), F.col("anomaly")))
+            publish_scored(messages_out, batch_id)
+            publish(messages_out.filter(F.col("anomaly")), batch_id)
         finally:
-            scored.unpersist()
+            replied.unpersist()
 
-    writer = valid.writeStream.foreachBatch(publish).option("checkpointLocation", os.path.join(out, "_checkpoint"))
-    _start(writer, trigger)
+    _start(valid.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
     schema = (
         "kafka_partition INT, kafka_offset BIGINT, log STRUCT<timestamp: BIGINT, endpoint: STRING, method: STRING, "
         "status: INT, responseTimeMs: BIGINT, queryParamCount: INT, headerCount: INT, responseSizeBytes: INT, "
@@ -322,65 +347,75 @@ def stream_dedup_by_request(
     base: str,
     topic: str = DEFAULT_TOPIC,
     out: str | None = None,
-    within: str = "10 minutes",
+    within_minutes: int = 10,
     trigger: str = "available",
 ) -> DataFrame:
-    """Drop logs repeating a request id seen within ``within`` of broker time; state lasts one watermark period.
+    """Drop logs whose request id another log has carried within ``within_minutes`` of broker time.
 
-    Logs without a request id are never duplicates of each other and pass.
+    Only repeats are dropped: a log that lands late passes if its id is new.
+    Logs without a request id pass, once per position.  Each micro-batch keeps
+    the first log per id and period, and compares it with the periods of
+    earlier batches.  Those are kept in ``<out>/seen`` by day, and a batch reads
+    only the days it touches, so memory doesn't grow with the stream.
     """
     out = out or run_folder(spark, "stream_dedup_by_request")
-    stream = log_positions_once(landed_log_stream(spark, base), topic)
-    valid = decode_logs(stream).filter(F.col("outcome") == VALID)
-    rows = valid.select(*POSITION, "broker_time", "requestId", "endpoint")
-    keyed = rows.filter(F.col("requestId").isNotNull()).withWatermark("broker_time", within)
-    kept = keyed.dropDuplicatesWithinWatermark(["requestId"])
-    unkeyed = rows.filter(F.col("requestId").isNull())
-    sink_a = os.path.join(out, "kept")
-    sink_b = os.path.join(out, "unkeyed")
-    for df, sink, name in ((kept, sink_a, "kept"), (unkeyed, sink_b, "unkeyed")):
-        writer = df.writeStream.format("parquet").option("path", sink).option(
-            "checkpointLocation", os.path.join(out, f"_checkpoint_{name}")
-        )
-        _start(writer, trigger)
-    return spark.read.parquet(sink_a).unionByName(spark.read.parquet(sink_b))
-
-
-_EWMA_STATE = T.StructType([T.StructField("baseline", T.DoubleType()), T.StructField("requests", T.LongType())])
-_EWMA_OUT = T.StructType(
-    [
-        T.StructField("endpoint", T.StringType()),
-        T.StructField("requests", T.LongType()),
-        T.StructField("baseline_ms", T.DoubleType()),
-    ]
-)
+    width = within_minutes * 60_000_000
+    day = F.floor(F.col("period") * F.lit(within_minutes) / F.lit(1440)).cast("long")
+    columns = [*POSITION, "broker_time", "requestId", "endpoint"]
+    decoded = decode_logs(landed_log_stream(spark, base).filter(F.col("topic") == F.lit(topic)))
+    rows = decoded.filter(F.col("outcome") == VALID).select(
+        *columns,
+        F.coalesce(F.concat(F.lit("id:"), "requestId"), F.concat_ws(":", F.lit("at"), *POSITION)).alias("key"),
+        F.unix_micros("broker_time").alias("at"),
+        F.floor(F.unix_micros("broker_time") / F.lit(width)).alias("period"),
+    )
+    seen_folder, kept_folder = os.path.join(out, "seen"), os.path.join(out, "kept")
+    seen_schema = "key STRING, period BIGINT, since BIGINT, until BIGINT, batch BIGINT, day BIGINT"
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy("key", "period").agg(
+            F.min_by(F.struct(*columns), F.struct("broker_time", *POSITION)).alias("log"),
+            F.min("at").alias("since"),
+            F.max("at").alias("until"),
+        ).withColumn("day", day).persist()
+        try:
+            days = first.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+            if days["first"] is None:
+                return
+            before = F.lag("until").over(Window.partitionBy("key").orderBy("period"))
+            fresh = first.withColumn("before", before).filter("before IS NULL OR since - before > " + str(width))
+            seen = _read_or_empty(spark, seen_folder, seen_schema).filter(
+                (F.col("batch") < batch_id) & F.col("day").between(days["first"] - 1, days["last"] + 1)
+            )
+            near = seen.select("key", F.explode(F.expr("array(period - 1, period, period + 1)")).alias("period"), "since", "until")
+            f, n = fresh.alias("f"), near.alias("n")
+            repeats = (
+                (F.col("f.key") == F.col("n.key"))
+                & (F.col("f.period") == F.col("n.period"))
+                & (F.col("n.since") <= F.col("f.since") + width)
+                & (F.col("n.until") >= F.col("f.since") - width)
+            )
+            folder_batches(kept_folder, columns)(f.join(n, repeats, "left_anti").select("log.*"), batch_id)
+            first.select("key", "period", "since", "until", "day").write.mode("overwrite").partitionBy("day").parquet(
+                os.path.join(seen_folder, f"batch={batch_id}")
+            )
+        finally:
+            first.unpersist()
 
+    _start(rows.writeStream.foreachBatch(keep_new).option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
+    schema = "kafka_partition INT, kafka_offset BIGINT, broker_time TIMESTAMP, requestId STRING, endpoint STRING"
+    return _read_batches(spark, kept_folder, schema).select(*columns)
 
-def _ewma_update(alpha: float):
-    def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            baseline, n = state.get
-        else:
-            baseline, n = None, 0
-        parts = list(pdfs)
-        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
-        if len(rows):
-            rows = rows.sort_values(["broker_time", "kafka_partition", "kafka_offset"], kind="mergesort")
-            xs = rows["responseTimeMs"].astype("float64").to_numpy()
-            n += len(xs)
-            if baseline is None:
-                baseline, xs = float(xs[0]), xs[1:]
-            # b_k = (1-a) b_{k-1} + a x_k unrolled: b_m = (1-a)^m b_0 + sum a (1-a)^(m-i) x_i,
-            # computed in blocks so the weights never underflow.
-            for start in range(0, len(xs), 256):
-                block = xs[start : start + 256]
-                m = len(block)
-                weights = alpha * (1 - alpha) ** np.arange(m - 1, -1, -1, dtype="float64")
-                baseline = (1 - alpha) ** m * baseline + float(weights @ block)
-        state.update((baseline, n))
-        yield pd.DataFrame({"endpoint": [key[0]], "requests": [n], "baseline_ms": [baseline]})
-
-    return update
+
+def _minute_averages(logs: DataFrame, alpha: float) -> DataFrame:
+    """Per endpoint and minute: the number of logs, the first latency, and the weighted sum that the minute adds."""
+    newest_first = Window.partitionBy("endpoint", "minute").orderBy(*[F.desc(c) for c in ("broker_time", *POSITION)])
+    age = F.row_number().over(newest_first) - 1
+    return logs.withColumn("weight", alpha * F.pow(F.lit(1 - alpha), age)).groupBy("endpoint", "minute").agg(
+        F.count(F.lit(1)).alias("logs"),
+        F.min_by("responseTimeMs", F.struct("broker_time", *POSITION)).cast("double").alias("first_ms"),
+        F.sum(F.col("weight") * F.col("responseTimeMs")).alias("weighted_ms"),
+    )
 
 
 def ewma_latency_baseline(
@@ -391,34 +426,52 @@ def ewma_latency_baseline(
     alpha: float = 0.1,
     trigger: str = "available",
 ) -> DataFrame:
-    """Exponentially weighted latency baseline per endpoint, kept as stream state across batches and restarts.
+    """Exponentially weighted latency baseline per endpoint, in append order however the logs land.
 
-    Within a micro-batch an endpoint's logs are applied in append order
-    (broker time, partition, offset); the state holds only (baseline, count).
-    Each batch writes the updated endpoints; the result is the last update of
-    each endpoint.
+    The order is broker time, partition, offset.  The state is a summary per
+    endpoint and minute: a micro-batch adds its logs to ``<out>/logs`` and
+    summarizes the hours it touches anew, so late files take their place in the
+    order, copies count once, and no task holds an endpoint's history.  The
+    baseline weighs each minute by the number of logs after it.
     """
     out = out or run_folder(spark, "ewma_latency_baseline")
-    stream = log_positions_once(landed_log_stream(spark, base), topic)
-    valid = decode_logs(stream).filter((F.col("outcome") == VALID) & F.col("endpoint").isNotNull())
-    rows = valid.select("endpoint", "broker_time", *POSITION, "responseTimeMs")
-    updates = rows.groupBy("endpoint").applyInPandasWithState(
-        _ewma_update(alpha), _EWMA_OUT, _EWMA_STATE, "update", GroupStateTimeout.NoTimeout
+    decoded = decode_logs(landed_log_stream(spark, base).filter(F.col("topic") == F.lit(topic)))
+    rows = decoded.filter((F.col("outcome") == VALID) & F.col("endpoint").isNotNull()).select(
+        "endpoint",
+        "broker_time",
+        *POSITION,
+        "responseTimeMs",
+        F.floor(F.unix_micros("broker_time") / F.lit(60_000_000)).alias("minute"),
+        F.floor(F.unix_micros("broker_time") / F.lit(3_600_000_000)).alias("hour"),
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(out, "updates", f"b={batch_id}")
-        )
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(write).option(
-        "checkpointLocation", os.path.join(out, "_checkpoint")
+    logs_folder, minutes_folder = os.path.join(out, "logs"), os.path.join(out, "minutes")
+    log_schema = (
+        "endpoint STRING, broker_time TIMESTAMP, kafka_partition INT, kafka_offset BIGINT, responseTimeMs BIGINT, "
+        "minute BIGINT, batch BIGINT, hour BIGINT"
     )
-    _start(writer, trigger)
-    folder = os.path.join(out, "updates")
-    ups = _read_or_empty(spark, folder, T.StructType(_EWMA_OUT.fields + [T.StructField("batch", T.LongType())]))
-    last = ups.groupBy("endpoint").agg(F.max_by(F.struct("requests", "baseline_ms"), "batch").alias("_l"))
-    return last.select("endpoint", F.col("_l.requests").alias("requests"), F.col("_l.baseline_ms").alias("baseline_ms"))
+    columns = ["endpoint", "minute", "logs", "first_ms", "weighted_ms"]
+
+    def summarize(batch: DataFrame, batch_id: int) -> None:
+        written = os.path.join(logs_folder, f"batch={batch_id}")
+        batch.repartition("hour", "endpoint").write.mode("overwrite").partitionBy("hour").parquet(written)
+        landed = _read_or_empty(spark, logs_folder, log_schema).filter(F.col("batch") <= batch_id)
+        touched = landed.filter(F.col("batch") == batch_id).select("hour").distinct()
+        once = landed.join(touched, "hour", "left_semi").drop("batch", "hour").distinct()
+        folder_batches(minutes_folder, columns)(_minute_averages(once, alpha), batch_id)
+
+    _start(rows.writeStream.foreachBatch(summarize).option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
+    schema = "endpoint STRING, minute BIGINT, logs BIGINT, first_ms DOUBLE, weighted_ms DOUBLE, batch BIGINT"
+    minutes = _read_batches(spark, minutes_folder, schema).groupBy("endpoint", "minute").agg(
+        F.max_by(F.struct("logs", "first_ms", "weighted_ms"), "batch").alias("m")
+    ).select("endpoint", "minute", "m.*")
+    later = Window.partitionBy("endpoint").orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    faded = F.pow(F.lit(1 - alpha), F.coalesce(F.sum("logs").over(later), F.lit(0)))
+    total = minutes.withColumn("weighted_ms", F.col("weighted_ms") * faded).groupBy("endpoint").agg(
+        F.sum("logs").alias("requests"), F.sum("weighted_ms").alias("sum_ms"), F.min_by("first_ms", "minute").alias("first_ms")
+    )
+    # The first log sets the baseline, so it carries the weight that all before it would have had.
+    baseline = F.col("sum_ms") + F.pow(F.lit(1 - alpha), F.col("requests")) * F.col("first_ms")
+    return total.select("endpoint", "requests", baseline.alias("baseline_ms"))
 
 
 _VERDICT_POSITIONS = T.StructType(
