@@ -25,7 +25,7 @@ from logwarden.functions.features import FIXED_AUTOENCODER, feature_array, featu
 from logwarden.functions.replies import SCORED
 from logwarden.operators.quantiles import discrete_percentiles
 from logwarden.schemas import POSITION
-from logwarden.session import checkpoint_root, run_folder
+from logwarden.session import checkpoint_root, is_directory, run_folder
 from logwarden.plans.verdicts import scored_events
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 
@@ -185,6 +185,13 @@ def fit_linear_model(train: DataFrame, k: int = 3, q: str = "0.99") -> Reconstru
     return model
 
 
+def saved_model(spark: SparkSession, base: str, path: str, k: int = 3) -> ReconstructionModel:
+    """The model saved at ``path``; fitted on past verdicts' logs and saved there first if there is none."""
+    if not is_directory(spark, path):
+        fit_linear_model(_training_features(spark, base), k).save(spark, path)
+    return ReconstructionModel.load(spark, path)
+
+
 def fit_reconstruction_model(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, k: int = 3, model_path: str | None = None
 ) -> DataFrame:

@@ -155,6 +155,17 @@ def calibrate_threshold(spark: SparkSession, base: str, q: str = "0.99") -> Data
     )
 
 
+def alert_precision_vs_threshold(spark: SparkSession, base: str, q: str = "0.99") -> DataFrame:
+    """Per UTC day and model version, the share of alerts whose error lies above the version's calibrated cut."""
+    alerts = flagged_events(spark, base).select(utc_date(F.col("published_at")).alias("day"), "model_version", "error")
+    cuts = calibrate_threshold(spark, base, q).drop("rows")
+    above = (F.col("error") > F.col("threshold")).cast("long")
+    per_day = alerts.join(cuts, on="model_version").groupBy("day", "model_version", "threshold").agg(
+        F.count(F.lit(1)).alias("alerts"), F.coalesce(F.sum(above), F.lit(0)).alias("above")
+    )
+    return per_day.withColumn("share", F.col("above") / F.col("alerts"))
+
+
 def approx_threshold(spark: SparkSession, base: str, q: float = 0.99, rank_error: float = 0.0001) -> DataFrame:
     """Per model version, a sketch estimate of the q-percentile of errors (rank error <= rank_error * n)."""
     ev = scored_events(spark, base).filter(F.col("model_version").isNotNull()).select("model_version", "error")
@@ -312,6 +323,15 @@ c AS (SELECT {_UTC_DAY} AS day, log.endpoint AS endpoint, count(*) AS alerts
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY alerts DESC, endpoint) AS rank FROM c)
 SELECT day, CAST(rank AS INTEGER) AS rank, endpoint, alerts FROM r WHERE rank <= 5"""
 
+ALERT_PRECISION_VS_THRESHOLD_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM scored_events WHERE model_version IS NOT NULL),
+ranked AS (SELECT model_version, error, row_number() OVER (PARTITION BY model_version ORDER BY error) AS n,
+                  count(*) OVER (PARTITION BY model_version) AS total FROM ev WHERE error IS NOT NULL),
+cut AS (SELECT model_version, min(error) AS threshold FROM ranked WHERE 100 * n >= 99 * total GROUP BY model_version)
+SELECT CAST(timezone('UTC', published_at) AS DATE) AS day, model_version, threshold, count(*) AS alerts,
+       count(*) FILTER (WHERE error > threshold) AS above, count(*) FILTER (WHERE error > threshold) / count(*) AS share
+FROM ev JOIN cut USING (model_version) WHERE anomaly GROUP BY ALL"""
+
 CALIBRATE_THRESHOLD_SQL = f"""{_VERDICTS_ONCE},
 r AS (SELECT model_version, error, row_number() OVER (PARTITION BY model_version ORDER BY error) AS rn,
              count(*) OVER (PARTITION BY model_version) AS n

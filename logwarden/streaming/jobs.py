@@ -25,6 +25,7 @@ from logwarden.functions.render import alert_json, log_struct_of
 from logwarden.functions.replies import SCORED, decode_replies
 from logwarden.functions.timecols import MS_PER_MINUTE, epoch_ms, ms_to_timestamp, utc_date
 from logwarden.operators.remote import latest_calls
+from logwarden.plans.models import saved_model
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
 from logwarden.session import read_table, run_folder, stream_table
 from logwarden.sources.sinks import BatchWriter, folder_batches, folder_writer, kafka_writer
@@ -149,6 +150,21 @@ def detect_anomalies_stream(
     return alerts.select(*POSITION, F.col("value").alias("alert"))
 
 
+def detect_with_saved_model(
+    spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, out: str | None = None, trigger: str = "available"
+) -> DataFrame:
+    """The detection job without a model service: fit on past logs once, then watch the topic with the saved model.
+
+    The model lies in ``<out>/model``; a restart loads it and doesn't fit again.
+    Returns the position, error and threshold of each published alert.
+    """
+    out = out or run_folder(spark, "detect_with_saved_model")
+    model = saved_model(spark, base, os.path.join(out, "model"))
+    alerts = detect_anomalies_stream(spark, base, topic, out, model.score, trigger)
+    error = F.get_json_object("alert", "$.error").cast("double")
+    return alerts.select(*POSITION, error.alias("error"), F.lit(model.threshold).cast("double").alias("threshold"))
+
+
 def _topic_messages(spark: SparkSession, base: str | None, topic: str, messages: DataFrame | None) -> DataFrame:
     if messages is not None:
         return messages.filter(F.col("topic") == F.lit(topic))

@@ -8,7 +8,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from logwarden.plans import offsets
-from logwarden.plans.models import ReconstructionModel
+from logwarden.plans.models import ReconstructionModel, fit_reconstruction_model
 from logwarden.sources.topic import kafka_columns
 from logwarden.streaming import jobs
 
@@ -114,3 +114,13 @@ def test_a_group_goes_on_from_its_own_commits(spark, tmp_path):
     base, out = data_dir("sf0.001"), str(tmp_path / "out")
     assert offsets.resume_from_committed(spark, base, out=out).count() > 0
     assert offsets.resume_from_committed(spark, base, out=out).count() == 0
+
+
+def test_a_restart_keeps_the_saved_model(spark, tmp_path):
+    base, out = data_dir("sf0.001"), str(tmp_path / "out")
+    first = jobs.detect_with_saved_model(spark, base, out=out).collect()
+    scored = fit_reconstruction_model(spark, base).filter(F.col("error") > first[0].threshold).collect()
+    assert {(r.kafka_partition, r.kafka_offset): r.error for r in first} == pytest.approx(
+        {(r.kafka_partition, r.kafka_offset): r.error for r in scored}
+    )
+    assert sorted(jobs.detect_with_saved_model(spark, base, out=out).collect()) == sorted(first)
