@@ -22,6 +22,7 @@ from logwarden.llm.texts import ShingleHasher, documents, mix, normalized
 from logwarden.session import materialize, run_folder
 
 WIDTH, SIMILARITY = 5, 0.8
+ORDERS = 6  # in which a round compares the texts of a sketch that several classes share
 _SEEDS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LABEL = np.uint64(0xA0761D6478BD642F)
 
@@ -125,6 +126,21 @@ def _stored(docs: DataFrame, *more: Column, sketches: int = 24, length: int = 4)
     return docs.sparkSession.read.parquet(folder)
 
 
+def _following(step: int) -> Column:
+    """The sketch ``step`` places after the one at ``i``, from the list ``all``."""
+    return F.get("all", F.pmod(F.col("i") + step, F.size("all")))
+
+
+def _linked(rows: DataFrame, partners: DataFrame, at_least: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each ``node`` and its ``others`` whose texts are similar."""
+    pairs = partners.select("node", F.explode("others").alias("other")).filter("node <> other")
+    pairs = materialize(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    held = rows.select("row", "text").join(needed, "row", "left_semi")
+    left, right = held.select(F.col("row").alias("a"), F.col("text").alias("x")), held.select(F.col("row").alias("b"), F.col("text").alias("y"))
+    return pairs.join(left, "a").join(right, "b").filter(similar("x", "y", at_least)).select("a", "b")
+
+
 def _classed(rows: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     """``rows`` with the ``class_id`` of their near-duplicates, its ``class_size`` and whether they stay (``kept``).
 
@@ -132,12 +148,14 @@ def _classed(rows: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
     Of the texts that share a sketch, each is compared with the one that shares
     most sketches with others (in a group of edited copies, the text that all
     were made from) and with the one next to it in the order of the following
-    sketches (the most similar ones).  So comparisons grow with the number of
-    texts, not with the square of a group.
+    sketches (the most similar ones).  Where a sketch is still shared by several
+    classes after that, its texts are put in further orders, and neighbours of
+    different classes are compared, until that joins no more classes.  So
+    comparisons grow with the number of texts, not with the square of a group.
     """
     texts = rows.filter("content is not null").groupBy("content").agg(F.min("row").alias("node"), F.min_by("sketches", "row").alias("sketches"))
     posted = texts.select("node", F.posexplode("sketches").alias("i", "sketch"), F.col("sketches").alias("all"))
-    posted = posted.select("node", F.xxhash64("i", "sketch").alias("sketch"), F.get("all", F.pmod(F.col("i") + 1, F.size("all"))).alias("next"))
+    posted = posted.select("node", "i", F.xxhash64("i", "sketch").alias("sketch"), _following(1).alias("next"))
     shared = posted.withColumn("n", F.count("*").over(Window.partitionBy("sketch"))).filter("n > 1")
     shared = materialize(shared)
     known = shared.join(shared.groupBy("node").agg(F.sum("n").alias("known")), "node")
@@ -146,15 +164,27 @@ def _classed(rows: DataFrame, at_least: float = SIMILARITY) -> DataFrame:
         F.max(F.struct("known", (-F.col("node")).alias("of"))).over(group)["of"] * -1,
         F.lag("node").over(group.orderBy("next", "node")),
     )
-    pairs = known.select("node", partners.alias("others")).select("node", F.explode("others").alias("other")).filter("node <> other")
-    pairs = materialize(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    held = rows.select("row", "text").join(needed, "row", "left_semi")
-    left, right = held.select(F.col("row").alias("a"), F.col("text").alias("x")), held.select(F.col("row").alias("b"), F.col("text").alias("y"))
-    links = pairs.join(left, "a").join(right, "b").filter(similar("x", "y", at_least)).select("a", "b")
-
-    classes = texts.select("content", "node").join(components(links), "node", "left")
+    links = _linked(rows, known.select("node", partners.alias("others")), at_least)
+    classes = materialize(texts.select("content", "node", "sketches").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+
+    for first in range(2, 24, ORDERS):
+        apart = shared.select("node", "i", "sketch").join(classes.select("node", "component"), "node")
+        apart = apart.withColumn("several", F.min("component").over(group) < F.max("component").over(group)).filter("several")
+        apart = apart.join(classes.select("node", F.col("sketches").alias("all")), "node")
+        across = []
+        for step in range(first, first + ORDERS):
+            order = group.orderBy(_following(step), "component", "node")
+            across.append(F.when(F.lag("component").over(order) != F.col("component"), F.lag("node").over(order)))
+        links = materialize(_linked(rows, apart.select("node", F.array(*across).alias("others")), at_least))
+        if links.isEmpty():
+            break
+        of = classes.select("node", "component")
+        between = links.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+        joined = components(between).toDF("component", "joined")
+        classes = classes.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+        classes = materialize(classes)
+
+    classes = classes.select("content", "node", "component")
     classed = rows.select("row", "doc_id", "content").join(classes, "content", "left")
     classed = materialize(classed.select("row", "doc_id", F.coalesce("component", "node", "row").alias("class")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first")
