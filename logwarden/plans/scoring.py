@@ -9,6 +9,8 @@ the same answers as a keyed join, which needs no Python at all.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from logwarden.functions.replies import SCORED, decode_replies
 from logwarden.operators.remote import ReplayTransport, latest_calls, score_remote
 from logwarden.operators.upsert import VersionedTable
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
-from logwarden.session import read_table, run_folder
+from logwarden.session import is_directory, materialize, read_table, run_folder
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 
 
@@ -93,6 +95,31 @@ def drop_unscored(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) ->
     return rows.groupBy(F.col("reply_cause").alias("cause")).agg(F.count(F.lit(1)).alias("logs"))
 
 
+def retry_unscored_logs(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, out: str | None = None) -> DataFrame:
+    """Decoded logs that no call has scored, with their calls and the cause of the last one.
+
+    Their requests are added to ``<out>/queue``.  A log that is queued there
+    already isn't queued again, so a repeated run adds nothing.
+    """
+    out = out or run_folder(spark, "retry_unscored_logs")
+    logs = decoded_logs(read_messages(spark, base), topic, columns=LOG_FIELD_NAMES)
+    calls = _calls(spark, base).filter(F.col("topic") == topic).select("call_id", *POSITION, "http_status", "body")
+    tried = decode_replies(calls).groupBy(*POSITION).agg(
+        F.count_distinct("call_id").alias("attempts"),
+        F.max_by("reply_cause", "call_id").alias("last_cause"),
+        F.bool_or(F.col("reply_cause") == SCORED).alias("scored"),
+    )
+    unscored = logs.join(tried, POSITION, "left").filter(~F.coalesce("scored", F.lit(False)))
+    attempts = F.coalesce("attempts", F.lit(0)).alias("attempts")
+    unscored = materialize(unscored.select(*POSITION, attempts, "last_cause", log_struct_of().alias("log")))
+
+    queue, requests = os.path.join(out, "queue"), unscored.select(*POSITION, request_json(F.col("log")).alias("body"))
+    if is_directory(spark, queue):
+        requests = requests.join(spark.read.schema(requests.schema).parquet(queue), POSITION, "left_anti")
+    requests.write.mode("append").parquet(queue)
+    return unscored
+
+
 def attach_verdict(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Output records: position, nested log, error and anomaly, for every scored log."""
     rows = scored_logs(spark, base, topic)
