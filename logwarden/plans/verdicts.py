@@ -16,7 +16,7 @@ from logwarden.operators.dedup import once_per_position
 from logwarden.operators.joins import join_groups
 from logwarden.operators.quantiles import approx_percentiles, discrete_percentiles
 from logwarden.schemas import POSITION
-from logwarden.session import read_table
+from logwarden.session import materialize, read_table
 
 # Value ranges per group for exact percentiles of scores and delays, whose
 # values are nearly all distinct (see operators.quantiles).
@@ -202,10 +202,9 @@ def category_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
     Distinct endpoints grow with traffic (paths carry ids), so the rank is not
     a window over a whole field.  The (field, value) counts are sorted
-    globally -- a range-partitioned sort that splits any field over many
-    tasks -- and numbered with ``zipWithIndex``, which assigns consecutive
-    indices across partitions; a field's ranks are its indices minus the
-    field's first index.
+    globally, which splits any field over many tasks, and numbered within each
+    partition.  A rank adds the field's rows in earlier partitions, from one
+    count per field and partition.
     """
     ev = scored_events(spark, base)
     pairs = ev.select(
@@ -218,11 +217,13 @@ def category_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     ).select("p.field", "p.value")
     counts = pairs.filter(F.col("value").isNotNull()).groupBy("field", "value").agg(F.count(F.lit(1)).alias("logs"))
     ordered = counts.orderBy(F.col("field"), F.col("logs").desc(), F.col("value").cast("binary").asc())
-    numbered = ordered.rdd.zipWithIndex().map(lambda t: (t[0]["field"], t[0]["value"], t[0]["logs"], t[1]))
-    indexed = spark.createDataFrame(numbered, "field STRING, value STRING, logs BIGINT, _i BIGINT")
-    firsts = indexed.groupBy("field").agg(F.min("_i").alias("_first"))
-    ranked = indexed.join(F.broadcast(firsts), on="field")
-    return ranked.select("field", "value", "logs", (F.col("_i") - F.col("_first") + 1).cast("int").alias("rank"))
+    # The id holds the partition above its lowest 33 bits, and counts the partition's rows in them.
+    numbered = materialize(ordered.withColumn("_i", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_i", 33))
+    parts = numbered.groupBy("field", "_part").agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("field").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    rank = F.col("_before") + F.col("_i") - F.col("_first") + 1
+    return numbered.join(parts, ["field", "_part"]).select("field", "value", "logs", rank.cast("int").alias("rank"))
 
 
 def feature_scaling_stats(spark: SparkSession, base: str) -> DataFrame:

@@ -18,19 +18,17 @@ NOON = datetime(2026, 3, 3, 12, tzinfo=timezone.utc)
 
 
 def landed(spark, folder, times, flag="true"):
-    """Logs with the given request times (ms; None: the broker's), one file each, all answered alike."""
+    """Logs with the given request times (ms; None: the broker's), all answered alike."""
     source = data_dir("sf0.001")
     messages = spark.read.parquet(f"{source}/log_messages.parquet").schema
     calls = spark.read.parquet(f"{source}/model_replies.parquet").schema
-    os.makedirs(f"{folder}/log_messages.parquet")
+    landed_rows = []
     for i, ms in enumerate(times):
         at = NOON + timedelta(minutes=i)
         log = {"timestamp": int(at.timestamp() * 1000) if ms is None else ms, "endpoint": "/a", "method": "GET", "status": 200,
                "responseTimeMs": 5, "queryParamCount": 0, "headerCount": 1, "responseSizeBytes": 9, "requestId": f"r{i}"}
-        row = ("api-logs", 0, i, at, None, json.dumps(log).encode(), None)
-        one = spark.createDataFrame([row], messages)
-        one.coalesce(1).write.mode("append").parquet(f"{folder}/log_messages.parquet")
-        time.sleep(0.01)
+        landed_rows.append(("api-logs", 0, i, at, None, json.dumps(log).encode(), None))
+    spark.createDataFrame(landed_rows, messages).coalesce(1).write.parquet(f"{folder}/log_messages.parquet")
     body = '{"reconstruction_error": 0.9, "is_anomaly": %s}' % flag
     rows = [(i, "api-logs", 0, i, f"r{i}", NOON, 200, 3, body) for i in range(len(times))]
     spark.createDataFrame(rows, calls).write.parquet(f"{folder}/model_replies.parquet")
