@@ -220,6 +220,17 @@ def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without those whose language is undetermined, all columns unchanged."""
+    """``docs`` without those whose language is undetermined, all columns unchanged.
+
+    A model that has learned no language can't tell any; then only texts that
+    are null or have no letter go.
+    """
+    if not model.languages:
+
+        @F.pandas_udf("boolean")
+        def has_letters(texts: pd.Series) -> pd.Series:
+            return pd.Series([bool(t and _WORDS.search(t)) for t in texts], dtype=bool)
+
+        return docs.filter(has_letters("text"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), language_of("text", model).alias("of"))
     return rows.filter(F.col("of.lang_pred") != UNDETERMINED).select("row.*")

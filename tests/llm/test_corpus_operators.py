@@ -161,6 +161,13 @@ def test_language_of_held_out_texts(spark):
     assert {tuple(r.of) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_texts_stay_where_no_language_is_labelled(spark):
+    rows = [(1, "plain words", None), (2, "é", None), (3, "12 %", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language.in_known_language(docs, language.trained(docs))
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_neighbours_find_most_of_the_true_ones(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 16))
