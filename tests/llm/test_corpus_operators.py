@@ -125,6 +125,17 @@ def test_repeated_passages(docs, texts):
         assert r.n_words >= 50 and r.first_doc_id in sharing and len(text[r.doc_id][r.start : r.end].split()) >= r.n_words
 
 
+def test_repeats_around_a_common_passage_are_found(spark):
+    """Pairs of documents share 50 words, 40 of which stand in every document."""
+    rng = random.Random(8)
+    line, rows = words(rng, 40), []
+    for pair in range(60):
+        before, after = words(rng, 5), words(rng, 5)
+        rows += [(pair + 100 * k, f"{words(rng, 60)} {before} {line} {after} {words(rng, 60)}") for k in (0, 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), at_least=1.0).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i % 100) for i, _ in rows}
+
+
 def test_mixing_meets_targets(docs):
     sizes = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"))
     rows = mixing.take(sizes, mixing.mixing_plan(sizes)).collect()
