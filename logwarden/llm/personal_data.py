@@ -86,13 +86,24 @@ _DIGIT_WORDS = (
 )
 _DIGITS = {w: str(d) for line in _DIGIT_WORDS for d, w in enumerate(line.split())} | {"oh": "0", "plus": "+"}
 _ANY_DIGIT = "(?:" + "|".join(sorted(_DIGITS, key=len, reverse=True)) + ")"
-_SPELLED = re.compile(rf"\b{_ANY_DIGIT}(?:[ ,-]+{_ANY_DIGIT}){{3,}}\b", re.I)
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _DOT_WORDS = "dot|punkt|point|punto"
 #: Between the parts of an address: a bracketed word or sign, or the bare words with spaces around.
 _AT = rf"(?:{_OPEN}(?:at|@|arroba){_CLOSE}|\s+(?:at|arroba)\s+|@)"
 _DOT = rf"(?:{_OPEN}(?:{_DOT_WORDS}|\.){_CLOSE}|\s+(?:{_DOT_WORDS})\s+|\.)"
-_TRIGGER = re.compile(rf"[\[({{<]\s*(?:at|@|arroba|\.|{_DOT_WORDS})\s*[\])}}>]|\sdot\s", re.I)
+#: Digits in words, also across the dots between them.
+_SPELLED = re.compile(rf"\b{_ANY_DIGIT}(?:(?:[ ,-]+|{_DOT}){_ANY_DIGIT}){{3,}}\b", re.I)
+#: The second half of any disguised address, from its ``at`` on; few texts without one have it.
+_TRIGGER = re.compile(
+    rf"(?:[\[({{<]\s*(?:at|@|arroba){_CLOSE}|(?<=\s)(?:at|arroba)\s+|@)[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{0,4}}{_DOT}[A-Za-z]{{2}}", re.I
+)
+#: Words of plain English around a bare "at": "look at example.com", "at this point in time".
+_BEFORE_AT = re.compile(
+    r"(?:\w+(?:ed|ing|able|ly)|us|me|him|her|them|it|you|one|is|are|was|were|be|been|and|or|but|not|up|out|in|on|off|over|here|there|now|more|also|only|just|even"
+    r"|look|looks|see|visit|find|found|read|buy|sold|shop|stay|meet|met|get|go|work|works|online|live|site|website|page|blog|store|article|that|this|the|all|as|so|if|while|then)",
+    re.I,
+)
+_AFTER_AT = re.compile(r"www|th(?:e|is|at|ese|those)|an?|some|any|one|which|what|no|every|each|certain|\w+ing", re.I)
 _DISGUISED = re.compile(
     rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:{_DOT}[A-Za-z0-9_%+-]{{1,64}}){{0,3}}?{_AT}"
     rf"[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{0,4}}{_DOT}[A-Za-z]{{2,24}}(?![A-Za-z0-9])",
@@ -153,11 +164,19 @@ class Tape:
 
 def _spelled(match: re.Match) -> str:
     """The digits; 9 to 12 of them are taken for a phone number, with or without its plus."""
-    digits = re.sub("[^0-9+]", "", re.sub(_ANY_DIGIT, lambda m: _DIGITS[m[0].lower()], match[0], flags=re.I))
-    return "+" + digits if 9 <= len(digits) <= 12 and "+" not in digits else digits
+    dotted = re.sub(_DOT, ".", match[0], flags=re.I)
+    digits = re.sub("[^0-9+.]", "", re.sub(_ANY_DIGIT, lambda m: _DIGITS[m[0].lower()], dotted, flags=re.I))
+    return "+" + digits if 9 <= len(digits.replace(".", "")) <= 12 and "+" not in digits and not _IP.fullmatch(digits) else digits
 
 
 def _address(match: re.Match) -> str:
+    """The address in plain signs; plain English around a bare ``at`` stays as it is."""
+    at = next((m for m in _SEPARATOR.finditer(match[0]) if m[1]), None)
+    if at and at[0].strip().lower() == "at":
+        before, after = re.split(r"[\s.]+", match[0][: at.start()])[-1], re.match("[A-Za-z0-9-]+", match[0][at.end() :])
+        marked = re.search(r"[\[({<]|\s(?:dot|punkt|punto)\s", match[0], re.I)
+        if _AFTER_AT.fullmatch(after[0]) or not marked and _BEFORE_AT.fullmatch(before):
+            return match[0]
     return _SEPARATOR.sub(lambda m: "@" if m[1] else ".", match[0])
 
 
@@ -171,7 +190,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     changed |= tape.rewrite(_SPELLED, _spelled)
     if _TRIGGER.search(tape.text):
         changed |= tape.rewrite(_DISGUISED, _address)
-        changed |= tape.rewrite(_DISGUISED_IP, _address)
+    changed |= tape.rewrite(_DISGUISED_IP, _address)
     if not changed:
         return []
     out = []

@@ -159,6 +159,21 @@ def test_plain_and_disguised_personal_data():
     assert personal_data.disguised_spans("Meet at noon; the point at hand is one or two dots.", []) == []
 
 
+@pytest.mark.parametrize("hidden", [
+    # Addresses made up for the test.
+    "max at firma punkt de", "ana arroba correo punto es", "info at firma.example", "jo at firm dot example", "jo (at) firm.example",
+    "one nine two dot one six eight dot one dot one", "one zero dot zero dot zero dot seven", "10 punkt 0 punkt 0 punkt 7",
+])
+def test_each_disguise_is_found_by_itself(hidden):
+    text = f"Write: {hidden}, please."
+    assert [text[a:b] for _, a, b in personal_data.disguised_spans(text, [])] == [hidden]
+
+
+def test_plain_prose_is_no_address():
+    for text in ("Look at example.com for more.", "We are at this point in time.", "It boils at boiling point and stays.", "Shown at www.firm.example today."):
+        assert personal_data.disguised_spans(text, []) == []
+
+
 def test_language_of_held_out_texts(spark):
     folder = tokenizer_file("piece_bpe_32k.model")
     rng = random.Random(3)
