@@ -88,7 +88,7 @@ def split_words(texts: pa.Array, separators: np.ndarray, breaks: np.ndarray | No
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, bounds)))
     piece = row
     if breaks is not None:
-        piece = np.cumsum(breaks[data], dtype=np.int64)[start] + row
+        piece = np.cumsum(breaks[data], dtype=np.int32)[start] + row
     ends = np.zeros(len(start) + 1, np.int32)
     np.cumsum(end - start, out=ends[1:])
     words = pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(_LOWER[data[inside]])])
