@@ -23,8 +23,13 @@ which keep each token's type (string, integer, decimal, boolean, object...).
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwarden.schemas import LOG_FIELD_NAMES, LOG_FIELDS, NUMERIC_LOG_FIELDS, STRING_LOG_FIELDS
 
@@ -207,6 +212,32 @@ def decode_logs(df: DataFrame, payload: str = "payload") -> DataFrame:
     return step.select(*cols, *st["outcome"])
 
 
+_FIELD_OF = {name.lower(): name for name in LOG_FIELD_NAMES}
+_ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+_NEXT_KEY, _COLON = re.compile(r'[\s,{]*(?=")'), re.compile(r"\s*:\s*")
+
+
+def _with_known_keys(text: str) -> str:
+    """A JSON object with its log fields under their own names, values as written, and without its other keys."""
+    value = json.JSONDecoder(parse_int=str, parse_float=str, strict=False)  # values are only skipped; numbers may have any length
+    members, key = [], _NEXT_KEY.match(text)
+    while key:
+        name, at = value.raw_decode(text, key.end())
+        start = _COLON.match(text, at).end()
+        _, end = value.raw_decode(text, start)
+        field = _FIELD_OF.get(name.translate(_ASCII_LOWER))
+        if field:
+            members.append(f'"{field}":{text[start:end]}')
+        key = _NEXT_KEY.match(text, end)
+    return "{" + ",".join(members) + "}"
+
+
+@F.pandas_udf(T.StringType())
+def with_known_keys(objects: pd.Series) -> pd.Series:
+    """JSON objects whose keys are read without regard to ASCII case; keys outside the log schema are dropped."""
+    return objects.map(_with_known_keys, na_action="ignore")
+
+
 # Column expressions are independent of any plan, so they are built once per
 # Spark context and payload column and reused by every decode.
 _STAGES: dict = {}

@@ -15,7 +15,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -38,3 +38,8 @@ def route_template(path: Column) -> Column:
     s = F.regexp_replace(s, "/{2,}", "/")
     s = F.when((s != F.lit("/")) & s.endswith("/"), F.regexp_replace(s, "/$", "")).otherwise(s)
     return F.regexp_replace(s, "(^|/)[0-9]+(?=/|$)", "$1{id}")
+
+
+def route_templates(paths: DataFrame) -> DataFrame:
+    """The route template of each distinct raw path (``endpoint``)."""
+    return paths.select("endpoint").distinct().select("endpoint", route_template(F.col("endpoint")).alias("template"))

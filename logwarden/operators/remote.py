@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import http.client
+import select
 import threading
 import time
 import urllib.parse
@@ -74,6 +75,10 @@ class HttpTransport:
 
     def _connection(self):
         conn = getattr(self._local, "conn", None)
+        # An idle connection has nothing to read, unless the service has closed it.
+        if conn is not None and select.select([conn.sock], [], [], 0)[0]:
+            self._drop()
+            conn = None
         if conn is None:
             cls = http.client.HTTPSConnection if self.scheme == "https" else http.client.HTTPConnection
             conn = cls(self.host, self.port, timeout=self.connect_timeout_s)
@@ -91,14 +96,11 @@ class HttpTransport:
         self._local.conn = None
 
     def __call__(self, request: bytes, *context):
-        reused = getattr(self._local, "conn", None) is not None
+        """The reply, or no reply after an error; a request that may have been read is never sent again."""
         try:
             return self._post(request)
-        except (OSError, http.client.HTTPException) as err:
+        except (OSError, http.client.HTTPException):
             self._drop()
-            # A service may close an idle connection; the next call on it was never read.
-            if reused and isinstance(err, (http.client.RemoteDisconnected, BrokenPipeError, ConnectionResetError)):
-                return self(request)
             return None, None
 
     def _post(self, request: bytes) -> tuple[int, str]:

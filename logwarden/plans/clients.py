@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logwarden.functions.paths import route_templates
+from logwarden.operators.sessions import slices_with_session
 from logwarden.schemas import POSITION
 from logwarden.session import materialize
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages, topic_messages
@@ -141,6 +143,41 @@ def client_sessions(
     ).select("msg_key", "start", "last", "messages")
 
 
+def session_path_surprise(
+    spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, gap_us: int = SESSION_GAP_US, slice_us: int = 10_000_000
+) -> DataFrame:
+    """Per caller session, how rare its steps from route to route are among all steps: the mean of -ln(share).
+
+    Steps are found within slices of time, and between the last log of one slice
+    and the first of the next.  So no task holds a busy caller's whole history.
+    """
+    logs = decoded_logs(read_messages(spark, base), topic, columns=["broker_time", "msg_key", "endpoint"])
+    logs = materialize(logs.filter("msg_key IS NOT NULL AND endpoint IS NOT NULL"))
+    at = F.unix_micros("broker_time")
+    logs = logs.join(route_templates(logs), "endpoint").select(
+        "msg_key", "template", F.floor(at / F.lit(slice_us)).alias("slice"), F.struct(at.alias("us"), *POSITION).alias("order")
+    )
+    before = F.lag("template").over(Window.partitionBy("msg_key", "slice").orderBy("order"))
+    steps = logs.select("msg_key", "slice", before.alias("a"), F.col("template").alias("b")).filter("a IS NOT NULL")
+    slices = logs.groupBy("msg_key", "slice").agg(
+        F.min("order.us").alias("first"),
+        F.max("order.us").alias("last"),
+        F.min_by("template", "order").alias("b"),
+        F.max_by("template", "order").alias("exit"),
+    )
+    slices = materialize(slices_with_session(slices, "msg_key", gap_us))
+    came_from = F.lag("exit").over(Window.partitionBy("msg_key", "session").orderBy("slice"))
+    between = slices.select("msg_key", "session", came_from.alias("a"), "b").filter("a IS NOT NULL")
+    within = steps.join(slices.select("msg_key", "slice", "session"), ["msg_key", "slice"]).select("msg_key", "session", "a", "b")
+    counts = materialize(within.union(between).groupBy("msg_key", "session", "a", "b").agg(F.count("*").alias("n")))
+
+    total = counts.agg(F.sum("n")).scalar()
+    rarity = counts.groupBy("a", "b").agg(F.ln(total / F.sum("n")).alias("surprise"))
+    return counts.join(rarity, ["a", "b"]).groupBy("msg_key", F.timestamp_micros("session").alias("start")).agg(
+        F.sum("n").alias("steps"), (F.sum(F.col("n") * F.col("surprise")) / F.sum("n")).alias("surprise")
+    )
+
+
 def partition_key_skew(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Per partition: messages, the busiest key and its share, and unkeyed messages."""
     msgs = _messages(spark, base, topic, ["msg_key"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.paths import route_template
+from logwarden.functions.paths import route_templates
 from logwarden.functions.timecols import utc_date
 from logwarden.plans.scoring import replay_alerts
 from logwarden.plans.verdicts import scored_events
@@ -16,11 +16,6 @@ from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 FIELDS = ["status", "responseTimeMs", "queryParamCount", "headerCount", "responseSizeBytes"]
 
 
-def _templates(paths: DataFrame) -> DataFrame:
-    """The route template of each distinct raw path (``endpoint``)."""
-    return paths.select("endpoint").distinct().select("endpoint", route_template(F.col("endpoint")).alias("template"))
-
-
 def _by_field(prefix: str = ""):
     """One row per numeric field (``f``: its name and value); a null counts as 0."""
     values = [F.struct(F.lit(n).alias("field"), F.coalesce(F.col(prefix + n).cast("long"), F.lit(0)).alias("value")) for n in FIELDS]
@@ -62,7 +57,7 @@ def traffic_level_shifts(spark: SparkSession, base: str, topic: str = DEFAULT_TO
     logs = decoded_logs(read_messages(spark, base), topic, columns=["broker_time", "endpoint"]).filter("endpoint IS NOT NULL")
     hour = F.floor(F.unix_micros("broker_time") / F.lit(3_600_000_000)).alias("h")
     per_path = materialize(logs.groupBy("endpoint", hour).agg(F.count("*").alias("n")))
-    counts = materialize(per_path.join(_templates(per_path), "endpoint").groupBy("template", "h").agg(F.sum("n").alias("n")))
+    counts = materialize(per_path.join(route_templates(per_path), "endpoint").groupBy("template", "h").agg(F.sum("n").alias("n")))
     span = counts.agg(F.min("h").alias("first"), F.max("h").alias("last"))
     first, last = span.select("first").scalar(), span.select("last").scalar()
     followed = counts.groupBy("template").agg(F.min("h").alias("since"), F.max("h").alias("until"))
@@ -83,7 +78,7 @@ def explain_alerts(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -
     """
     logs = decoded_logs(read_messages(spark, base), topic, columns=["endpoint", "method", *FIELDS])
     per_path = materialize(logs.select("endpoint", "method", _by_field()).groupBy("endpoint", "method", "f.field", "f.value").agg(F.count("*").alias("n")))
-    templates = materialize(_templates(per_path))
+    templates = materialize(route_templates(per_path))
     route = [F.coalesce(F.concat(F.lit("="), c), F.lit("")).alias(k) for c, k in (("template", "route"), ("method", "verb"))]
 
     def routed(rows: DataFrame) -> DataFrame:

@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 
 from logwarden.functions.features import FIXED_AUTOENCODER, feature_array, feature_columns
 from logwarden.functions.replies import SCORED
-from logwarden.operators.quantiles import discrete_percentiles
+from logwarden.functions.timecols import utc_date
+from logwarden.operators.quantiles import discrete_percentiles, sketched_then_exact
 from logwarden.schemas import POSITION
-from logwarden.session import checkpoint_root, is_directory, run_folder
-from logwarden.plans.verdicts import scored_events
+from logwarden.session import checkpoint_root, is_directory, materialize, read_table, run_folder
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 
 _F = ["f_status", "f_latency", "f_params", "f_headers", "f_size", "f_post"]
@@ -107,8 +107,20 @@ def _standardized(df: DataFrame, mean: np.ndarray, sd: np.ndarray) -> list[Colum
     return [((F.col(c) - float(m)) / float(s)).alias(f"z{i}") for i, (c, m, s) in enumerate(zip(_F, mean, sd))]
 
 
+def past_features(spark: SparkSession, base: str, *columns: str | Column) -> DataFrame:
+    """The six features of each published verdict's log, with further ``columns``; null numbers count as 0.
+
+    Copies of a position are equal, so they are dropped after all but these columns are.
+    """
+    log = F.col("log")
+    for name in _FEATURE_FIELDS[:-1]:
+        log = log.withField(name, F.coalesce(F.col(f"log.{name}"), F.lit(0)))
+    events = read_table(spark, base, "scored_events").select(*POSITION, log.alias("log"), *columns)
+    return events.select(*POSITION, *feature_columns("log"), *events.columns[3:]).distinct().drop(*POSITION)
+
+
 def _training_features(spark: SparkSession, base: str) -> DataFrame:
-    return scored_events(spark, base).select(*feature_columns("log"))
+    return past_features(spark, base)
 
 
 def pca_explained_variance(spark: SparkSession, base: str) -> DataFrame:
@@ -169,16 +181,22 @@ class ReconstructionModel:
         ).text(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ReconstructionModel":
-        return cls(**json.loads(spark.read.text(path).first()["value"]))
+    def load(cls, spark: SparkSession, path: str) -> "ReconstructionModel | None":
+        """The model saved at ``path``; None if there is none, or only what an interrupted save has left."""
+        saved = spark.read.text(path).first() if is_directory(spark, path) else None
+        return cls(**json.loads(saved["value"])) if saved else None
 
 
-def fit_linear_model(train: DataFrame, k: int = 3, q: str = "0.99") -> ReconstructionModel:
-    """Fit scaling and the top-k principal directions on a DataFrame of the six feature columns."""
-    mean, sd, cov = _moments(train)
+def _principal_model(mean: np.ndarray, sd: np.ndarray, cov: np.ndarray, k: int) -> ReconstructionModel:
+    """The model, without a threshold, for a covariance matrix of standardized features."""
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1][:k]
-    model = ReconstructionModel(mean.tolist(), sd.tolist(), vecs[:, order].T.tolist())
+    return ReconstructionModel(mean.tolist(), sd.tolist(), vecs[:, order].T.tolist())
+
+
+def fit_linear_model(train: DataFrame, k: int = 3, q: str = "0.99") -> ReconstructionModel:
+    """Fit scaling and the top-k principal directions on a DataFrame of the six feature columns."""
+    model = _principal_model(*_moments(train), k)
     errors = train.select(model.error([F.col(c) for c in _F]).alias("e"))
     t = discrete_percentiles(errors, [], "e", {"t": Fraction(q)}, split=64).first()
     model.threshold = None if t is None else t["t"]
@@ -187,9 +205,11 @@ def fit_linear_model(train: DataFrame, k: int = 3, q: str = "0.99") -> Reconstru
 
 def saved_model(spark: SparkSession, base: str, path: str, k: int = 3) -> ReconstructionModel:
     """The model saved at ``path``; fitted on past verdicts' logs and saved there first if there is none."""
-    if not is_directory(spark, path):
+    model = ReconstructionModel.load(spark, path)
+    if model is None:
         fit_linear_model(_training_features(spark, base), k).save(spark, path)
-    return ReconstructionModel.load(spark, path)
+        model = ReconstructionModel.load(spark, path)
+    return model
 
 
 def fit_reconstruction_model(
@@ -204,6 +224,84 @@ def fit_reconstruction_model(
     return logs.select(*POSITION, frozen.error(feature_columns()).alias("error"))
 
 
+@dataclass
+class Moments:
+    """Count, means, co-moments and extremes of feature vectors; sums of two are those of all their vectors."""
+
+    n: int
+    mean: np.ndarray
+    comoments: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @staticmethod
+    def per_group(features: DataFrame, key: str) -> dict:
+        """The moments of each group's vectors, from one aggregate pass."""
+        pairs = [(i, j) for i in range(len(_F)) for j in range(len(_F))]
+        rows = features.groupBy(key).agg(
+            F.count("*").alias("n"),
+            F.array(*[F.avg(c) for c in _F]).alias("mean"),
+            F.array(*[F.covar_pop(_F[min(p)], _F[max(p)]) for p in pairs]).alias("cov"),
+            F.array(*[F.min(c) for c in _F]).alias("low"),
+            F.array(*[F.max(c) for c in _F]).alias("high"),
+        )
+        return {
+            r[key]: Moments(r["n"], np.array(r["mean"]), np.array(r["cov"]).reshape(len(_F), -1) * r["n"], np.array(r["low"]), np.array(r["high"]))
+            for r in rows.collect()
+        }
+
+    def __add__(self, other: "Moments") -> "Moments":
+        n, apart = self.n + other.n, other.mean - self.mean
+        comoments = self.comoments + other.comoments + np.outer(apart, apart) * self.n * other.n / n
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return Moments(n, self.mean + apart * other.n / n, comoments, low, high)
+
+    def model(self, k: int) -> ReconstructionModel:
+        """The linear model for these vectors, without a threshold."""
+        fixed = self.low == self.high  # rounding could give such a feature a tiny deviation
+        sd = np.where(fixed, 1.0, np.sqrt(np.diag(self.comoments) / self.n))
+        sd[sd == 0] = 1.0
+        return _principal_model(np.where(fixed, self.low, self.mean), sd, self.comoments / self.n / np.outer(sd, sd), k)
+
+
+def backtest_reconstruction_model(spark: SparkSession, base: str, k: int = 3, q: float = 0.99) -> DataFrame:
+    """Replay past verdicts day by day, each day's logs judged by a model fitted on all earlier days.
+
+    Per UTC day of publishing: the training logs and their q-percentile of
+    errors, the day's logs, and how many of them the model, the service and both
+    flag.  A day's model comes from running sums of daily moments, so no day
+    reads its past to fit.  The logs meet each later day's model once, for its
+    threshold.
+    """
+    day = utc_date(F.col("published_at")).alias("day")
+    logs = materialize(past_features(spark, base, day, "anomaly"))
+    moments = Moments.per_group(logs, "day")
+    days, past, fitted = sorted(moments), None, []
+    for before, current in zip(days, days[1:], strict=False):
+        past = moments[before] if past is None else past + moments[before]
+        model = past.model(k)
+        v = np.array(model.components)
+        fitted.append((current, model.mean, model.scale, (v.T @ v).tolist()))
+    models = spark.createDataFrame(fitted, "judge date, mean array<double>, scale array<double>, onto array<array<double>>")
+
+    judges = F.filter(F.array(*[F.lit(d) for d in days[1:]]).cast("array<date>"), lambda d: d >= F.col("day"))
+    judged = logs.select("*", F.explode(judges).alias("judge")).join(models, "judge")
+    z = [(F.col(c) - F.col("mean")[i]) / F.col("scale")[i] for i, c in enumerate(_F)]
+    judged = judged.select("judge", "day", "anomaly", F.array(*z).alias("z"), "onto")
+    seen = [sum((F.col("onto")[i][j] * F.col("z")[j] for j in range(len(_F))), F.lit(0.0)) for i in range(len(_F))]
+    missed = sum(((F.col("z")[i] - seen[i]) * (F.col("z")[i] - seen[i]) for i in range(len(_F))), F.lit(0.0)) / len(_F)
+    judged = judged.select("judge", "day", "anomaly", missed.alias("error"))
+
+    cuts = sketched_then_exact(judged.filter("day < judge"), ["judge"], "error", q, "threshold", "trained")
+    flagged = F.col("error") > F.col("threshold")
+    return judged.filter("day = judge").join(cuts, "judge").groupBy(F.col("judge").alias("day"), "trained", "threshold").agg(
+        F.count("*").alias("logs"),
+        F.count_if(flagged).alias("flagged"),
+        F.count_if("anomaly").alias("alerts"),
+        F.count_if(flagged & F.col("anomaly")).alias("both"),
+    )
+
+
 def training_sample(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, fraction: float = 0.1, seed: int = 7
 ) -> DataFrame:

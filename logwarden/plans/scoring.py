@@ -85,8 +85,19 @@ def replied_logs(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) ->
 
 def scored_logs(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Decoded logs whose latest reply decodes, with error and anomaly."""
-    rows = replied_logs(spark, base, topic).filter(F.col("reply_cause") == SCORED)
-    return rows.withColumnRenamed("reconstruction_error", "error").withColumnRenamed("is_anomaly", "anomaly")
+    return decoded_logs(read_messages(spark, base), topic).join(verdicts_of_calls(spark, base, topic), on=POSITION)
+
+
+def verdicts_of_calls(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """``error`` and ``anomaly`` of each message whose latest reply decodes."""
+    replies = decode_replies(latest_calls(_calls(spark, base), topic)).filter(F.col("reply_cause") == SCORED)
+    return replies.select(*POSITION, F.col("reconstruction_error").alias("error"), F.col("is_anomaly").alias("anomaly"))
+
+
+def flagged_logs(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """``scored_logs`` that the service flagged; only their messages are decoded."""
+    flagged = verdicts_of_calls(spark, base, topic).filter("anomaly")
+    return decoded_logs(read_messages(spark, base).filter(F.col("topic") == topic).join(flagged, on=POSITION), topic)
 
 
 def drop_unscored(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -139,7 +150,7 @@ def render_scored_alerts(scored: DataFrame) -> DataFrame:
 
 def replay_alerts(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Alerts of a one-off backfill: position, broker time, nine log fields, error."""
-    rows = keep_flagged(scored_logs(spark, base, topic))
+    rows = flagged_logs(spark, base, topic)
     return rows.select(*POSITION, "broker_time", *LOG_FIELD_NAMES, "error")
 
 
@@ -167,7 +178,7 @@ def was_retried(headers) -> F.Column:
 
 def enriched_alerts(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Alerts with caller account, trace id and broker time for routing and tracing."""
-    rows = keep_flagged(scored_logs(spark, base, topic))
+    rows = flagged_logs(spark, base, topic)
     return rows.select(
         *POSITION,
         F.make_valid_utf8(F.col("msg_key").cast("string")).alias("account"),

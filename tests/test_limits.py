@@ -1,6 +1,5 @@
 """Extreme times, quiet days, wrong clocks and slow services; all rows are made up for the tests."""
 
-import http.client
 import json
 import os
 import time
@@ -10,7 +9,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from logwarden.operators.remote import HttpTransport, score_remote
+from logwarden.operators.remote import score_remote
 from logwarden.plans import scoring, traffic, verdicts
 from logwarden.streaming import jobs
 
@@ -75,20 +74,6 @@ def test_a_slow_call_frees_its_task(spark):
     assert time.monotonic() - began < 2.5
 
 
-def test_a_closed_idle_connection_is_opened_again(monkeypatch):
-    transport, sent = HttpTransport("http://service.invalid/score"), []
-
-    def post(request):
-        sent.append(request)
-        if len(sent) == 1:
-            raise http.client.RemoteDisconnected
-        return 200, "{}"
-
-    monkeypatch.setattr(transport, "_post", post)
-    transport._local.conn = http.client.HTTPConnection("service.invalid")
-    assert transport(b"1") == (200, "{}") and len(sent) == 2
-
-
 @pytest.mark.parametrize("job", [verdicts.keep_anomalies, verdicts.render_alerts, verdicts.daily_alert_digest])
 def test_the_flag_is_read_in_the_scan(spark, job):
     plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()

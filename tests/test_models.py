@@ -102,3 +102,28 @@ def test_autoencoder_learns_the_relation(spark):
     model = models.train_autoencoder_model(train, hidden=2, steps=80)
     scored = df.select("planted", model.error(feature_columns()).alias("e")).toPandas()
     assert scored[scored.planted]["e"].median() > 3 * scored[~scored.planted]["e"].median()
+
+
+def test_null_numbers_count_as_zero_and_a_broken_save_is_fitted_again(spark, tmp_path):
+    """A third of the latencies is null; an interrupted save has left an empty folder."""
+    events = spark.read.parquet(data_dir("sf0.001") + "/scored_events.parquet")
+    for name, nothing in (("null", "CAST(NULL AS BIGINT)"), ("zero", "0L")):
+        log = F.col("log").withField("responseTimeMs", F.expr(f"IF(kafka_offset % 3 = 0, {nothing}, log.responseTimeMs)"))
+        events.withColumn("log", log).write.parquet(f"{tmp_path}/{name}/scored_events.parquet")
+    (tmp_path / "model").mkdir()
+    fitted = [models.saved_model(spark, f"{tmp_path}/{name}", str(path)) for name, path in (("null", tmp_path / "model"), ("zero", tmp_path / "other"))]
+    assert fitted[0].threshold == pytest.approx(fitted[1].threshold)
+    assert fitted[0].mean == pytest.approx(fitted[1].mean)
+    assert models.saved_model(spark, "nowhere", str(tmp_path / "model")) == fitted[0]
+
+
+def test_feature_vectors_of_decoded_logs(spark):
+    base = data_dir("odd")
+    want = {
+        (r["kafka_partition"], r["kafka_offset"]): [
+            (r["status"] - 200) / 256, r["responseTimeMs"] / 256, r["queryParamCount"] / 8,
+            r["headerCount"] / 16, r["responseSizeBytes"] / 4096, float(r["method"] == "POST"),
+        ]
+        for r in pylogs.decoded(base)
+    }
+    assert {(r[0], r[1]): r[2] for r in models.feature_vectors(spark, base).collect()} == want

@@ -1,7 +1,9 @@
 """The remote scorer, driven by fake transports (no sockets)."""
 
+import http.client
 import json
 import os
+import socket
 import sys
 import tempfile
 import threading
@@ -105,3 +107,50 @@ def test_http_transport_reports_refused_connection():
     # Port 9 on localhost is closed here; nothing listens and no server is started.
     status, body = HttpTransport("http://127.0.0.1:9/predict", 0.2, 0.2)(b"{}")
     assert status is None and body is None
+
+
+PlainConnection = http.client.HTTPConnection
+
+
+class OneSidedService:
+    """Connections to a made-up service that reads every request but answers only some."""
+
+    def __init__(self, answers):
+        self.answers, self.read, self.opened = list(answers), [], 0
+
+    def connect(self, transport):
+        service, (ours, theirs) = self, socket.socketpair()
+        service.opened += 1
+
+        class Connection(PlainConnection):
+            def connect(self):
+                self.sock = ours
+
+            def request(self, method, url, body=None, headers=None):
+                super().request(method, url, body=body, headers=headers or {})
+                service.read.append(theirs.recv(65536))
+                if service.answers.pop(0):
+                    theirs.sendall(b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\n{}")
+                else:
+                    theirs.close()
+
+            def idle_close(self):
+                theirs.close()
+
+        return Connection(transport.host)
+
+
+def test_a_request_that_was_read_is_not_sent_again(monkeypatch):
+    service, transport = OneSidedService([True, False, True]), HttpTransport("http://model/predict")
+    monkeypatch.setattr("logwarden.operators.remote.http.client.HTTPConnection", lambda *a, **k: service.connect(transport))
+    assert [transport(b"{}")[0] for _ in range(3)] == [200, None, 200]
+    assert len(service.read) == 3 and service.opened == 2
+
+
+def test_a_connection_closed_while_idle_is_replaced(monkeypatch):
+    service, transport = OneSidedService([True, True]), HttpTransport("http://model/predict")
+    monkeypatch.setattr("logwarden.operators.remote.http.client.HTTPConnection", lambda *a, **k: service.connect(transport))
+    assert transport(b"{}")[0] == 200
+    transport._local.conn.idle_close()
+    assert transport(b"{}")[0] == 200
+    assert len(service.read) == 2 and service.opened == 2
