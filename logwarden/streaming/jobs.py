@@ -25,11 +25,13 @@ from logwarden.functions.render import alert_json, log_struct_of
 from logwarden.functions.replies import SCORED, decode_replies
 from logwarden.functions.timecols import MS_PER_MINUTE, epoch_ms, ms_to_timestamp, utc_date
 from logwarden.operators.remote import latest_calls
+from logwarden.operators.snapshots import SeenPositions
 from logwarden.plans.models import saved_model
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
 from logwarden.session import read_table, run_folder, stream_table
 from logwarden.sources.sinks import BatchWriter, folder_batches, folder_writer, kafka_writer
 from logwarden.sources.topic import DEFAULT_TOPIC, landed_log_stream
+from logwarden.streaming.account import RunAccount
 
 SCORED_SCHEMA_DDL = (
     "kafka_partition INT, kafka_offset BIGINT, published_at TIMESTAMP, model_version STRING, "
@@ -101,10 +103,34 @@ def _scored_alerts(valid: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -
     return _replied(valid, scorer).filter(F.col("reply_cause") == SCORED)
 
 
-def _write_outcomes(replied: DataFrame, out: str, batch_id: int) -> None:
-    """Logs of a micro-batch per scoring outcome, so that a failing service doesn't look like quiet traffic."""
-    counts = replied.groupBy(F.col("reply_cause").alias("cause")).agg(F.count(F.lit(1)).alias("logs"))
-    folder_batches(os.path.join(out, "outcomes"), ["cause", "logs"])(counts, batch_id)
+def _on_messages(
+    spark: SparkSession,
+    base: str | None,
+    topic: str,
+    messages: DataFrame | None,
+    out: str,
+    trigger: str,
+    handle: Callable[[DataFrame, int], None],
+) -> None:
+    """Give ``handle`` the decoded messages of each micro-batch, each position once over the life of the stream.
+
+    A landed topic can hold copies, so its positions are remembered in
+    ``<out>/seen``; ``messages``, a subscription, gives each position once.
+    """
+    stream = messages if messages is not None else landed_log_stream(spark, base)
+    seen = SeenPositions(spark, os.path.join(out, "seen")) if messages is None else None
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_logs(seen.only_new(batch, batch_id) if seen else batch).persist()
+        try:
+            handle(decoded, batch_id)
+        finally:
+            decoded.unpersist()
+        if seen:
+            seen.remember(batch, batch_id)
+
+    writer = stream.filter(F.col("topic") == F.lit(topic)).writeStream.foreachBatch(once)
+    _start(writer.option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
 
 
 def detect_anomalies_stream(
@@ -120,36 +146,47 @@ def detect_anomalies_stream(
     """The detection job: read the topic, decode, score once, keep flagged logs, publish JSON alerts.
 
     Reads the landed topic of ``base``, or ``messages``: a subscription such as
-    ``kafka_log_stream``, which gives each position once and so needs no dedup
-    state.  Each micro-batch is decoded and scored once.  Alerts (``value``) go
-    to ``publish``, or else to ``<out>/alerts``; rejected messages with their raw
-    payload and reason go to ``<out>/quarantine``, and the number of logs per
-    scoring outcome to ``<out>/outcomes``.  Returns the alerts in ``<out>``.
+    ``kafka_log_stream``.  Each micro-batch is decoded and scored once.  Alerts
+    (``value``) go to ``publish``, or else to ``<out>/alerts``; rejected messages
+    with their raw payload and reason go to ``<out>/quarantine``.  What became of
+    all messages is in the run's account (``RunAccount``) in ``<out>``.  Returns
+    the alerts in ``<out>``.
     """
     out = out or run_folder(spark, "detect_anomalies_stream")
     scorer = scorer or recorded_scorer(spark, base, topic)
     publish = publish or folder_batches(os.path.join(out, "alerts"), [*POSITION, "value"])
     quarantine = folder_batches(os.path.join(out, "quarantine"), [*POSITION, "broker_time", "raw", "reason"])
+    account = RunAccount(spark, out, topic)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         replied = _replied(batch.filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES), scorer).persist()
         try:
-            _write_outcomes(replied, out, batch_id)
             alerts = replied.filter((F.col("reply_cause") == SCORED) & F.col("anomaly"))
             value = alert_json(log_struct_of(), F.col("error"), F.col("anomaly"))
             publish(alerts.select(*POSITION, value.alias("value")), batch_id)
             quarantine(batch.filter(F.col("outcome") == REJECTED).withColumn("raw", F.col("payload")), batch_id)
+            account.add(batch, replied, batch_id)
         finally:
             replied.unpersist()
-            batch.unpersist()
 
-    decoded = decode_logs(_topic_messages(spark, base, topic, messages))
-    _start(decoded.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
+    _on_messages(spark, base, topic, messages, out, trigger, handle)
     alerts = _read_batches(spark, os.path.join(out, "alerts"), "kafka_partition INT, kafka_offset BIGINT, value STRING")
     return alerts.select(*POSITION, F.col("value").alias("alert"))
 
 
+def monitor_detection_run(
+    spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, out: str | None = None, trigger: str = "available"
+) -> DataFrame:
+    """Run the detection job and return its account: per partition its position and what became of each message.
+
+    ``RunAccount(spark, out, topic).counts()`` gives the same from any session
+    while the job runs, and ``positions()`` what it has committed.
+    """
+    out = out or run_folder(spark, "monitor_detection_run")
+    detect_anomalies_stream(spark, base, topic, out, trigger=trigger)
+    return RunAccount(spark, out, topic).counts()
+
+
 def detect_with_saved_model(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, out: str | None = None, trigger: str = "available"
 ) -> DataFrame:
@@ -165,12 +202,6 @@ def detect_with_saved_model(
     return alerts.select(*POSITION, error.alias("error"), F.lit(model.threshold).cast("double").alias("threshold"))
 
 
-def _topic_messages(spark: SparkSession, base: str | None, topic: str, messages: DataFrame | None) -> DataFrame:
-    if messages is not None:
-        return messages.filter(F.col("topic") == F.lit(topic))
-    return log_positions_once(landed_log_stream(spark, base), topic)
-
-
 def publish_all_scored(
     spark: SparkSession,
     base: str | None = None,
@@ -184,7 +215,7 @@ def publish_all_scored(
 ) -> DataFrame:
     """Publish every scored log with its verdict to one destination and the alerts to a second.
 
-    Source and outcome counts are those of ``detect_anomalies_stream``.  The
+    Source and account are those of ``detect_anomalies_stream``.  The
     scored micro-batch is persisted before the writes, so each log is scored
     once for both outputs.  Both writers get the message text as ``value``;
     without them the outputs go to ``<out>/scored`` and ``<out>/alerts``.
@@ -194,21 +225,21 @@ def publish_all_scored(
     scorer = scorer or recorded_scorer(spark, base, topic)
     publish_scored = publish_scored or folder_batches(os.path.join(out, "scored"), [*POSITION, "log", "error", "anomaly"])
     publish = publish or folder_batches(os.path.join(out, "alerts"), [*POSITION, "value"])
-    decoded = decode_logs(_topic_messages(spark, base, topic, messages))
-    valid = decoded.filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES)
+    account = RunAccount(spark, out, topic)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replied = _replied(batch, scorer).select(*POSITION, log_struct_of().alias("log"), "error", "anomaly", "reply_cause").persist()
+        valid = batch.filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES)
+        replied = _replied(valid, scorer).select(*POSITION, log_struct_of().alias("log"), "error", "anomaly", "reply_cause").persist()
         try:
-            _write_outcomes(replied, out, batch_id)
             scored = replied.filter(F.col("reply_cause") == SCORED)
             messages_out = scored.withColumn("value", alert_json(F.col("log"), F.col("error"), F.col("anomaly")))
             publish_scored(messages_out, batch_id)
             publish(messages_out.filter(F.col("anomaly")), batch_id)
+            account.add(batch, replied, batch_id)
         finally:
             replied.unpersist()
 
-    _start(valid.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
+    _on_messages(spark, base, topic, messages, out, trigger, handle)
     schema = (
         "kafka_partition INT, kafka_offset BIGINT, log STRUCT<timestamp: BIGINT, endpoint: STRING, method: STRING, "
         "status: INT, responseTimeMs: BIGINT, queryParamCount: INT, headerCount: INT, responseSizeBytes: INT, "
@@ -239,7 +270,7 @@ def publish_alerts(
     go to ``kafka_topic`` instead and nothing is read back.
     """
     out = out or run_folder(spark, "publish_alerts")
-    ev = scored_event_stream(spark, base).dropDuplicates(POSITION).filter(F.col("anomaly"))
+    ev = scored_event_stream(spark, base).filter(F.col("anomaly")).dropDuplicates(POSITION)
     values = ev.select(alert_json(F.col("log"), F.col("error"), F.col("anomaly")).alias("value"))
     checkpoint = os.path.join(out, "_checkpoint")
     if kafka_servers:
@@ -255,19 +286,15 @@ def archive_decoded_logs(
 ) -> DataFrame:
     """Append decoded logs to a Parquet folder partitioned by UTC broker date; report logs per date."""
     out = out or run_folder(spark, "archive_decoded_logs")
-    stream = log_positions_once(landed_log_stream(spark, base), topic)
-    valid = decode_logs(stream).filter(F.col("outcome") == VALID)
-    rows = valid.select(*POSITION, "broker_time", *LOG_FIELD_NAMES, utc_date(F.col("broker_time")).alias("day"))
-    sink = os.path.join(out, "archive")
-    writer = (
-        rows.writeStream.format("parquet")
-        .partitionBy("day")
-        .option("path", sink)
-        .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-    )
-    _start(writer, trigger)
-    back = spark.read.parquet(sink)
-    return back.groupBy(F.col("day").cast("date").alias("day")).agg(F.count(F.lit(1)).alias("logs"))
+    archive = os.path.join(out, "archive")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.filter(F.col("outcome") == VALID)
+        rows = valid.select(*POSITION, "broker_time", *LOG_FIELD_NAMES, utc_date(F.col("broker_time")).alias("day"))
+        rows.write.mode("overwrite").partitionBy("day").parquet(os.path.join(archive, f"batch={batch_id}"))
+
+    _on_messages(spark, base, topic, None, out, trigger, handle)
+    return _read_or_empty(spark, archive, "day DATE").groupBy("day").agg(F.count(F.lit(1)).alias("logs"))
 
 
 def _complete_result(
@@ -291,7 +318,7 @@ def alert_counts_tumbling(
 ) -> DataFrame:
     """Alerts and worst error per endpoint in ten-minute windows of publish time (final result)."""
     out = out or run_folder(spark, "alert_counts_tumbling")
-    ev = scored_event_stream(spark, base).dropDuplicates(POSITION).filter(F.col("anomaly"))
+    ev = scored_event_stream(spark, base).filter(F.col("anomaly")).dropDuplicates(POSITION)
     agg = ev.groupBy(
         F.window("published_at", "10 minutes").start.alias("window_start"), F.col("log.endpoint").alias("endpoint")
     ).agg(F.count(F.lit(1)).alias("alerts"), F.max("error").alias("max_error"))

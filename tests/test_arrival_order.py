@@ -11,6 +11,7 @@ from logwarden.plans import offsets
 from logwarden.plans.models import ReconstructionModel, fit_reconstruction_model
 from logwarden.sources.topic import kafka_columns
 from logwarden.streaming import jobs
+from logwarden.streaming.account import RunAccount
 
 NOON = datetime(2026, 3, 3, 12, tzinfo=timezone.utc)
 KAFKA = (
@@ -81,8 +82,8 @@ def test_detection_on_a_live_topic(spark, tmp_path):
     messages = topic_stream(spark, str(tmp_path / "topic"))
     jobs.detect_anomalies_stream(spark, out=out, scorer=by_status, messages=messages, publish=publish)
     assert sorted(a["log"]["requestId"] for a in sent) == ["1", "3"]
-    outcomes = {r.cause: r.logs for r in spark.read.parquet(f"{out}/outcomes").collect()}
-    assert outcomes == {"scored": 3, "no_reply": 1}
+    account = RunAccount(spark, out, "api-logs").counts().first().asDict()
+    assert {k: n for k, n in account.items() if n} == {"committed_offset": 10, "messages": 5, "rejected": 1, "no_reply": 1, "quiet": 1, "alerts": 2}
     assert [bytes(r.raw) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [b"[1]"]
 
 
