@@ -63,6 +63,21 @@ class DenseAutoencoder:
         return total / float(len(x))
 
 
+def autoencoder_error(weights: Column, x: list[Column], hidden: int = 2) -> Column:
+    """Reconstruction error under a network of the shape of ``DenseAutoencoder`` whose numbers are in an array column.
+
+    ``weights`` holds W1, b1, W2 and b2 one after the other, matrices row by row.
+    """
+
+    def layer(x: list[Column], rows: int, at: int) -> list[Column]:
+        bias = at + rows * len(x)
+        return [sum((weights[at + i * len(x) + j] * v for j, v in enumerate(x)), weights[bias + i]) for i in range(rows)]
+
+    inner = [F.greatest(F.lit(0.0), v) for v in layer(x, hidden, 0)]
+    back = layer(inner, len(x), hidden * (len(x) + 1))
+    return sum(((a - b) * (a - b) for a, b in zip(x, back, strict=True)), F.lit(0.0)) / len(x)
+
+
 def _affine(weights: list[float], x: list[Column], bias: float) -> Column:
     out = F.lit(float(bias))
     for w, xi in zip(weights, x):

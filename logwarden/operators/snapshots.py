@@ -8,6 +8,7 @@ replaces its own, so it has no effect twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ class Snapshots:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"batch={ids[-1]}"))
 
+    def fixed(self, batch_id: int, table: Callable[[], DataFrame]) -> DataFrame:
+        """The snapshot of this micro-batch; ``table()`` is written as such unless an earlier attempt has done so."""
+        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"batch={batch_id}"), "_SUCCESS")
+        if not done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+            self.write(table(), batch_id)
+        return self.before(batch_id + 1)
+
     def write(self, table: DataFrame, batch_id: int) -> None:
         folder = os.path.join(self.path, f"batch={batch_id}")
         table.write.mode("overwrite").parquet(folder)

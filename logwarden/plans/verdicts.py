@@ -6,6 +6,9 @@ The landing is at-least-once, so every job first keeps one row per
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from logwarden.operators.dedup import once_per_position
 from logwarden.operators.joins import join_groups
 from logwarden.operators.quantiles import approx_percentiles, discrete_percentiles
 from logwarden.schemas import POSITION
-from logwarden.session import materialize, read_table
+from logwarden.session import materialize, read_table, run_folder
 
 # Value ranges per group for exact percentiles of scores and delays, whose
 # values are nearly all distinct (see operators.quantiles).
@@ -173,6 +176,53 @@ def approx_threshold(spark: SparkSession, base: str, q: float = 0.99, rank_error
     return est.select("model_version", "threshold", "rows")
 
 
+def store_daily_errors(spark: SparkSession, base: str, store: str, since: dt.date | None = None, k: int = 32768) -> None:
+    """Write one small summary of errors per UTC day and model version into ``store``, for days from ``since`` on.
+
+    A day's summary replaces an earlier one, so a day that is read again counts
+    once.  With this ``k``, ranks in a merged sketch are off by less than 0.02%
+    as a rule; days with fewer verdicts than ``k`` are exact.
+    """
+    day = utc_date(F.col("published_at")).alias("day")
+    events = read_table(spark, base, "scored_events").filter("model_version IS NOT NULL")
+    if since is not None:
+        events = events.filter(F.col("published_at") >= F.timestamp_seconds(F.lit((since - dt.date(1970, 1, 1)).days * 86_400)))
+    events = events.select(*POSITION, day, "model_version", "error").distinct()
+    last = F.when(F.isnan("error"), float("inf")).otherwise(F.col("error"))  # sketches take no NaN, which comes last as well
+    summaries = events.groupBy("day", "model_version").agg(
+        F.kll_sketch_agg_double(last, F.lit(k)).alias("errors"), F.count("*").alias("rows"), F.count_if(F.isnan("error")).alias("nans")
+    )
+    summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(store)
+
+
+def rolling_alert_threshold(
+    spark: SparkSession, base: str, out: str | None = None, since: dt.date | None = None, days: int = 7, q: float = 0.99
+) -> DataFrame:
+    """Per UTC day and model version, the q-percentile of its errors over the last ``days`` days, out of stored summaries.
+
+    Only events from ``since`` on are read (all, if it is not given).  Earlier
+    days take part through their summaries in ``<out>/daily_errors``, and
+    thresholds are returned for the days from ``since`` on.
+    """
+    store = os.path.join(out or run_folder(spark, "rolling_alert_threshold"), "daily_errors")
+    store_daily_errors(spark, base, store, since)
+    schema = "model_version STRING, errors BINARY, rows BIGINT, nans BIGINT, day DATE"
+    stored = spark.read.schema(schema).parquet(store)
+    wanted = stored.select("day", "model_version")
+    if since is not None:
+        stored = stored.filter(F.col("day") > F.lit(since - dt.timedelta(days)))
+        wanted = wanted.filter(F.col("day") >= F.lit(since))
+    reach = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("later")
+    windows = stored.select("*", reach).withColumn("day", F.date_add("day", F.col("later"))).join(wanted, ["day", "model_version"])
+    merged = windows.groupBy("day", "model_version").agg(
+        F.kll_merge_agg_double("errors").alias("errors"), F.sum("rows").alias("rows"), F.sum("nans").alias("nans")
+    )
+    # A hair less than q, so that no rounding moves the rank up by one.
+    found = F.kll_sketch_get_quantile_double("errors", F.lit(q - 1e-9))
+    is_nan = F.ceil(F.col("rows") * (q - 1e-9)) > F.col("rows") - F.col("nans")
+    return merged.select("day", "model_version", F.when(is_nan, float("nan")).otherwise(found).alias("threshold"), "rows")
+
+
 def latest_verdict_per_request(spark: SparkSession, base: str) -> DataFrame:
     """Latest verdict per request id (greatest publish time, ties to the greater position)."""
     ev = scored_events(spark, base).filter(F.col("log.requestId").isNotNull())

@@ -21,12 +21,14 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from logwarden.functions.decode import REJECTED, VALID, decode_logs
+from logwarden.functions.features import autoencoder_error, feature_columns
 from logwarden.functions.render import alert_json, log_struct_of
 from logwarden.functions.replies import SCORED, decode_replies
 from logwarden.functions.timecols import MS_PER_MINUTE, epoch_ms, ms_to_timestamp, utc_date
 from logwarden.operators.remote import latest_calls
-from logwarden.operators.snapshots import SeenPositions
+from logwarden.operators.snapshots import SeenPositions, Snapshots
 from logwarden.plans.models import saved_model
+from logwarden.plans.rollouts import is_valid, with_live_model
 from logwarden.schemas import LOG_FIELD_NAMES, POSITION
 from logwarden.session import read_table, run_folder, stream_table
 from logwarden.sources.sinks import BatchWriter, folder_batches, folder_writer, kafka_writer
@@ -202,6 +204,52 @@ def detect_with_saved_model(
     return alerts.select(*POSITION, error.alias("error"), F.lit(model.threshold).cast("double").alias("threshold"))
 
 
+def detect_with_live_models(
+    spark: SparkSession,
+    base: str,
+    topic: str = DEFAULT_TOPIC,
+    out: str | None = None,
+    trigger: str = "available",
+    messages: DataFrame | None = None,
+) -> DataFrame:
+    """Score each log with the model that was live for its partition at its broker time.
+
+    Every micro-batch reads the rollouts anew, so new models take effect without
+    a restart.  It keeps those that it has used in ``<out>/rollouts``; if it is
+    run again after a failure, it uses the same ones.  Verdicts go to
+    ``<out>/verdicts``, alerts to ``<out>/alerts``, messages that don't decode to
+    ``<out>/quarantine``, and rollouts that can't go live, with the number of
+    weights they have, to ``<out>/invalid_rollouts``.
+    """
+    out = out or run_folder(spark, "detect_with_live_models")
+    verdict_columns = [*POSITION, "rollout_id", "model_version", "error", "anomaly"]
+    verdicts = folder_batches(os.path.join(out, "verdicts"), verdict_columns)
+    alerts = folder_batches(os.path.join(out, "alerts"), [*POSITION, "value"])
+    quarantine = folder_batches(os.path.join(out, "quarantine"), [*POSITION, "broker_time", "raw", "reason"])
+    rollout_columns = "rollout_id BIGINT, kafka_partition INT, live_from TIMESTAMP, model_version STRING, weights ARRAY<DOUBLE>, cut DOUBLE"
+    used = Snapshots(spark, os.path.join(out, "rollouts"), rollout_columns)
+    invalid = Snapshots(spark, os.path.join(out, "invalid_rollouts"), "rollout_id BIGINT, kafka_partition INT, live_from TIMESTAMP, numbers INT")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rollouts = used.fixed(batch_id, lambda: read_table(spark, base, "model_rollouts").select(*spark.createDataFrame([], rollout_columns).columns))
+        invalid.write(rollouts.filter(~is_valid(F.col("weights"))).select("rollout_id", "kafka_partition", "live_from", F.size("weights").alias("numbers")), batch_id)
+        logs = batch.filter(F.col("outcome") == VALID).select(*POSITION, "broker_time", *LOG_FIELD_NAMES)
+        live = with_live_model(logs, rollouts, "broker_time").filter("model IS NOT NULL")
+        live = live.withColumn("error", autoencoder_error(F.col("model.weights"), feature_columns()))
+        scored = live.select("*", "model.rollout_id", "model.model_version", (F.col("error") > F.col("model.cut")).alias("anomaly")).persist()
+        try:
+            verdicts(scored, batch_id)
+            value = alert_json(log_struct_of(), F.col("error"), F.col("anomaly"))
+            alerts(scored.filter("anomaly").withColumn("value", value), batch_id)
+            quarantine(batch.filter(F.col("outcome") == REJECTED).withColumn("raw", F.col("payload")), batch_id)
+        finally:
+            scored.unpersist()
+
+    _on_messages(spark, base, topic, messages, out, trigger, handle)
+    schema = "kafka_partition INT, kafka_offset BIGINT, rollout_id BIGINT, model_version STRING, error DOUBLE, anomaly BOOLEAN"
+    return _read_batches(spark, os.path.join(out, "verdicts"), schema).select(*verdict_columns)
+
+
 def publish_all_scored(
     spark: SparkSession,
     base: str | None = None,

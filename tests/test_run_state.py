@@ -7,10 +7,12 @@ from collections import Counter
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import brute
 import pylogs
 from logwarden.operators.snapshots import SeenPositions
+from logwarden.operators.upsert import VersionedTable
 from logwarden.plans import offsets, scoring
 from logwarden.streaming import jobs
 from logwarden.streaming.account import OUTCOMES, RunAccount
@@ -81,3 +83,34 @@ def test_account_of_a_detection_run(spark, tmp_path, folder):
     RunAccount(spark, out, "api-logs").positions().write.parquet(f"{base}/consumer_offsets.parquet")
     lag = offsets.consumer_lag(spark, base).collect()
     assert len(lag) == len(ends) and all(r.lag == 0 for r in lag)
+
+
+def test_merges_leave_other_buckets_unwritten(spark, tmp_path):
+    """Random updates and deletes in many merges, against a dictionary."""
+    schema = T.StructType.fromDDL("k int, v long, x string, n long")
+    table = VersionedTable(spark, str(tmp_path / "t"), ["k"], "v", schema, grow_only=["n"], buckets=16, merges_per_rewrite=3)
+    rng, want, at = random.Random(2), {}, list(range(1000))
+    rng.shuffle(at)
+    for merge in range(8):
+        keys = range(200) if merge < 3 else [7, 8]
+        rows = [(k, at.pop(), f"x{merge}", rng.randrange(99), rng.random() < 0.2) for k in keys if at]
+        assert table.merge(spark.createDataFrame(rows, "k int, v long, x string, n long, deleted boolean")) == merge + 1
+        for k, v, x, n, deleted in rows:
+            old = want.get(k, (-1, None, -1, None))
+            want[k] = (max((v, x, deleted), (old[0], old[1], old[3]))[:2] + (max(n, old[2]), max((v, deleted), (old[0], old[3]))[1]))
+        assert {r.k: (r.v, r.x, r.n, r.deleted) for r in table.snapshot().collect()} == want
+    assert {r.k for r in table.live().collect()} == {k for k, row in want.items() if not row[3]}
+    rewritten = {i: len(list((tmp_path / "t" / f"version={i}").glob("bucket=*"))) for i in (-1, -2)}
+    assert rewritten[-1] == 16 and rewritten[-2] <= 2
+
+
+def test_an_interrupted_merge_changes_nothing(spark, tmp_path):
+    schema = T.StructType.fromDDL("k int, v long")
+    table = VersionedTable(spark, str(tmp_path / "t"), ["k"], "v", schema)
+    rows = spark.createDataFrame([(1, 1, False)], "k int, v long, deleted boolean")
+    table.merge(rows)
+    table._write(rows.withColumn("v", F.lit(5).cast("long")), 2, 64)
+    (tmp_path / "t" / "manifest=2").mkdir()
+    assert [tuple(r) for r in table.live().collect()] == [(1, 1)]
+    assert table.merge(rows.withColumn("k", F.lit(2))) == 2
+    assert sorted(tuple(r) for r in table.live().collect()) == [(1, 1), (2, 1)]
