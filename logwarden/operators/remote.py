@@ -134,6 +134,42 @@ class ReplayTransport:
         return (None if status is None else int(status)), body
 
 
+#: The status of a request that a circuit breaker has held back.
+NOT_CALLED = 0
+
+
+class CircuitBreaker:
+    """Stops calling a service after ``failures`` calls in a row without an answer or with a server error.
+
+    From then on, one call every ``pause_s`` seconds goes out as a probe, and the
+    others are held back (``NOT_CALLED``) until a probe is answered.
+    """
+
+    def __init__(self, transport: Transport, failures: int = 20, pause_s: float = 1.0):
+        self.transport, self.failures, self.pause_s = transport, failures, pause_s
+        self._failed, self._next_probe, self._lock = 0, 0.0, threading.Lock()
+
+    def __call__(self, request: bytes, *context):
+        with self._lock:
+            if self._failed >= self.failures:
+                if time.monotonic() < self._next_probe:
+                    return NOT_CALLED, None
+                self._next_probe = time.monotonic() + self.pause_s
+        status, body = None, None
+        try:
+            status, body = self.transport(request, *context)
+        finally:
+            with self._lock:
+                self._failed = self._failed + 1 if status is None or status >= 500 else 0
+                if self._failed == self.failures:
+                    self._next_probe = time.monotonic() + self.pause_s
+        return status, body
+
+    def close(self):
+        if hasattr(self.transport, "close"):
+            self.transport.close()
+
+
 def _call_batch(
     pool: cf.ThreadPoolExecutor,
     requests: list[bytes | None],

@@ -25,6 +25,12 @@ def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{name}="))
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """True if Spark has finished writing ``folder``."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 class Snapshots:
     """Snapshots of one table in ``path``, by batch id; those that this object wrote are removed once two newer ones exist."""
 
@@ -41,8 +47,7 @@ class Snapshots:
 
     def fixed(self, batch_id: int, table: Callable[[], DataFrame]) -> DataFrame:
         """The snapshot of this micro-batch; ``table()`` is written as such unless an earlier attempt has done so."""
-        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, f"batch={batch_id}"), "_SUCCESS")
-        if not done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        if not is_written(self.spark, os.path.join(self.path, f"batch={batch_id}")):
             self.write(table(), batch_id)
         return self.before(batch_id + 1)
 

@@ -65,7 +65,7 @@ def _read_or_empty(spark: SparkSession, folder: str, schema: str | T.StructType)
         raise
 
 
-def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Union of all ``batch=<id>`` folders written under ``folder`` (empty if none yet)."""
     return _read_or_empty(spark, folder, schema)
 
@@ -105,7 +105,7 @@ def _scored_alerts(valid: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -
     return _replied(valid, scorer).filter(F.col("reply_cause") == SCORED)
 
 
-def _on_messages(
+def on_messages(
     spark: SparkSession,
     base: str | None,
     topic: str,
@@ -171,8 +171,8 @@ def detect_anomalies_stream(
         finally:
             replied.unpersist()
 
-    _on_messages(spark, base, topic, messages, out, trigger, handle)
-    alerts = _read_batches(spark, os.path.join(out, "alerts"), "kafka_partition INT, kafka_offset BIGINT, value STRING")
+    on_messages(spark, base, topic, messages, out, trigger, handle)
+    alerts = read_batches(spark, os.path.join(out, "alerts"), "kafka_partition INT, kafka_offset BIGINT, value STRING")
     return alerts.select(*POSITION, F.col("value").alias("alert"))
 
 
@@ -245,9 +245,9 @@ def detect_with_live_models(
         finally:
             scored.unpersist()
 
-    _on_messages(spark, base, topic, messages, out, trigger, handle)
+    on_messages(spark, base, topic, messages, out, trigger, handle)
     schema = "kafka_partition INT, kafka_offset BIGINT, rollout_id BIGINT, model_version STRING, error DOUBLE, anomaly BOOLEAN"
-    return _read_batches(spark, os.path.join(out, "verdicts"), schema).select(*verdict_columns)
+    return read_batches(spark, os.path.join(out, "verdicts"), schema).select(*verdict_columns)
 
 
 def publish_all_scored(
@@ -287,13 +287,13 @@ def publish_all_scored(
         finally:
             replied.unpersist()
 
-    _on_messages(spark, base, topic, messages, out, trigger, handle)
+    on_messages(spark, base, topic, messages, out, trigger, handle)
     schema = (
         "kafka_partition INT, kafka_offset BIGINT, log STRUCT<timestamp: BIGINT, endpoint: STRING, method: STRING, "
         "status: INT, responseTimeMs: BIGINT, queryParamCount: INT, headerCount: INT, responseSizeBytes: INT, "
         "requestId: STRING>, error DOUBLE, anomaly BOOLEAN"
     )
-    return _read_batches(spark, os.path.join(out, "scored"), schema).select(*POSITION, "log", "error", "anomaly")
+    return read_batches(spark, os.path.join(out, "scored"), schema).select(*POSITION, "log", "error", "anomaly")
 
 
 def scored_event_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -341,7 +341,7 @@ def archive_decoded_logs(
         rows = valid.select(*POSITION, "broker_time", *LOG_FIELD_NAMES, utc_date(F.col("broker_time")).alias("day"))
         rows.write.mode("overwrite").partitionBy("day").parquet(os.path.join(archive, f"batch={batch_id}"))
 
-    _on_messages(spark, base, topic, None, out, trigger, handle)
+    on_messages(spark, base, topic, None, out, trigger, handle)
     return _read_or_empty(spark, archive, "day DATE").groupBy("day").agg(F.count(F.lit(1)).alias("logs"))
 
 
@@ -495,7 +495,7 @@ def stream_dedup_by_request(
 
     _start(rows.writeStream.foreachBatch(keep_new).option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
     schema = "kafka_partition INT, kafka_offset BIGINT, broker_time TIMESTAMP, requestId STRING, endpoint STRING"
-    return _read_batches(spark, kept_folder, schema).select(*columns)
+    return read_batches(spark, kept_folder, schema).select(*columns)
 
 
 def _minute_averages(logs: DataFrame, alpha: float) -> DataFrame:
@@ -552,7 +552,7 @@ def ewma_latency_baseline(
 
     _start(rows.writeStream.foreachBatch(summarize).option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)
     schema = "endpoint STRING, minute BIGINT, logs BIGINT, first_ms DOUBLE, weighted_ms DOUBLE, batch BIGINT"
-    minutes = _read_batches(spark, minutes_folder, schema).groupBy("endpoint", "minute").agg(
+    minutes = read_batches(spark, minutes_folder, schema).groupBy("endpoint", "minute").agg(
         F.max_by(F.struct("logs", "first_ms", "weighted_ms"), "batch").alias("m")
     ).select("endpoint", "minute", "m.*")
     later = Window.partitionBy("endpoint").orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
