@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logwarden.functions.features import FIXED_AUTOENCODER, feature_array, feature_columns
-from logwarden.functions.replies import SCORED
+from logwarden.functions.replies import SCORED, decode_replies
 from logwarden.functions.timecols import utc_date
 from logwarden.operators.quantiles import discrete_percentiles, sketched_then_exact
+from logwarden.operators.remote import latest_calls
 from logwarden.schemas import POSITION
 from logwarden.session import checkpoint_root, is_directory, materialize, read_table, run_folder
 from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
@@ -138,8 +139,24 @@ def pca_explained_variance(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+class SavedModel:
+    """A model whose fields are plain numbers and lists."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON document through Spark (any file system)."""
+        spark.createDataFrame([(json.dumps(asdict(self)),)], "value STRING").coalesce(1).write.mode(
+            "overwrite"
+        ).text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SavedModel | None":
+        """The model saved at ``path``; None if there is none, or only what an interrupted save has left."""
+        saved = spark.read.text(path).first() if is_directory(spark, path) else None
+        return cls(**json.loads(saved["value"])) if saved else None
+
+
 @dataclass
-class ReconstructionModel:
+class ReconstructionModel(SavedModel):
     """Standardize, project onto the top-k principal components, measure the residual.
 
     ``threshold`` is the discrete 0.99 percentile of the training errors.
@@ -174,18 +191,6 @@ class ReconstructionModel:
         flag = F.coalesce(F.col("reconstruction_error") > F.lit(self.threshold).cast("double"), F.lit(False))
         return scored.withColumn("is_anomaly", flag).withColumn("reply_cause", F.lit(SCORED))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one JSON document through Spark (any file system)."""
-        spark.createDataFrame([(json.dumps(asdict(self)),)], "value STRING").coalesce(1).write.mode(
-            "overwrite"
-        ).text(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ReconstructionModel | None":
-        """The model saved at ``path``; None if there is none, or only what an interrupted save has left."""
-        saved = spark.read.text(path).first() if is_directory(spark, path) else None
-        return cls(**json.loads(saved["value"])) if saved else None
-
 
 def _principal_model(mean: np.ndarray, sd: np.ndarray, cov: np.ndarray, k: int) -> ReconstructionModel:
     """The model, without a threshold, for a covariance matrix of standardized features."""
@@ -302,6 +307,74 @@ def backtest_reconstruction_model(spark: SparkSession, base: str, k: int = 3, q:
     )
 
 
+@dataclass
+class ScoreImitator(SavedModel):
+    """A quadratic function of the standardized features, the shape that reconstruction errors have."""
+
+    mean: list[float]
+    scale: list[float]
+    weights: list[float]
+
+    def predict(self, features: list[Column]) -> Column:
+        z = [(x - m) / s for x, m, s in zip(features, self.mean, self.scale, strict=True)]
+        terms = [F.lit(1.0), *z, *[z[i] * z[j] for i, j in _SQUARES]]
+        return sum((w * term for w, term in zip(self.weights, terms, strict=True)), F.lit(0.0))
+
+
+_SQUARES = [(i, j) for i in range(len(_F)) for j in range(i, len(_F))]
+
+
+def fit_imitator(scored: DataFrame) -> ScoreImitator | None:
+    """Least squares over the six feature columns and ``service_error``; None without rows.
+
+    Each task sums the products of its rows' terms, so the driver solves one
+    small system, however many rows there are.
+    """
+    mean, sd = _standardize_stats(scored)
+
+    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0
+        for batch in batches:
+            z = (batch[_F].to_numpy(float) - mean) / sd
+            terms = np.column_stack([np.ones(len(z)), z, *[z[:, i] * z[:, j] for i, j in _SQUARES], batch["service_error"]])
+            total = total + terms.T @ terms
+        yield pd.DataFrame({"v": np.ravel(total)}).reset_index(names="i") if np.ndim(total) else pd.DataFrame({"i": [], "v": []})
+
+    sums = scored.select(*_F, "service_error").mapInPandas(products, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).orderBy("i").collect()
+    if not sums:
+        return None
+    total = np.array([r["v"] for r in sums]).reshape(len(_SQUARES) + len(_F) + 2, -1)
+    size = np.sqrt(np.maximum(np.diag(total)[:-1], 1e-300))  # terms of one size keep the system well-conditioned
+    weights = np.linalg.lstsq(total[:-1, :-1] / np.outer(size, size), total[:-1, -1] / size, rcond=1e-12)[0] / size
+    return ScoreImitator(mean.tolist(), sd.tolist(), weights.tolist())
+
+
+def imitate_model_service(
+    spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, held_out_days: int = 3, model_path: str | None = None
+) -> DataFrame:
+    """Learn the service's scores from its recorded replies and predict them for all logs.
+
+    Logs of the last ``held_out_days`` UTC days with logs are ``judged``: nothing
+    is learned from them, so they tell how good the predictions are.  The model
+    is saved to ``model_path``; ``ScoreImitator.load`` scores later logs with it.
+    """
+    logs = decoded_logs(read_messages(spark, base), topic, columns=["broker_time", *_FEATURE_FIELDS])
+    replies = decode_replies(latest_calls(read_table(spark, base, "model_replies"), topic))
+    replies = replies.select(*POSITION, F.col("reconstruction_error").alias("service_error"))
+    day = utc_date(F.col("broker_time")).alias("day")
+    logs = materialize(logs.join(replies, POSITION, "left").select(*POSITION, day, "service_error", *feature_columns()))
+    last_days = [r["day"] for r in logs.select("day").distinct().orderBy(F.desc("day")).limit(held_out_days).collect()]
+    judged = F.col("day").isin(last_days) if last_days else F.lit(False)
+
+    model = fit_imitator(logs.filter(~judged & F.col("service_error").isNotNull()))
+    predicted = F.lit(None).cast("double")
+    if model is not None:
+        path = model_path or os.path.join(run_folder(spark, "score_imitator"), "model")
+        model.save(spark, path)
+        predicted = ScoreImitator.load(spark, path).predict([F.col(c) for c in _F])
+    return logs.select(*POSITION, "service_error", judged.alias("judged"), predicted.alias("predicted"))
+
+
 def training_sample(
     spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, fraction: float = 0.1, seed: int = 7
 ) -> DataFrame:

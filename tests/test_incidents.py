@@ -172,3 +172,50 @@ def test_session_path_surprise(spark, folder, slice_us):
     got = clients.session_path_surprise(spark, base, slice_us=slice_us).withColumn("start", F.unix_micros("start")).collect()
     micros = lambda t: round(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
     assert {(bytes(r.msg_key), r.start): (r.steps, r.surprise) for r in got} == {(k, micros(t)): v for (k, t), v in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_common_causes_equal_a_count_of_all_combinations(spark, folder):
+    base, logs, alerts = data_dir(folder), Counter(), Counter()
+    keys = {(m["kafka_partition"], m["kafka_offset"]): m["msg_key"] for m in pylogs.messages(base)}
+    rows = [(r.log, keys[r.kafka_partition, r.kafka_offset], r.anomaly) for r in scoring.attach_verdict(spark, base).collect()]
+    for log, key, flagged in rows:
+        values = (None if log.endpoint is None else pylogs.template(log.endpoint), log.method, log.status, key)
+        for used in range(1, 16):
+            if all(v is not None for i, v in enumerate(values) if used >> i & 1):
+                some = tuple(v if used >> i & 1 else None for i, v in enumerate(values))
+                logs[some] += 1
+                alerts[some] += flagged
+    n, a = len(rows), sum(flagged for *_, flagged in rows)
+    want = {}
+    for some, hits in alerts.items():
+        if hits >= 2 and 100 * hits >= a and hits * n >= 3 * a * logs[some]:
+            parts = [tuple(v if used >> i & 1 else None for i, v in enumerate(some)) for used in range(1, 15)]
+            if all(hits * logs[p] > alerts[p] * logs[some] for p in parts if p != some and any(v is not None for v in p)):
+                want[some] = (hits, logs[some], pytest.approx(hits * n / logs[some] / a))
+    got = {(r[0], r[1], r[2], None if r[3] is None else bytes(r[3])): tuple(r[4:]) for r in incidents.alert_common_causes(spark, base).collect()}
+    assert got == want and len(want) > 3
+
+
+def test_imitated_scores_find_what_the_service_scores_highest(spark, tmp_path):
+    path = str(tmp_path / "model")
+    rows = models.imitate_model_service(spark, data_dir("sf0.1"), model_path=path).collect()
+    judged = [r for r in rows if r.judged and r.service_error is not None]
+    assert len(judged) > 1000 and all(math.isfinite(r.predicted) for r in rows)
+    highest = sorted(judged, key=lambda r: -r.service_error)[: len(judged) // 100]
+    predicted = {tuple(r[:2]) for r in sorted(judged, key=lambda r: -r.predicted)[: len(judged) // 50]}
+    assert sum(tuple(r[:2]) in predicted for r in highest) >= 0.9 * len(highest)
+    assert models.ScoreImitator.load(spark, path).weights
+
+
+def test_imitation_ignores_replies_to_judged_logs_and_needs_others(spark, tmp_path):
+    source = data_dir("sf0.001")
+    want = {tuple(r[:2]): r for r in models.imitate_model_service(spark, source).collect()}
+    replies, messages = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("model_replies", "log_messages"))
+    judged = spark.createDataFrame([k for k, r in want.items() if r.judged], "kafka_partition int, kafka_offset long")
+    for name, kept in (("rest", replies.join(judged, ["kafka_partition", "kafka_offset"], "left_anti")), ("none", replies.limit(0))):
+        kept.select(*replies.columns).write.parquet(f"{tmp_path}/{name}/model_replies.parquet")
+        messages.write.parquet(f"{tmp_path}/{name}/log_messages.parquet")
+    rest = {tuple(r[:2]): r for r in models.imitate_model_service(spark, f"{tmp_path}/rest").collect()}
+    assert all(rest[k].predicted == pytest.approx(r.predicted, rel=1e-6, abs=1e-9) and rest[k].judged == r.judged for k, r in want.items())
+    assert all(r.predicted is None for r in models.imitate_model_service(spark, f"{tmp_path}/none").collect())
