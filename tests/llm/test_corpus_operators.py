@@ -221,3 +221,29 @@ def test_empty_tables_give_no_rows(docs, run):
 def test_empty_table_of_token_files(docs, tmp_path):
     parts = token_files.write_tokens(docs.limit(0), str(tmp_path), tokenizer_file("byte_bpe_50k.json"), 2)
     assert token_files.read_tokens(parts).count() == 0
+
+
+def _without_dropped(docs, found):
+    """Words of each text that are left when its passages to drop are cut out."""
+    left = dict(docs)
+    for r in sorted(found, key=lambda r: -r.start):
+        if r.drop:
+            text = left[r.doc_id]
+            left[r.doc_id] = text[: r.start] + "\x00" * (len(text[r.start : r.end])) + text[r.end :]
+    return {i: t.replace("\x00", "") for i, t in left.items()}
+
+
+def test_a_copy_of_every_repeated_passage_stays(spark):
+    """Documents hold chains of passages, so that each is shared with other partners than its neighbours."""
+    rng = random.Random(12)
+    held = [words(rng, 60) for _ in range(12)]
+    docs = [(1, held[0]), (2, f"{held[0]} {held[1]}"), (9, held[1])]
+    docs += [(i, " ".join([words(rng, 20), *rng.sample(held[2:], rng.randint(1, 4)), words(rng, 20)])) for i in range(20, 60)]
+    found = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    left = _without_dropped(docs, found)
+    for passage in held:
+        had = [i for i, text in docs if passage in text]
+        assert sum(passage in left[i] for i in had) >= 1
+        assert {r.doc_id for r in found} >= set(had)
+    assert sum(map(len, left.values())) < 0.75 * sum(len(t) for _, t in docs)
+    assert all(len(dict(docs)[r.doc_id][r.start : r.end].split()) == r.n_words for r in found)
