@@ -31,7 +31,11 @@ UNDETERMINED = "und"
 
 
 def words(text: str) -> list[str]:
-    return _WORDS.findall(text.lower())
+    found = _WORDS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # The pattern also lets number signs through, such as fractions and circled digits.
+    return [part for word in found for part in "".join(c if c.isalpha() else " " for c in word).split()]
 
 
 _BASE, _SPREAD = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)

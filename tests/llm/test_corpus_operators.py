@@ -247,3 +247,7 @@ def test_a_copy_of_every_repeated_passage_stays(spark):
         assert {r.doc_id for r in found} >= set(had)
     assert sum(map(len, left.values())) < 0.75 * sum(len(t) for _, t in docs)
     assert all(len(dict(docs)[r.doc_id][r.start : r.end].split()) == r.n_words for r in found)
+
+
+def test_only_letters_make_words():
+    assert language.words("½ ② Ⅷ 12 _ ab1C é語") == [c for c in "½②Ⅷ".lower() if c.isalpha()] + ["ab", "c", "é語"]
