@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The log fields the six features are computed from.
+FEATURE_FIELDS = ["status", "responseTimeMs", "queryParamCount", "headerCount", "responseSizeBytes", "method"]
 FEATURE_NAMES = ["status", "responseTimeMs", "queryParamCount", "headerCount", "responseSizeBytes", "isPost"]
 
 

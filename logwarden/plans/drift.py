@@ -32,7 +32,7 @@ def live_feature_drift(spark: SparkSession, base: str, topic: str = DEFAULT_TOPI
     logs = decoded_logs(read_messages(spark, base), topic, columns=["broker_time", *FIELDS])
     live = logs.select(utc_date(F.col("broker_time")).alias("day"), _by_field()).groupBy("day", "f.field", "f.value")
     live = materialize(live.agg(F.count("*").alias("n")))
-    trained = scored_events(spark, base).select(_by_field("log.")).groupBy("f.field", "f.value").agg(F.count("*").alias("t"))
+    trained = scored_events(spark, base, log=FIELDS).select(_by_field("log.")).groupBy("f.field", "f.value").agg(F.count("*").alias("t"))
 
     values = live.select("field", "value", F.lit(0).cast("long").alias("t")).distinct().union(trained)
     field = Window.partitionBy("field")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.functions.features import FIXED_AUTOENCODER, feature_array, feature_columns
+from logwarden.functions.features import FEATURE_FIELDS, FIXED_AUTOENCODER, feature_array, feature_columns
 from logwarden.functions.replies import SCORED, decode_replies
 from logwarden.functions.timecols import utc_date
 from logwarden.operators.quantiles import discrete_percentiles, sketched_then_exact
@@ -33,12 +33,8 @@ from logwarden.sources.topic import DEFAULT_TOPIC, decoded_logs, read_messages
 _F = ["f_status", "f_latency", "f_params", "f_headers", "f_size", "f_post"]
 
 
-# The log fields the six features are computed from.
-_FEATURE_FIELDS = ["status", "responseTimeMs", "queryParamCount", "headerCount", "responseSizeBytes", "method"]
-
-
 def _logs(spark: SparkSession, base: str, topic: str) -> DataFrame:
-    return decoded_logs(read_messages(spark, base), topic, columns=_FEATURE_FIELDS)
+    return decoded_logs(read_messages(spark, base), topic, columns=FEATURE_FIELDS)
 
 
 def feature_vectors(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -114,7 +110,7 @@ def past_features(spark: SparkSession, base: str, *columns: str | Column) -> Dat
     Copies of a position are equal, so they are dropped after all but these columns are.
     """
     log = F.col("log")
-    for name in _FEATURE_FIELDS[:-1]:
+    for name in FEATURE_FIELDS[:-1]:
         log = log.withField(name, F.coalesce(F.col(f"log.{name}"), F.lit(0)))
     events = read_table(spark, base, "scored_events").select(*POSITION, log.alias("log"), *columns)
     return events.select(*POSITION, *feature_columns("log"), *events.columns[3:]).distinct().drop(*POSITION)
@@ -358,7 +354,7 @@ def imitate_model_service(
     is learned from them, so they tell how good the predictions are.  The model
     is saved to ``model_path``; ``ScoreImitator.load`` scores later logs with it.
     """
-    logs = decoded_logs(read_messages(spark, base), topic, columns=["broker_time", *_FEATURE_FIELDS])
+    logs = decoded_logs(read_messages(spark, base), topic, columns=["broker_time", *FEATURE_FIELDS])
     replies = decode_replies(latest_calls(read_table(spark, base, "model_replies"), topic))
     replies = replies.select(*POSITION, F.col("reconstruction_error").alias("service_error"))
     day = utc_date(F.col("broker_time")).alias("day")

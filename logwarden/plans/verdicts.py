@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.features import FIXED_AUTOENCODER, feature_columns
+from logwarden.functions.features import FEATURE_FIELDS, FIXED_AUTOENCODER, feature_columns
 from logwarden.functions.render import alert_json
 from logwarden.functions.timecols import epoch_ms, utc_date
 from logwarden.operators.dedup import once_per_position
@@ -29,9 +29,17 @@ SPLIT = 64
 VERSION_THRESHOLDS = {"ae-2026.02.4": 0.8, "ae-2026.03.1": 0.65}
 
 
-def scored_events(spark: SparkSession, base: str) -> DataFrame:
-    """Published verdicts, one row per position."""
-    return once_per_position(read_table(spark, base, "scored_events"))
+def scored_events(spark: SparkSession, base: str, *columns: str, log: list[str] | None = None) -> DataFrame:
+    """Published verdicts, one row per position; all columns, or the position with these ``columns`` and fields of ``log``.
+
+    Copies are identical, so a report that names what it reads only carries that
+    through the removal of copies.
+    """
+    events = read_table(spark, base, "scored_events")
+    if not columns and not log:
+        return once_per_position(events)
+    fields = [F.struct(*[F.col(f"log.{name}") for name in log]).alias("log")] if log else []
+    return events.select(*POSITION, *columns, *fields).distinct()
 
 
 def flagged_events(spark: SparkSession, base: str) -> DataFrame:
@@ -53,14 +61,14 @@ def render_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def threshold_flags(spark: SparkSession, base: str, threshold: float = 0.8) -> DataFrame:
     """Whether each verdict's error exceeds a threshold; null for non-finite errors."""
-    ev = scored_events(spark, base)
+    ev = scored_events(spark, base, "error")
     finite = ~F.isnan("error") & (F.abs("error") != F.lit(float("inf")))
     return ev.select(*POSITION, F.when(finite, F.col("error") > F.lit(threshold)).alias("flagged"))
 
 
 def anomaly_rate_by_endpoint(spark: SparkSession, base: str) -> DataFrame:
     """Share of flagged verdicts per model version and endpoint."""
-    ev = scored_events(spark, base)
+    ev = scored_events(spark, base, "model_version", "anomaly", "error", log=["endpoint"])
     agg = ev.groupBy("model_version", F.col("log.endpoint").alias("endpoint")).agg(
         F.count(F.lit(1)).alias("scored"),
         F.sum(F.col("anomaly").cast("long")).alias("alerts"),
@@ -73,7 +81,7 @@ def anomaly_rate_by_endpoint(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_error_drift(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day and model version: verdicts, error p50/p99 and alert rate."""
-    ev = scored_events(spark, base).filter(F.col("model_version").isNotNull())
+    ev = scored_events(spark, base, "published_at", "model_version", "error", "anomaly").filter(F.col("model_version").isNotNull())
     rows = ev.select(utc_date(F.col("published_at")).alias("day"), "model_version", "error", "anomaly")
     keys = ["day", "model_version"]
     counts = rows.groupBy(*keys).agg(
@@ -90,14 +98,14 @@ def flag_threshold_disagreement(spark: SparkSession, base: str, thresholds: dict
     for version, t in thresholds.items():
         cond = F.col("model_version") == F.lit(version)
         cut = F.when(cond, F.lit(t)) if cut is None else cut.when(cond, F.lit(t))
-    ev = scored_events(spark, base).filter(F.col("model_version").isin(list(thresholds)))
+    ev = scored_events(spark, base, "model_version", "anomaly", "error").filter(F.col("model_version").isin(list(thresholds)))
     rows = ev.select("model_version", "anomaly", (F.col("error") > cut).alias("above"))
     return rows.groupBy("model_version", "anomaly", "above").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def detection_delay(spark: SparkSession, base: str) -> DataFrame:
     """Publish delay after the request, per UTC day and model version: p50, p99 and max."""
-    ev = scored_events(spark, base).filter(F.col("log.timestamp") != 0)
+    ev = scored_events(spark, base, "published_at", "model_version", log=["timestamp"]).filter(F.col("log.timestamp") != 0)
     rows = ev.select(
         utc_date(F.col("published_at")).alias("day"),
         "model_version",
@@ -137,7 +145,7 @@ def top_alerting_endpoints(spark: SparkSession, base: str, top: int = 5, spread:
     task: the best ``top`` of each (day, hash bucket of the endpoint) first,
     then the best ``top`` among those few candidates per day.
     """
-    ev = scored_events(spark, base).filter(F.col("anomaly") & F.col("log.endpoint").isNotNull())
+    ev = flagged_events(spark, base).filter(F.col("log.endpoint").isNotNull())
     counts = ev.groupBy(utc_date(F.col("published_at")).alias("day"), F.col("log.endpoint").alias("endpoint")).agg(
         F.count(F.lit(1)).alias("alerts")
     )
@@ -152,7 +160,7 @@ def top_alerting_endpoints(spark: SparkSession, base: str, top: int = 5, spread:
 
 def calibrate_threshold(spark: SparkSession, base: str, q: str = "0.99") -> DataFrame:
     """Per model version, the discrete q-percentile of past errors (the alert cut)."""
-    ev = scored_events(spark, base).filter(F.col("model_version").isNotNull()).select("model_version", "error")
+    ev = scored_events(spark, base, "model_version", "error").filter(F.col("model_version").isNotNull()).select("model_version", "error")
     return discrete_percentiles(ev, ["model_version"], "error", {"threshold": q}, count_as="rows", split=SPLIT).select(
         "model_version", "threshold", "rows"
     )
@@ -171,7 +179,7 @@ def alert_precision_vs_threshold(spark: SparkSession, base: str, q: str = "0.99"
 
 def approx_threshold(spark: SparkSession, base: str, q: float = 0.99, rank_error: float = 0.0001) -> DataFrame:
     """Per model version, a sketch estimate of the q-percentile of errors (rank error <= rank_error * n)."""
-    ev = scored_events(spark, base).filter(F.col("model_version").isNotNull()).select("model_version", "error")
+    ev = scored_events(spark, base, "model_version", "error").filter(F.col("model_version").isNotNull()).select("model_version", "error")
     est = approx_percentiles(ev, ["model_version"], "error", {"threshold": q}, rank_error, count_as="rows")
     return est.select("model_version", "threshold", "rows")
 
@@ -256,7 +264,7 @@ def category_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     partition.  A rank adds the field's rows in earlier partitions, from one
     count per field and partition.
     """
-    ev = scored_events(spark, base)
+    ev = scored_events(spark, base, log=["method", "endpoint"])
     pairs = ev.select(
         F.explode(
             F.array(
@@ -278,8 +286,8 @@ def category_vocabulary(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_scaling_stats(spark: SparkSession, base: str) -> DataFrame:
     """Mean, population standard deviation, min and max of the five numeric log fields."""
-    ev = scored_events(spark, base)
     names = ["status", "responseTimeMs", "queryParamCount", "headerCount", "responseSizeBytes"]
+    ev = scored_events(spark, base, log=names)
     aggs = []
     for n in names:
         c = F.col(f"log.{n}")
@@ -296,14 +304,14 @@ def feature_scaling_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def fixed_model_error(spark: SparkSession, base: str) -> DataFrame:
     """Reconstruction error of each verdict's log under the fixed 6-2-6 autoencoder."""
-    ev = scored_events(spark, base)
+    ev = scored_events(spark, base, log=FEATURE_FIELDS)
     x = feature_columns("log")
     return ev.select(*POSITION, FIXED_AUTOENCODER.reconstruction_error(x).alias("error"))
 
 
 def rescore_history(spark: SparkSession, base: str, q: str = "0.99") -> DataFrame:
     """Stored verdict versus the fixed model's verdict (cut at its q-percentile), counted."""
-    ev = scored_events(spark, base).filter(F.col("model_version").isNotNull())
+    ev = scored_events(spark, base, "model_version", "anomaly", log=FEATURE_FIELDS).filter(F.col("model_version").isNotNull())
     scored = ev.select(
         "model_version",
         F.col("anomaly").alias("old"),
