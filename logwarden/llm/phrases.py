@@ -59,7 +59,7 @@ def counted(docs: DataFrame, width: int, shorter, bits: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, length in byte_slices(batch["text"], 2_000_000):
+            for start, length in byte_slices(batch["text"], 1_000_000):
                 found = _words(batch["text"][start : start + length], batch["lang"][start : start + length])
                 if found is None:
                     continue
