@@ -116,6 +116,25 @@ def test_near_duplicates_are_those_of_a_brute_force_comparison(docs):
     assert kept.columns == docs.columns and kept.count() == sum(r.kept for r in got.values())
 
 
+def test_no_link_among_edited_copies_is_lost(spark, monkeypatch):
+    """Copies of one text with up to six words changed: many are similar to a few others only."""
+    monkeypatch.setattr(near, "BLOCK", 200_000)  # so that the group takes several blocks
+    rng = random.Random(21)
+    base, rows = words(rng, 200).split(), []
+    for i in range(400):
+        text = base.copy()
+        for at in rng.sample(range(200), rng.randint(1, 6)):
+            text[at] = f"changed{i}x{at}"
+        rows.append((i, " ".join(text)))
+    got = by_id(near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)))
+    held, least = [shingles(text) for _, text in rows], list(range(400))
+    for a, b in combinations(range(400), 2):
+        if len(held[a] & held[b]) / len(held[a] | held[b]) >= 0.8 and least[a] != least[b]:
+            low, high = sorted((least[a], least[b]))
+            least = [low if c == high else c for c in least]
+    assert [got[i].class_id for i in range(400)] == least and 1 < len(set(least)) < 400
+
+
 def test_repeated_passages(docs, texts):
     rows = passages.repeated_passages(docs).collect()
     text = {r.doc_id: r.text for r in docs.collect()}
