@@ -4,23 +4,27 @@ The index holds one entry per document: the hash of its text, a digest and its
 id.  A directory maps the leading bits of the hash to buckets; a bucket with
 too much text is split by one more bit (which doubles the directory where it
 has no bits left), so each bucket fits one task.  The owner of a bucket gets
-the texts of its range of hashes, with copies from the same batch sent once,
-chains different texts under one hash and tells them apart by their bytes.
+the texts of its range of hashes, chains different texts under one hash, tells
+them apart by their bytes, and says which document of each text stays.  Copies
+are combined on their way: those of a batch are sent once, and those of texts
+that could overfill a bucket by their number meet in other tasks first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.llm.texts import documents, normalized
-from logwarden.session import run_folder
+from logwarden.session import materialize, run_folder
 
 STEP_BITS = 10
+#: Tasks in which the copies of a very frequent text are combined before its owner gets them.
+SPREAD = 64
 
 
 def directory(keys: DataFrame, capacity: int) -> np.ndarray:
@@ -51,70 +55,91 @@ def directory(keys: DataFrame, capacity: int) -> np.ndarray:
     return np.array(sorted(lows), np.uint64)
 
 
-def _send(lows: np.ndarray):
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One row for each different text of a batch, with its bucket."""
-        for batch in batches:
-            batch = batch.drop_duplicates()
-            bucket = np.searchsorted(lows, batch["key"].to_numpy().view(np.uint64), "right") - 1
-            yield batch.assign(bucket=bucket.astype("int64"))
+def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each different text of a batch, with its smallest id and the number of its copies."""
+    for batch in batches:
+        copies = batch.sort_values(["no_id", "id"]).groupby(["key", "text"], sort=False, as_index=False)
+        first = {c: (c, "first") for c in batch.columns if c not in ("key", "text", "n")}
+        yield copies.agg(**first, n=("n", "sum"))[list(batch.columns)]
+
+
+def _deal(lows: np.ndarray) -> Callable[[Column | str], Column]:
+    """The bucket of each hash."""
 
-    return send
+    @F.pandas_udf("long")
+    def bucket(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(lows, keys.to_numpy().view(np.uint64), "right") - 1)
+
+    return bucket
 
 
 def _own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number the different texts under each hash; rows come in the order of their hashes."""
-    last, chain = None, []
+    """The different texts under each hash, numbered, with their smallest id and all their copies.
+
+    Rows come in the order of their hashes; texts are compared byte by byte.
+    """
+    last, chain = None, {}
+    columns = ["key", "text_sha256", "no_id", "id", "n", "link"]
+
+    def told() -> list[tuple]:
+        return [(last, digest, *first, n, link) for link, (digest, first, n) in enumerate(chain.values())]
+
     for batch in batches:
         out = []
-        for key, digest, text in zip(batch["key"], batch["text_sha256"], batch["text"], strict=True):
+        for key, digest, text, *first, n in zip(*[batch[c] for c in ("key", "text_sha256", "text", "no_id", "id", "n")], strict=True):
             if key != last:
-                last, chain = key, []
-            if text not in chain:
-                out.append((key, digest, len(chain)))
-                chain.append(text)
-        yield pd.DataFrame(out, columns=["key", "text_sha256", "link"])
+                out += told()
+                last, chain = key, {}
+            _, smallest, copies = chain.get(text, (digest, first, 0))
+            chain[text] = digest, min(smallest, first), copies + n
+        yield pd.DataFrame(out, columns=columns)
+    yield pd.DataFrame(told(), columns=columns)
 
 
-def exact_duplicates(docs: DataFrame, capacity: int = 64 << 20) -> DataFrame:
+def exact_duplicates(docs: DataFrame, capacity: int = 64 << 20, hashed: Callable[[str], Column] = F.xxhash64) -> DataFrame:
     """Per document: the one that stays of its equal texts, how many they are, and a digest.
 
     Texts are equal if they are after each run of white space has become one
     space; null counts as empty.  The row with the smallest ``doc_id`` stays, one
     of them if rows share it, and a null ``doc_id`` only where all are null.
+    ``capacity`` bounds the bytes of a bucket; ``hashed`` gives the 64-bit hash of a column.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "exact_index")
     texts = docs.select("doc_id", normalized(F.col("text")).alias("text"))
-    texts = texts.select("doc_id", "text", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
+    texts = texts.select("doc_id", "text", hashed("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
     texts.select(
         "doc_id", "key", "text_sha256", F.octet_length("text").alias("bytes"), F.monotonically_increasing_id().alias("row")
     ).write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
-    lows = directory(entries.groupBy("key").agg(F.max("bytes").cast("long").alias("bytes")), capacity)
+    keys = entries.groupBy("key").agg(F.max("bytes").cast("long").alias("bytes"), F.sum("bytes").alias("all_bytes"))
+    lows = directory(keys, capacity)
+    # Each of these hashes stands for more than ``capacity`` bytes of text, which bounds their number.
+    frequent = materialize(keys.filter(F.col("all_bytes") > capacity).select("key"))
+
+    id_type = docs.schema["doc_id"].dataType
+    known = F.coalesce("doc_id", F.lit(0).cast(id_type)).alias("id")
+    sent = texts.select("key", "text_sha256", "text", F.col("doc_id").isNull().alias("no_id"), known, F.lit(1).cast("long").alias("n"))
+    rest = sent
+    if not frequent.isEmpty():
+        met = sent.join(F.broadcast(frequent), "key", "left_semi").mapInPandas(_combine, sent.schema)
+        met = met.repartition(SPREAD, "key", F.spark_partition_id() % SPREAD)
+        rest = sent.join(F.broadcast(frequent), "key", "left_anti").union(met)
     (
-        texts.select("key", "text_sha256", "text")
-        .mapInPandas(_send(lows), "key long, text_sha256 string, text string, bucket long")
+        rest.mapInPandas(_combine, sent.schema)
+        .withColumn("bucket", _deal(lows)("key"))
         .repartition("bucket")
         .sortWithinPartitions("bucket", "key")
-        .mapInPandas(_own, "key long, text_sha256 string, link int")
+        .mapInPandas(_own, f"key long, text_sha256 string, no_id boolean, id {id_type.simpleString()}, n long, link int")
         .write.parquet(f"{folder}/chains")
     )
     chains = spark.read.parquet(f"{folder}/chains")
+    chains = chains.select("key", "text_sha256", F.expr("if(no_id, null, id)").alias("keep_id"), F.col("n").alias("group_size"), "link")
 
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row"))
-    classes = (
-        entries.groupBy("key", "text_sha256")
-        .agg(first.alias("first"), F.count("*").alias("group_size"))
-        .join(chains, ["key", "text_sha256"])
-    )
-    return entries.join(classes, ["key", "text_sha256"]).select(
-        "doc_id",
-        F.col("first.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("first.row")).alias("kept"),
-        "text_sha256",
-        "link",
+    staying = entries.join(chains, ["key", "text_sha256"]).filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    staying = staying.groupBy(*chains.columns).agg(F.min("row").alias("first"))
+    return entries.join(staying, ["key", "text_sha256"]).select(
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("first")).alias("kept"), "text_sha256", "link"
     )
 
 

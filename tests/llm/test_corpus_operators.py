@@ -84,11 +84,12 @@ def test_token_counts_equal_a_unigram_tokenizer():
     assert dict(token_counts.best_lengths(some, vocabulary)) == {w: len(library.encode(w).ids) for w in some}
 
 
-def test_exact_duplicates(docs):
+@pytest.mark.parametrize("hashed", [F.xxhash64, lambda c: F.pmod(F.xxhash64(c), F.lit(3))], ids=["spread", "colliding"])
+def test_exact_duplicates(docs, hashed):
     groups = {}
     for r in docs.collect():
         groups.setdefault(re.sub("[\x20\x09-\x0d]+", " ", r.text or ""), []).append(r.doc_id)
-    got = exact.exact_duplicates(docs, capacity=2000)
+    got = exact.exact_duplicates(docs, capacity=2000, hashed=hashed)
     rows = got.collect()
     assert len(rows) == docs.count() and sum(r.kept for r in rows) == len(groups)
     for text, ids in groups.items():
