@@ -209,11 +209,12 @@ def sketched_then_exact(df: DataFrame, keys: list[str], value: str, fraction: fl
     A sketch with a known rank error gives a value just below and one just above
     the percentile.  Rows below the first are only counted, and only the few in
     between are put in order.  Reads ``df`` twice; keys and values are not null.
+    The groups' bounds are broadcast, so that a large group is never shuffled to one task.
     """
     around = F.percentile_approx(value, [max(fraction - 2 * rank_error, 0.0), min(fraction + 2 * rank_error, 1.0)], round(1 / rank_error))
     near = df.groupBy(*keys).agg(F.count(value).alias(count_as), around.alias("_around"))
     between = F.when(F.col(value) >= F.col("_around")[0], F.col(value))
-    counted = df.join(near, keys).filter(F.col(value) <= F.col("_around")[1]).groupBy(*keys, count_as, between.alias(name)).agg(F.count("*").alias("_rows"))
+    counted = df.join(F.broadcast(near), keys).filter(F.col(value) <= F.col("_around")[1]).groupBy(*keys, count_as, between.alias(name)).agg(F.count("*").alias("_rows"))
     exact = Fraction(str(fraction))
     upto = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(name))  # nulls, the rows below, come first
     reached = counted.withColumn("_upto", upto).filter(F.col("_upto") * exact.denominator >= F.col(count_as) * exact.numerator)

@@ -272,7 +272,8 @@ def backtest_reconstruction_model(spark: SparkSession, base: str, k: int = 3, q:
     errors, the day's logs, and how many of them the model, the service and both
     flag.  A day's model comes from running sums of daily moments, so no day
     reads its past to fit.  The logs meet each later day's model once, for its
-    threshold.
+    threshold.  Models and thresholds, one per day, are broadcast, so the logs stay
+    where they are and no task gets all that one day's model judges.
     """
     day = utc_date(F.col("published_at")).alias("day")
     logs = materialize(past_features(spark, base, day, "anomaly"))
@@ -286,7 +287,7 @@ def backtest_reconstruction_model(spark: SparkSession, base: str, k: int = 3, q:
     models = spark.createDataFrame(fitted, "judge date, mean array<double>, scale array<double>, onto array<array<double>>")
 
     judges = F.filter(F.array(*[F.lit(d) for d in days[1:]]).cast("array<date>"), lambda d: d >= F.col("day"))
-    judged = logs.select("*", F.explode(judges).alias("judge")).join(models, "judge")
+    judged = logs.select("*", F.explode(judges).alias("judge")).join(F.broadcast(models), "judge")
     z = [(F.col(c) - F.col("mean")[i]) / F.col("scale")[i] for i, c in enumerate(_F)]
     judged = judged.select("judge", "day", "anomaly", F.array(*z).alias("z"), "onto")
     seen = [sum((F.col("onto")[i][j] * F.col("z")[j] for j in range(len(_F))), F.lit(0.0)) for i in range(len(_F))]
@@ -295,7 +296,7 @@ def backtest_reconstruction_model(spark: SparkSession, base: str, k: int = 3, q:
 
     cuts = sketched_then_exact(judged.filter("day < judge"), ["judge"], "error", q, "threshold", "trained")
     flagged = F.col("error") > F.col("threshold")
-    return judged.filter("day = judge").join(cuts, "judge").groupBy(F.col("judge").alias("day"), "trained", "threshold").agg(
+    return judged.filter("day = judge").join(F.broadcast(cuts), "judge").groupBy(F.col("judge").alias("day"), "trained", "threshold").agg(
         F.count("*").alias("logs"),
         F.count_if(flagged).alias("flagged"),
         F.count_if("anomaly").alias("alerts"),

@@ -127,3 +127,9 @@ def test_feature_vectors_of_decoded_logs(spark):
         for r in pylogs.decoded(base)
     }
     assert {(r[0], r[1]): r[2] for r in models.feature_vectors(spark, base).collect()} == want
+
+
+def test_backtest_leaves_logs_where_they_are(spark):
+    """Joins by day would send all logs that a model judges to one task."""
+    plan = models.backtest_reconstruction_model(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
