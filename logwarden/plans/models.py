@@ -388,13 +388,18 @@ def training_sample(
 
 
 def kmeans_log_clusters(
-    spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, k: int = 8, seed: int = 11
+    spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC, k: int = 8, seed: int = 11, task_rows: int = 250_000
 ) -> DataFrame:
-    """Cluster standardized feature vectors with k-means; score each log by distance to its centre."""
+    """Cluster standardized feature vectors with k-means; score each log by distance to its centre.
+
+    The vectors take far more room in memory than the shuffled logs do.  So where
+    one task for each core would get more than ``task_rows`` logs, there are more tasks.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    logs = _logs(spark, base, topic).select(*POSITION, *feature_columns())
+    logs, tasks = _logs(spark, base, topic).select(*POSITION, *feature_columns()), -(-read_messages(spark, base).count() // task_rows)
+    logs = materialize(logs.repartition(tasks, *POSITION) if tasks > spark.sparkContext.defaultParallelism else logs)
     mean, sd = _standardize_stats(logs)
     z = logs.select(*POSITION, F.array(*_standardized(logs, mean, sd)).alias("_z"))
     data = z.select(*POSITION, "_z", array_to_vector("_z").alias("features"))

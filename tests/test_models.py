@@ -129,6 +129,15 @@ def test_feature_vectors_of_decoded_logs(spark):
     assert {(r[0], r[1]): r[2] for r in models.feature_vectors(spark, base).collect()} == want
 
 
+def test_cluster_tasks_hold_few_logs(spark, monkeypatch):
+    """However many logs there are, a task that trains or scores gets about ``task_rows`` of them, each log once."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", property(lambda _: 2))
+    clusters = models.kmeans_log_clusters(spark, data_dir("sf0.01"), task_rows=500)
+    sizes = [r["count"] for r in clusters.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 750 and sum(sizes) == len(pylogs.decoded(data_dir("sf0.01")))
+    assert clusters.filter("distance is null or cluster not between 0 and 7").isEmpty()
+
+
 def test_backtest_leaves_logs_where_they_are(spark):
     """Joins by day would send all logs that a model judges to one task."""
     plan = models.backtest_reconstruction_model(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
