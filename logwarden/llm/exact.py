@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logwarden.llm.texts import documents, normalized
 from logwarden.session import materialize, run_folder
@@ -63,14 +64,14 @@ def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield copies.agg(**first, n=("n", "sum"))[list(batch.columns)]
 
 
-def _deal(lows: np.ndarray) -> Callable[[Column | str], Column]:
-    """The bucket of each hash."""
+def _deal(lows: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Combines the texts of each batch and adds the bucket of their hashes, in one Python process a task."""
 
-    @F.pandas_udf("long")
-    def bucket(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(lows, keys.to_numpy().view(np.uint64), "right") - 1)
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _combine(batches):
+            yield batch.assign(bucket=np.searchsorted(lows, batch["key"].to_numpy().view(np.uint64), "right") - 1)
 
-    return bucket
+    return deal
 
 
 def _own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,8 +127,7 @@ def exact_duplicates(docs: DataFrame, capacity: int = 64 << 20, hashed: Callable
         met = met.repartition(SPREAD, "key", F.spark_partition_id() % SPREAD)
         rest = sent.join(F.broadcast(frequent), "key", "left_anti").union(met)
     (
-        rest.mapInPandas(_combine, sent.schema)
-        .withColumn("bucket", _deal(lows)("key"))
+        rest.mapInPandas(_deal(lows), T.StructType([*sent.schema.fields, T.StructField("bucket", T.LongType())]))
         .repartition("bucket")
         .sortWithinPartitions("bucket", "key")
         .mapInPandas(_own, f"key long, text_sha256 string, no_id boolean, id {id_type.simpleString()}, n long, link int")

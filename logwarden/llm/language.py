@@ -186,14 +186,16 @@ def language_of(text: Column | str, model: LanguageModel, remember: int = 400_00
         logs = np.empty((0, len(model.languages)))
         for batch in batches:
             out = []
-            for texts in in_chunks(batch, 4_000_000):
+            for texts in in_chunks(batch):
                 cut = [words(t) for t in texts]
                 if len(known) > remember:
                     known, logs = {}, logs[:0]
                 new = {w for w in chain.from_iterable(cut) if w not in known}
+                blocks = [logs]
                 for some, found in model.log_probabilities(new):
-                    known.update(zip(some, range(len(logs), len(logs) + len(some)), strict=True))
-                    logs = np.concatenate([logs, found])
+                    known.update(zip(some, range(len(known), len(known) + len(some)), strict=True))
+                    blocks.append(found)
+                logs = np.concatenate(blocks)
                 for parts in cut:
                     if not parts or not model.languages:
                         out.append((UNDETERMINED, 0.0))

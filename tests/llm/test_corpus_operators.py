@@ -7,6 +7,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -271,3 +272,10 @@ def test_a_copy_of_every_repeated_passage_stays(spark):
 
 def test_only_letters_make_words():
     assert language.words("½ ② Ⅷ 12 _ ab1C é語") == [c for c in "½②Ⅷ".lower() if c.isalpha()] + ["ab", "c", "é語"]
+
+
+def test_copies_are_combined_and_dealt_in_one_step():
+    """A second Python process for the buckets would add its memory to every task."""
+    rows = pd.DataFrame({"key": [5, -1, 5], "text_sha256": ["x", "y", "x"], "text": ["a", "b", "a"], "no_id": False, "id": [9, 4, 3], "n": 1})
+    (got,) = exact._deal(np.array([0, 1 << 63], np.uint64))(iter([rows]))
+    assert sorted(got[["key", "id", "n", "bucket"]].itertuples(index=False, name=None)) == [(-1, 4, 1, 1), (5, 3, 2, 0)]
