@@ -10,6 +10,11 @@ meet under enough of them have their texts compared there.  A representative of
 many windows, such as one in a common line, is joined together with that of the
 next hash.  What even then has many members is also joined on whole stretches,
 so that equal stretches always meet.
+
+Stretches under common representatives that then still lack a partner with a
+smaller id are joined on their rarest shingles.  A stretch that is similar to
+another one can miss only few of its shingles, so of a few more than that, one
+is always shared: no repeat among them is lost.
 """
 
 from __future__ import annotations
@@ -64,15 +69,17 @@ def compact_windows(shingles: np.ndarray, shortest: int) -> tuple[np.ndarray, np
     return tuple(np.array(p, np.int64) for p in parts)
 
 
-def repeated_stretches(a: np.ndarray, b: np.ndarray, shortest: int, at_least: float) -> list[tuple[int, int]]:
-    """Parts of ``a`` (first and last shingle) where each stretch of ``shortest`` is as similar to ``b`` as asked.
+def least_shared(shortest: int, at_least: float) -> int:
+    """Shingles that two stretches of ``shortest`` share when their similarity is ``at_least``: 2s / (1 + s) of them."""
+    return math.ceil(shortest * 2 * at_least / (1 + at_least) - 1e-9)
 
-    Two stretches of equal length have the similarity s if they share 2s / (1 + s) of their shingles.
-    """
+
+def repeated_stretches(a: np.ndarray, b: np.ndarray, shortest: int, at_least: float) -> list[tuple[int, int]]:
+    """Parts of ``a`` (first and last shingle) where each stretch of ``shortest`` is as similar to ``b`` as asked."""
     if len(a) < shortest:
         return []
     held = np.concatenate([[0], np.cumsum(np.isin(a, b))])
-    good = held[shortest:] - held[:-shortest] >= math.ceil(shortest * 2 * at_least / (1 + at_least) - 1e-9)
+    good = held[shortest:] - held[:-shortest] >= least_shared(shortest, at_least)
     edge = np.flatnonzero(np.diff(np.concatenate([[0], good.view(np.int8), [0]])))
     spans: list[tuple[int, int]] = []
     for first, after in zip(edge[::2].tolist(), edge[1::2].tolist(), strict=True):
@@ -150,22 +157,106 @@ def _stretches(shortest: int):
     return stretches
 
 
+def _marked(low: np.ndarray, high: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places lie in one of the ranges from ``low`` to ``high``, both included."""
+    edges = np.bincount(low, minlength=n + 1) - np.bincount(high + 1, minlength=n + 1)
+    return np.cumsum(edges[:n]) > 0
+
+
+def _common_shingles(shortest: int, at_least: float):
+    def common_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The shingles of all stretches that start between ``low`` and ``high``, and the bytes that hold all stretches with them.
+
+        ``open`` is 1 in stretches for which no passage with a smaller id is known yet, and 2 in those without any.
+        ``starts`` tells whether such a stretch starts there.  Where a text repeats a shingle, only the first one is ``new``; others are left out unless they are open.
+        """
+        hasher = ShingleHasher(WIDTH)
+        for batch in batches:
+            for text in batch.itertuples(index=False):
+                shingles, begin, end = hasher.spans(text.text.encode("utf-8", "surrogatepass"))
+                n = len(shingles)
+                common = _marked(text.low, text.high + shortest - 1, n)
+                # A text's windows leave out its own repeats.
+                common = np.isin(shingles, shingles[common])
+                held = np.concatenate([[0], np.cumsum(common)])
+                # A stretch may reach out of the common parts by as much as it can miss.
+                starts = held[shortest:] - held[:-shortest] >= least_shared(shortest, at_least)
+                state, opens = np.zeros(n, np.int8), np.zeros(n, bool)
+                if text.begins is None:
+                    known = np.zeros((2, 0), np.int64), np.zeros(0, bool)
+                else:
+                    last = np.searchsorted(end, text.ends) - shortest - WIDTH + 2
+                    known = np.stack([np.searchsorted(begin, text.begins), last]), text.smaller.astype(bool)
+                for number, spans in ((1, known[0][:, known[1]]), (2, known[0])):
+                    lacking = np.flatnonzero(starts & ~_marked(*spans, len(starts)))
+                    state[_marked(lacking, lacking + shortest - 1, n)] = number
+                    opens[lacking] = True
+                at = np.flatnonzero(common | (state > 0))
+                value, new, same = np.unique(shingles[at], return_index=True, return_inverse=True)
+                final = np.zeros(len(value), np.int64)
+                np.maximum.at(final, same, at)
+                first = begin[np.maximum(at[new] // shortest - 1, 0) * shortest]
+                last = end[np.minimum((final // shortest + 2) * shortest + WIDTH - 2, len(end) - 1)]
+                is_new = np.zeros(len(at), bool)
+                is_new[new] = True
+                stay = np.flatnonzero(is_new | (state[at] > 0))
+                of = same[stay]
+                places = {"at": at[stay], "first": first[of], "last": last[of], "open": state[at[stay]], "starts": opens[at[stay]], "new": is_new[stay]}
+                yield pd.DataFrame({"value": value[of].view(np.int64), "doc_id": text.doc_id, "row": text.row, **places})
+
+    return common_shingles
+
+
+def rarest(at: np.ndarray, ranks: np.ndarray, starts: np.ndarray, shortest: int, shared: int) -> np.ndarray:
+    """Indexes of shingles of which each stretch that can share ``shared`` with another one shares at least one.
+
+    ``at`` are the places of the shingles, ``ranks`` their order from the rarest
+    (from 1; 0 if no other text holds them), and ``starts`` tells where a stretch starts.
+    A stretch can only miss ``shortest - shared``, so one more than that are taken.
+    """
+    spare, places = shortest - shared, at - at.min()
+    order = np.zeros(max(places.max() + 1, shortest), np.int64)
+    order[places] = ranks
+    held = np.concatenate([[0], np.cumsum(order > 0)])
+    first = places[starts]
+    first = first[held[first + shortest] - held[first] >= shared]
+    taken = np.zeros(len(ranks) + 1, bool)
+    for some in np.array_split(first, len(first) // 10_000 + 1):
+        taken[np.partition(np.lib.stride_tricks.sliding_window_view(order, shortest)[some], spare, axis=1)[:, : spare + 1]] = True
+    return np.flatnonzero(taken[ranks] & (ranks > 0))
+
+
+def _rarest_shingles(shortest: int, at_least: float):
+    def rarest_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The shingles on which the open stretches of each text are joined."""
+        for batch in batches:
+            for text in batch.itertuples(index=False):
+                ranks = np.empty(len(text.at), np.int64)
+                ranks[np.lexsort((text.at, text.value, text.n))] = np.arange(1, len(ranks) + 1)
+                ranks[text.n == 1] = 0
+                taken = rarest(text.at, ranks, text.starts.astype(bool), shortest, least_shared(shortest, at_least))
+                yield pd.DataFrame({"value": text.value[taken], "row": text.row, "open": text.open[taken]})
+
+    return rarest_shingles
+
+
 def _compare(shortest: int, at_least: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Repeated passages of both stretches of each pair, in code points of their texts."""
+        """Repeated passages of both stretches of each pair, in code points of their texts; ``begins`` and ``ends`` in bytes."""
         hasher = ShingleHasher(WIDTH)
         for batch in batches:
             out = []
             for p in batch.itertuples():
                 x, y = (hasher.spans(data) for data in (p.a_part, p.b_part))
-                for one, data, before, other, row, partner in ((x, p.a_part, p.a_before, y, p.a, p.b), (y, p.b_part, p.b_before, x, p.b, p.a)):
+                sides = (x, p.a_part, p.a_before, p.a_first, y, p.a, p.a_id, p.b_id), (y, p.b_part, p.b_before, p.b_first, x, p.b, p.b_id, p.a_id)
+                for one, data, before, offset, other, row, doc_id, partner in sides:
                     shingles, starts, ends = one
                     for first, last in repeated_stretches(shingles, other[0], shortest, at_least):
                         last += WIDTH - 1
                         start = before + len(data[: starts[first]].decode("utf-8", "surrogatepass"))
                         end = start + len(data[starts[first] : ends[last]].decode("utf-8", "surrogatepass"))
-                        out.append((row, partner, start, end, last - first + 1))
-            yield pd.DataFrame(out, columns=["doc_id", "partner", "start", "end", "n_words"])
+                        out.append((doc_id, partner, start, end, last - first + 1, row, offset + starts[first], offset + ends[last]))
+            yield pd.DataFrame(out, columns=["doc_id", "partner", "start", "end", "n_words", "row", "begins", "ends"])
 
     return compare
 
@@ -217,11 +308,11 @@ def _all_pairs(groups: DataFrame, hashes: Column) -> DataFrame:
 
 
 def _with_first_and_next(groups: DataFrame, hashes: Column) -> DataFrame:
-    """Windows of the groups that have many, each with the group's first one and the one before it."""
-    group = Window.partitionBy("value")
-    partners = F.array(F.min(_place()).over(group), F.lag(_place()).over(group.orderBy("row", "first")))
+    """Windows of the groups that have many, each with that of the group's smallest ``doc_id`` and the one before it."""
+    group, place = Window.partitionBy("value"), F.struct("doc_id", "row", "first", "last")
+    partners = F.array(F.min(place).over(group), F.lag(place).over(group.orderBy("doc_id", "row", "first")))
     met = groups.filter(F.col("n") > FEW).select(hashes.alias("hashes"), _place().alias("one"), partners.alias("partners"))
-    return met.select("hashes", "one", F.explode("partners").alias("other"))
+    return met.select("hashes", "one", F.explode("partners").alias("other")).withColumn("other", F.col("other").dropFields("doc_id"))
 
 
 def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -250,6 +341,61 @@ def _equal_stretches(rows: DataFrame, parts: DataFrame, shortest: int, folder: s
     return met.select(F.lit(2**HASHES - 1).alias("hashes"), "one", F.struct("other.row", "other.first", "other.last").alias("other"))
 
 
+def _with_remaining(rows: DataFrame, shared: DataFrame, found: DataFrame, shortest: int, at_least: float, folder: str) -> DataFrame:
+    """``found`` and the passages that it lacks in stretches under common representatives.
+
+    A stretch without any passage is compared with all others that hold one of
+    its rarest shingles; one that only lacks a partner with a smaller id, with those of smaller ids.
+    The smallest ids of each shingle come first, as most stretches need no others then.
+    """
+    parts = shared.filter(F.col("n") > FEW).groupBy("row").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
+    held = counts = None
+    for step in ("smallest", "all"):
+        smaller = F.collect_list(F.col("partner") < F.col("doc_id")).alias("smaller")
+        known = found.groupBy("row").agg(F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends"), smaller)
+        parts = materialize(parts.select("row", "low", "high").join(known, "row", "left"))
+        columns = "value long, doc_id long, row long, at int, first int, last int, open byte, starts boolean, new boolean"
+        shingles = _only(rows, parts.select("row")).join(parts, "row").mapInPandas(_common_shingles(shortest, at_least), columns)
+        shingles = _stored(shingles, f"{folder}/{step}_shingles")
+        if held is None:
+            held = shingles.filter("new").select("value", "doc_id", "row", "first", "last")
+            counts = held.groupBy("value").agg(F.count("*").alias("n"))
+        lists = [F.collect_list(c).alias(c) for c in ("at", "value", "n", "open", "starts")]
+        lacking = shingles.filter("open > 0").join(counts, "value").groupBy("row").agg(*lists)
+        keys = lacking.mapInPandas(_rarest_shingles(shortest, at_least), "value long, row long, open byte")
+        keys = keys.groupBy("value", "row").agg(F.max("open").alias("open"))
+        keys = _stored(keys.join(shingles.filter("new").drop("open", "starts"), ["value", "row"]), f"{folder}/{step}_rarest")
+
+        others = held
+        if step == "smallest":
+            place = F.row_number().over(Window.partitionBy("value").orderBy("doc_id", "row"))
+            others = held.join(keys.select("value").distinct(), "value", "left_semi").withColumn("place", place).filter(F.col("place") <= FEW)
+        one, other = keys.alias("one"), others.alias("other")
+        wanted = (F.col("other.doc_id") < F.col("one.doc_id")) | ((F.col("one.open") == 2) & (F.col("other.doc_id") > F.col("one.doc_id")))
+        met = one.join(other, (F.col("one.value") == F.col("other.value")) & wanted)
+        # One pair for each place of a text, so that only what lies around it is compared.
+        bounds = F.max("one.last").alias("a_last"), F.min("other.first").alias("b_first"), F.max("other.last").alias("b_last")
+        pairs = met.groupBy(F.col("one.row").alias("a"), F.col("other.row").alias("b"), F.col("one.first").alias("a_first")).agg(*bounds)
+        pairs = _stored(pairs, f"{folder}/{step}_pairs")
+        found = found.union(_compared(rows, pairs, shortest, at_least))
+        parts = parts.join(keys.select("row").distinct(), "row", "left_semi")
+    return found
+
+
+def _compared(rows: DataFrame, pairs: DataFrame, shortest: int, at_least: float) -> DataFrame:
+    """The passages that the places of each pair share, once for each of its texts."""
+    held = _only(rows, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
+    for side in "ab":
+        # Only the stretch to compare goes on to the next join.
+        text = held.select(F.col("row").alias(side), F.col("doc_id").alias(f"{side}_id"), F.col("text").cast("binary").alias("raw"))
+        part = F.substring("raw", F.col(f"{side}_first") + 1, F.col(f"{side}_last") - F.col(f"{side}_first")).alias(f"{side}_part")
+        before = F.length(F.substring("raw", F.lit(1), F.col(f"{side}_first")).cast("string")).alias(f"{side}_before")
+        joined = pairs.join(text, side)
+        pairs = joined.select(*[c for c in joined.columns if c not in ("raw", f"{side}_last")], part, before)
+    columns = "doc_id long, partner long, start int, end int, n_words int, row long, begins int, ends int"
+    return materialize(pairs.filter("a_id <> b_id").mapInPandas(_compare(shortest, at_least), columns))
+
+
 def repeated_passages(docs: DataFrame, words: int = 50, at_least: float = 0.8, enough: int = 2) -> DataFrame:
     """Passages of at least ``words`` words that also stand, nearly alike, in another document.
 
@@ -262,9 +408,10 @@ def repeated_passages(docs: DataFrame, words: int = 50, at_least: float = 0.8, e
     Windows that share a representative with few others are compared with all of
     them.  Where many share it, those are compared that share the next hash's
     representative too; where still many do, each is compared with the first
-    one, the one before it, and one that holds an equal stretch.  So comparisons
-    grow with the windows and not with the square of a common passage's
-    documents.  Rows of one ``doc_id`` are one document; null texts and ids take
+    one, the one before it, and one that holds an equal stretch.  So most
+    comparisons grow with the windows and not with the square of a common
+    passage's documents.  Only stretches that found no partner there, or none with
+    a smaller id, are compared with all that can be similar.  Rows of one ``doc_id`` are one document; null texts and ids take
     no part.
     """
     folder = run_folder(docs.sparkSession, "passages")
@@ -278,7 +425,7 @@ def repeated_passages(docs: DataFrame, words: int = 50, at_least: float = 0.8, e
     double = F.expr(f"shiftleft(1, cast(number as int)) | shiftleft(1, cast((number + 1) % {HASHES} as int))")
     # A stretch whose representatives are all common is among those of the first two hashes.
     common = joint.filter((F.col("n") > FEW) & (F.col("number") == 0))
-    met = _all_pairs(shared, single).union(_all_pairs(joint, double)).union(_with_first_and_next(joint, double))
+    met = _all_pairs(shared, single).union(_all_pairs(joint, double)).union(_with_first_and_next(joint.join(rows.select("row", "doc_id"), "row"), double))
     met = met.union(_equal_stretches(rows, common, shortest, f"{folder}/stretches")).filter("one.row <> other.row")
     a, b = F.greatest("one", "other"), F.least("one", "other")
     pairs = (
@@ -292,19 +439,9 @@ def repeated_passages(docs: DataFrame, words: int = 50, at_least: float = 0.8, e
         .drop("hashes")
     )
     pairs = _stored(pairs, f"{folder}/pairs")
-    del windows, shared, joint, common, met  # lets Spark remove their shuffles
-
-    held = _only(rows, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
-    for side in "ab":
-        # Only the stretch to compare goes on to the next join.
-        text = held.select(F.col("row").alias(side), F.col("doc_id").alias(f"{side}_id"), F.col("text").cast("binary").alias("raw"))
-        part = F.substring("raw", F.col(f"{side}_first") + 1, F.col(f"{side}_last") - F.col(f"{side}_first")).alias(f"{side}_part")
-        before = F.length(F.substring("raw", F.lit(1), F.col(f"{side}_first")).cast("string")).alias(f"{side}_before")
-        joined = pairs.join(text, side)
-        pairs = joined.select(*[c for c in joined.columns if c not in (side, "raw", f"{side}_first", f"{side}_last")], part, before)
-    both = pairs.filter("a_id <> b_id").withColumnsRenamed({"a_id": "a", "b_id": "b"})
-    found = materialize(both.mapInPandas(_compare(shortest, at_least), "doc_id long, partner long, start int, end int, n_words int"))
-    return _with_keepers(found)
+    del windows, joint, common, met  # lets Spark remove their shuffles
+    found = _compared(rows, pairs, shortest, at_least)
+    return _with_keepers(_with_remaining(rows, shared, found, shortest, at_least, folder))
 
 
 def _with_keepers(found: DataFrame) -> DataFrame:

@@ -157,6 +157,30 @@ def test_repeats_around_a_common_passage_are_found(spark):
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i % 100) for i, _ in rows}
 
 
+def test_no_repeat_in_a_large_family_of_edited_passages_is_lost(spark):
+    """Passages with a few words changed, so that many are similar to few others only."""
+    rng = random.Random(3)
+    passage, rows = words(rng, 54).split(), []
+    for i in range(300):
+        text = passage.copy()
+        for at in rng.sample(range(54), rng.randint(1, 3)):
+            text[at] = f"changed{rng.randint(0, 2)}x{at}"
+        rows.append((i, " ".join([words(rng, 30), *text, words(rng, 30)])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    first = {}
+    for r in found:
+        first[r.doc_id] = min(r.first_doc_id, first.get(r.doc_id, r.first_doc_id))
+    held = []
+    for _, text in rows:
+        w = text.split()
+        held.append([tuple(w[i : i + 5]) for i in range(len(w) - 4)])
+    for i, runs in enumerate(held):
+        # 41 of 46 shingles are a similarity of 0.8.
+        partners = [j for j in range(300) if j != i and any(sum(x in others for x in runs[k : k + 46]) >= 41 for others in [set(held[j])] for k in range(25, 40))]
+        assert not partners or i in first
+        assert not partners or partners[0] > i or first[i] < i
+
+
 def test_mixing_meets_targets(docs):
     sizes = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"))
     rows = mixing.take(sizes, mixing.mixing_plan(sizes)).collect()
