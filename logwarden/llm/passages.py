@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.texts import ShingleHasher, documents, mix
-from logwarden.session import materialize, run_folder
+from logwarden.session import materialize, run_folder, shuffles_removed
 
 WIDTH, HASHES = 5, 4
 #: Groups of up to so many windows have all their members compared with each other.
@@ -74,11 +74,19 @@ def least_shared(shortest: int, at_least: float) -> int:
     return math.ceil(shortest * 2 * at_least / (1 + at_least) - 1e-9)
 
 
+def _held(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of ``a`` are in ``b``; for short arrays this takes a fraction of the time of ``np.isin``."""
+    if not len(b):
+        return np.zeros(len(a), bool)
+    b = np.sort(b)
+    return b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a
+
+
 def repeated_stretches(a: np.ndarray, b: np.ndarray, shortest: int, at_least: float) -> list[tuple[int, int]]:
     """Parts of ``a`` (first and last shingle) where each stretch of ``shortest`` is as similar to ``b`` as asked."""
     if len(a) < shortest:
         return []
-    held = np.concatenate([[0], np.cumsum(np.isin(a, b))])
+    held = np.concatenate([[0], np.cumsum(_held(a, b))])
     good = held[shortest:] - held[:-shortest] >= least_shared(shortest, at_least)
     edge = np.flatnonzero(np.diff(np.concatenate([[0], good.view(np.int8), [0]])))
     spans: list[tuple[int, int]] = []
@@ -163,46 +171,78 @@ def _marked(low: np.ndarray, high: np.ndarray, n: int) -> np.ndarray:
     return np.cumsum(edges[:n]) > 0
 
 
+def _frames(parts: Iterator[tuple[np.ndarray, ...]], columns: tuple[str, ...], limit: int = 200_000) -> Iterator[pd.DataFrame]:
+    """The rows of many small parts in frames of about ``limit`` rows."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= limit:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held, strict=True)), strict=True)))
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held, strict=True)), strict=True)))
+
+
 def _common_shingles(shortest: int, at_least: float):
+    def of_text(hasher: ShingleHasher, text) -> tuple[np.ndarray, ...]:
+        shingles, begin, end = hasher.spans(text.text.encode("utf-8", "surrogatepass"))
+        n = len(shingles)
+        value, same = np.unique(shingles, return_inverse=True)
+        # A text's windows leave out its own repeats.
+        common = np.zeros(len(value), bool)
+        common[same[_marked(text.low, text.high + shortest - 1, n)]] = True
+        common = common[same]
+        held = np.concatenate([[0], np.cumsum(common)])
+        # A stretch may reach out of the common parts by as much as it can miss.
+        starts = held[shortest:] - held[:-shortest] >= least_shared(shortest, at_least)
+        state, opens = np.zeros(n, np.int8), np.zeros(n + 1, np.int8)
+        if text.begins is None:
+            known = np.zeros((2, 0), np.int64), np.zeros(0, bool)
+        else:
+            last = np.searchsorted(end, text.ends) - shortest - WIDTH + 2
+            known = np.stack([np.searchsorted(begin, text.begins), last]), text.smaller.astype(bool)
+        for number, spans in ((1, known[0][:, known[1]]), (2, known[0])):
+            lacking = np.flatnonzero(starts & ~_marked(*spans, len(starts)))
+            state[_marked(lacking, lacking + shortest - 1, n)] = number
+            opens[lacking] = 1
+        at = np.flatnonzero(common | (state > 0))
+        of = same[at]
+        # The last of several assignments to a place stays.
+        new, final = np.zeros(len(value), np.int64), np.zeros(len(value), np.int64)
+        new[of[::-1]], final[of] = at[::-1], at
+        first = begin[np.maximum(new // shortest - 1, 0) * shortest]
+        last = end[np.minimum((final // shortest + 2) * shortest + WIDTH - 2, len(end) - 1)]
+        is_new = new[of] == at
+        stay = is_new | (state[at] > 0)
+        at, of, is_new = at[stay], of[stay], is_new[stay]
+        edge = np.flatnonzero(np.diff(opens, prepend=np.int8(0)))
+        low, high = edge[::2], edge[1::2] - 1
+        none = np.zeros(len(low), np.int64)
+        own = mix(mix(np.full(len(low), text.row, np.uint64)) ^ low.astype(np.uint64))
+        return (
+            np.concatenate([value[of], own]).view(np.int64),
+            np.full(len(at) + len(low), text.doc_id),
+            np.full(len(at) + len(low), text.row),
+            np.concatenate([at, low]),
+            np.concatenate([np.full(len(at), -1), high]),
+            np.concatenate([first[of], none]),
+            np.concatenate([last[of], none]),
+            np.concatenate([state[at], none + 1]),
+            np.concatenate([is_new, none > 0]),
+        )
+
     def common_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The shingles of all stretches that start between ``low`` and ``high``, and the bytes that hold all stretches with them.
 
         ``open`` is 1 in stretches for which no passage with a smaller id is known yet, and 2 in those without any.
-        ``starts`` tells whether such a stretch starts there.  Where a text repeats a shingle, only the first one is ``new``; others are left out unless they are open.
+        Where a text repeats a shingle, only the first one is ``new``; others are left out unless they are open.
+        Rows with ``until`` from 0 are no shingles: they tell that an open stretch starts at each place from ``at`` to there.
+        Their ``value`` is their own, so that they spread like the others.
         """
         hasher = ShingleHasher(WIDTH)
-        for batch in batches:
-            for text in batch.itertuples(index=False):
-                shingles, begin, end = hasher.spans(text.text.encode("utf-8", "surrogatepass"))
-                n = len(shingles)
-                common = _marked(text.low, text.high + shortest - 1, n)
-                # A text's windows leave out its own repeats.
-                common = np.isin(shingles, shingles[common])
-                held = np.concatenate([[0], np.cumsum(common)])
-                # A stretch may reach out of the common parts by as much as it can miss.
-                starts = held[shortest:] - held[:-shortest] >= least_shared(shortest, at_least)
-                state, opens = np.zeros(n, np.int8), np.zeros(n, bool)
-                if text.begins is None:
-                    known = np.zeros((2, 0), np.int64), np.zeros(0, bool)
-                else:
-                    last = np.searchsorted(end, text.ends) - shortest - WIDTH + 2
-                    known = np.stack([np.searchsorted(begin, text.begins), last]), text.smaller.astype(bool)
-                for number, spans in ((1, known[0][:, known[1]]), (2, known[0])):
-                    lacking = np.flatnonzero(starts & ~_marked(*spans, len(starts)))
-                    state[_marked(lacking, lacking + shortest - 1, n)] = number
-                    opens[lacking] = True
-                at = np.flatnonzero(common | (state > 0))
-                value, new, same = np.unique(shingles[at], return_index=True, return_inverse=True)
-                final = np.zeros(len(value), np.int64)
-                np.maximum.at(final, same, at)
-                first = begin[np.maximum(at[new] // shortest - 1, 0) * shortest]
-                last = end[np.minimum((final // shortest + 2) * shortest + WIDTH - 2, len(end) - 1)]
-                is_new = np.zeros(len(at), bool)
-                is_new[new] = True
-                stay = np.flatnonzero(is_new | (state[at] > 0))
-                of = same[stay]
-                places = {"at": at[stay], "first": first[of], "last": last[of], "open": state[at[stay]], "starts": opens[at[stay]], "new": is_new[stay]}
-                yield pd.DataFrame({"value": value[of].view(np.int64), "doc_id": text.doc_id, "row": text.row, **places})
+        texts = (of_text(hasher, text) for batch in batches for text in batch.itertuples(index=False))
+        yield from _frames(texts, ("value", "doc_id", "row", "at", "until", "first", "last", "open", "new"))
 
     return common_shingles
 
@@ -210,32 +250,41 @@ def _common_shingles(shortest: int, at_least: float):
 def rarest(at: np.ndarray, ranks: np.ndarray, starts: np.ndarray, shortest: int, shared: int) -> np.ndarray:
     """Indexes of shingles of which each stretch that can share ``shared`` with another one shares at least one.
 
-    ``at`` are the places of the shingles, ``ranks`` their order from the rarest
-    (from 1; 0 if no other text holds them), and ``starts`` tells where a stretch starts.
+    ``at`` are the places of the shingles that other texts hold too, ``ranks`` their order from the
+    rarest (from 1), and ``starts`` the places where a stretch starts.
     A stretch can only miss ``shortest - shared``, so one more than that are taken.
     """
-    spare, places = shortest - shared, at - at.min()
-    order = np.zeros(max(places.max() + 1, shortest), np.int64)
-    order[places] = ranks
+    if not len(at) or not len(starts):
+        return np.zeros(0, np.int64)
+    spare, low = shortest - shared, min(at.min(), starts.min())
+    order = np.zeros(max(at.max() + 1, starts.max() + shortest) - low, np.int64)
+    order[at - low] = ranks
     held = np.concatenate([[0], np.cumsum(order > 0)])
-    first = places[starts]
+    first = starts - low
     first = first[held[first + shortest] - held[first] >= shared]
     taken = np.zeros(len(ranks) + 1, bool)
     for some in np.array_split(first, len(first) // 10_000 + 1):
         taken[np.partition(np.lib.stride_tricks.sliding_window_view(order, shortest)[some], spare, axis=1)[:, : spare + 1]] = True
-    return np.flatnonzero(taken[ranks] & (ranks > 0))
+    return np.flatnonzero(taken[ranks])
 
 
 def _rarest_shingles(shortest: int, at_least: float):
+    def of_text(text) -> tuple[np.ndarray, ...]:
+        is_range = text.until >= 0
+        starts = _marked(text.at[is_range], text.until[is_range], text.until.max() + 1)
+        at, value, n, is_open, first, last = (x[~is_range] for x in (text.at, text.value, text.n, text.open, text.first, text.last))
+        ranks = np.empty(len(at), np.int64)
+        ranks[np.lexsort((at, value, n))] = np.arange(1, len(at) + 1)
+        taken = rarest(at, ranks, np.flatnonzero(starts), shortest, least_shared(shortest, at_least))
+        # Of a shingle that the text repeats, the most open place counts.
+        taken = taken[np.lexsort((-is_open[taken], value[taken]))]
+        taken = taken[np.unique(value[taken], return_index=True)[1]]
+        return value[taken], np.full(len(taken), text.doc_id), np.full(len(taken), text.row), first[taken], last[taken], is_open[taken]
+
     def rarest_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The shingles on which the open stretches of each text are joined."""
-        for batch in batches:
-            for text in batch.itertuples(index=False):
-                ranks = np.empty(len(text.at), np.int64)
-                ranks[np.lexsort((text.at, text.value, text.n))] = np.arange(1, len(ranks) + 1)
-                ranks[text.n == 1] = 0
-                taken = rarest(text.at, ranks, text.starts.astype(bool), shortest, least_shared(shortest, at_least))
-                yield pd.DataFrame({"value": text.value[taken], "row": text.row, "open": text.open[taken]})
+        texts = (of_text(text) for batch in batches for text in batch.itertuples(index=False))
+        yield from _frames(texts, ("value", "doc_id", "row", "first", "last", "open"))
 
     return rarest_shingles
 
@@ -349,22 +398,25 @@ def _with_remaining(rows: DataFrame, shared: DataFrame, found: DataFrame, shorte
     The smallest ids of each shingle come first, as most stretches need no others then.
     """
     parts = shared.filter(F.col("n") > FEW).groupBy("row").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
-    held = counts = None
+    held = None
     for step in ("smallest", "all"):
         smaller = F.collect_list(F.col("partner") < F.col("doc_id")).alias("smaller")
         known = found.groupBy("row").agg(F.collect_list("begins").alias("begins"), F.collect_list("ends").alias("ends"), smaller)
         parts = materialize(parts.select("row", "low", "high").join(known, "row", "left"))
-        columns = "value long, doc_id long, row long, at int, first int, last int, open byte, starts boolean, new boolean"
+        columns = "value long, doc_id long, row long, at int, until int, first int, last int, open byte, new boolean"
         shingles = _only(rows, parts.select("row")).join(parts, "row").mapInPandas(_common_shingles(shortest, at_least), columns)
-        shingles = _stored(shingles, f"{folder}/{step}_shingles")
         if held is None:
-            held = shingles.filter("new").select("value", "doc_id", "row", "first", "last")
-            counts = held.groupBy("value").agg(F.count("*").alias("n"))
-        lists = [F.collect_list(c).alias(c) for c in ("at", "value", "n", "open", "starts")]
-        lacking = shingles.filter("open > 0").join(counts, "value").groupBy("row").agg(*lists)
-        keys = lacking.mapInPandas(_rarest_shingles(shortest, at_least), "value long, row long, open byte")
-        keys = keys.groupBy("value", "row").agg(F.max("open").alias("open"))
-        keys = _stored(keys.join(shingles.filter("new").drop("open", "starts"), ["value", "row"]), f"{folder}/{step}_rarest")
+            # Most shingles are in one text only and are left out before anything is written.
+            shingles = shingles.withColumn("n", F.count_if("new").over(Window.partitionBy("value"))).filter("n > 1 OR until >= 0")
+            shingles = _stored(shingles, f"{folder}/shingles")
+            held = shingles.filter("new").select("value", "doc_id", "row", "first", "last", "n")
+        else:
+            shingles = shingles.filter("open > 0").join(held.select("value", "n").distinct(), "value", "left").filter("n > 1 OR until >= 0")
+        lists = [F.collect_list(c).alias(c) for c in ("at", "until", "value", "first", "last", "open")]
+        lacking = shingles.filter("open > 0").groupBy("row", "doc_id").agg(*lists, F.collect_list(F.coalesce("n", F.lit(0))).alias("n"))
+        lacking = lacking.filter(F.array_max("until") >= 0)
+        keys = lacking.mapInPandas(_rarest_shingles(shortest, at_least), "value long, doc_id long, row long, first int, last int, open byte")
+        keys = _stored(keys, f"{folder}/{step}_rarest")
 
         others = held
         if step == "smallest":
@@ -414,9 +466,16 @@ def repeated_passages(docs: DataFrame, words: int = 50, at_least: float = 0.8, e
     a smaller id, are compared with all that can be similar.  Rows of one ``doc_id`` are one document; null texts and ids take
     no part.
     """
+    with shuffles_removed(docs.sparkSession):
+        found = _found(docs, words - WIDTH + 1, at_least, enough)
+    return _with_keepers(found)
+
+
+def _found(docs: DataFrame, shortest: int, at_least: float, enough: int) -> DataFrame:
+    """The passages that each document shares with each partner it was compared with."""
     folder = run_folder(docs.sparkSession, "passages")
     kept = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").filter("doc_id is not null and text is not null")
-    rows, shortest = _stored(kept, f"{folder}/texts"), words - WIDTH + 1
+    rows = _stored(kept, f"{folder}/texts")
 
     windows = rows.select("row", "text").mapInPandas(_windows(shortest), "value long, row long, first int, last int, low int, high int")
     shared = _numbered(windows, f"{folder}/windows")
@@ -439,9 +498,8 @@ def repeated_passages(docs: DataFrame, words: int = 50, at_least: float = 0.8, e
         .drop("hashes")
     )
     pairs = _stored(pairs, f"{folder}/pairs")
-    del windows, joint, common, met  # lets Spark remove their shuffles
     found = _compared(rows, pairs, shortest, at_least)
-    return _with_keepers(_with_remaining(rows, shared, found, shortest, at_least, folder))
+    return _with_remaining(rows, shared, found, shortest, at_least, folder)
 
 
 def _with_keepers(found: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against plain-Python versions, on small rows made up for these tests."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -13,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from logwarden import session
 from logwarden.llm import exact, language, mixing, near, neighbours, passages, personal_data, pieces, token_counts, token_files
 from logwarden.llm.texts import tokenizer_file
 
@@ -157,6 +159,27 @@ def test_repeats_around_a_common_passage_are_found(spark):
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(i, i % 100) for i, _ in rows}
 
 
+def test_only_shared_shingles_are_written(spark, monkeypatch):
+    """Made-up texts around one common line: what stands in one text only takes no room, and no shuffle files stay."""
+    rng, written, cleaned = random.Random(8), {}, []
+    line, stored = words(rng, 60), passages._stored
+
+    def counted(rows, folder):
+        cleaned.append(spark.conf.get(session.CLEANUP_CONF))
+        table = stored(rows, folder)
+        written[os.path.basename(folder)] = table.count()
+        return table
+
+    monkeypatch.setattr(passages, "_stored", counted)
+    before = spark.conf.get(session.CLEANUP_CONF, None)
+    rows = [(i, f"{words(rng, 300)} {line} {words(rng, 300)}") for i in range(20)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id for r in found} == set(range(20))
+    # 56 shingles of the line in each text, and one row for each range of open stretches.
+    assert max(n for name, n in written.items() if "shingles" in name) <= 20 * (56 + 4)
+    assert set(cleaned) == {"true"} and spark.conf.get(session.CLEANUP_CONF, None) == before
+
+
 def test_no_repeat_in_a_large_family_of_edited_passages_is_lost(spark):
     """Passages with a few words changed, so that many are similar to few others only."""
     rng = random.Random(3)
