score_through_outages: look up recorded calls once per micro-batch

Symptom: each round of calls grouped and joined the whole table of recorded calls twice, to see whether any log may still be answered and to call those logs.
Evidence: over 1,000,000 messages in two rounds, four stages read that table; 10,658,262 rows read and 394 MB of shuffle in all.
Fix: the service is asked once per micro-batch for what its calls need; a log that still waits keeps that in its round's file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1528 -> 1402 s, shuffle 4.07 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 5.36 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 6592 -> 5737 s, shuffle 24.48 -> 19.37 GB, spill 2.45 -> 0.00 GB, read 66.77 -> 32.23 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 1465 -> 1360 s, shuffle 4.12 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 17.26 -> 5.26 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 403 -> 294 MB.

@@ -32,6 +32,7 @@ class HttpService:
         self.url, self.max_in_flight, self.deadline_s, self.failures, self.pause_s = url, max_in_flight, deadline_s, failures, pause_s
 
     def attach(self, queue: DataFrame) -> DataFrame:
+        """Add what calls for these logs need; asked once per micro-batch, and kept while a log waits."""
         return queue
 
     def may_answer(self) -> Column:
@@ -78,19 +79,22 @@ def _call_in_rounds(spark: SparkSession, waiting: DataFrame, service: HttpServic
     """Call until every log is scored or can't be; the rounds' logs with ``cause``, and verdicts where they are scored.
 
     Each round is written before the next one starts, so a restart goes on from
-    the last one and no log that has its score is sent again.
+    the last one and no log that has its score is sent again.  A log that still
+    waits keeps what the service attached to it, so that isn't looked up again.
     """
-    rounds = []
+    rounds, waiting = [], service.attach(waiting)
+    attached = [c for c in waiting.columns if c not in QUEUED.names]
     while True:
         path = os.path.join(folder, f"round={len(rounds)}")
         if not is_written(spark, path):
-            replies = decode_replies(service.call(service.attach(waiting).filter(service.may_answer())))
+            replies = decode_replies(service.call(waiting.filter(service.may_answer())))
             calls = (F.col("attempts") + F.when(F.col("http_status") == NOT_CALLED, 0).otherwise(1)).cast("int")
             verdict = [F.col("reconstruction_error").alias("error"), F.col("is_anomaly").alias("anomaly"), F.col("reply_cause").alias("cause")]
-            replies.select(*POSITION, calls.alias("attempts"), "log", *verdict).write.mode("overwrite").parquet(path)
+            kept = [F.when(F.col("reply_cause") != SCORED, F.col(c)).alias(c) for c in attached]
+            replies.select(*POSITION, calls.alias("attempts"), "log", *kept, *verdict).write.mode("overwrite").parquet(path)
         rounds.append(spark.read.parquet(path))
-        waiting = rounds[-1].filter(F.col("cause") != SCORED).select(*QUEUED.names)
-        if service.attach(waiting).filter(service.may_answer()).isEmpty():
+        waiting = rounds[-1].filter(F.col("cause") != SCORED).select(*QUEUED.names, *attached)
+        if waiting.filter(service.may_answer()).isEmpty():
             return rounds
         if rounds[-1].filter(F.col("cause") == SCORED).isEmpty():
             time.sleep(service.pause_s)  # the service is down; the topic keeps what comes in the meantime

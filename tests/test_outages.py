@@ -45,6 +45,34 @@ def test_logs_are_called_until_they_have_a_score(spark, tmp_path, folder):
     assert spark.read.parquet(f"{out}/alerts").count() == sum(v[2] for v in want.values())
 
 
+class Watched(outages.RecordedService):
+    """Notes for each round whether it reads the recorded calls."""
+
+    def __init__(self, *args):
+        super().__init__(*args)
+        self.reads = []
+
+    def call(self, queue):
+        self.reads.append(any("model_replies" in f for f in queue.inputFiles()))
+        return super().call(queue)
+
+
+def test_recorded_calls_are_read_in_the_first_round_only(spark, tmp_path):
+    """Made-up logs: the n-th gets its score at the n-th call, but the last one never."""
+    odd = data_dir("odd")
+    logs = [("api-logs", 0, i, None, None, bytearray(b'{"status": 500}'), None) for i in range(4)]
+    spark.createDataFrame(logs, spark.read.parquet(f"{odd}/log_messages.parquet").schema).write.parquet(f"{tmp_path}/log_messages.parquet")
+    good = '{"reconstruction_error": 1.5, "is_anomaly": true}'
+    calls = [(10 * i + n, "api-logs", 0, i, 200 if n == i < 3 else 503, good) for i in range(4) for n in range(min(i, 2) + 1)]
+    names = "call_id long, topic string, kafka_partition int, kafka_offset long, http_status int, body string"
+    spark.createDataFrame(calls, names).write.parquet(f"{tmp_path}/model_replies.parquet")
+    service, out = Watched(spark, str(tmp_path), "api-logs"), str(tmp_path / "out")
+    got = outages.score_through_outages(spark, str(tmp_path), out=out, service=service).collect()
+    assert sorted(map(tuple, got)) == [(0, i, i + 1, 1.5, True) for i in range(3)]
+    assert [tuple(r[:3]) for r in outages.queue_of(spark, out).live().collect()] == [(0, 3, 3)]
+    assert service.reads == [True, False, False]
+
+
 class Flaky:
     """A made-up service that is down while the file ``down`` exists; it notes each request it reads."""
 
