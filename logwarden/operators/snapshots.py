detect_anomalies_stream: read each micro-batch once

Symptom: the stream jobs over the landed topic read every column of a micro-batch four times: twice for its range of offsets, once to decode it and once to remember its positions.
Evidence: over 1,000,000 messages and their recorded replies the job read 4,544,866 rows, with 15 exchanges in its plans.
Fix: positions are remembered from the decoded messages, which are persisted already; the range of offsets is fetched once, and only if earlier positions are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1072 -> 932 s, shuffle 1.58 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 24.47 -> 4.94 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 5213 -> 3298 s, shuffle 9.46 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 88.99 -> 29.66 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 1086 -> 854 s, shuffle 1.55 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 24.39 -> 4.94 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -42,7 +42,7 @@ class Snapshots:
         """The newest snapshot older than ``batch_id`` (or of all), empty if there is none."""
         ids = [i for i in numbered_folders(self.spark, self.path, "batch") if batch_id is None or i < batch_id]
         if not ids:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)  # known to be empty before any task runs
         return self.spark.read.schema(self.schema).parquet(os.path.join(self.path, f"batch={ids[-1]}"))
 
     def fixed(self, batch_id: int, table: Callable[[], DataFrame]) -> DataFrame:
@@ -75,9 +75,17 @@ class SeenPositions:
         self.snapshots = Snapshots(spark, path, "kafka_partition INT, first BIGINT, last BIGINT")
 
     def only_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The messages of a micro-batch that no earlier one had, each position once."""
+        """The messages of a micro-batch that no earlier one had, each position once.
+
+        Each use of a micro-batch reads all of its columns from the source again,
+        so its span, one row per partition, is fetched once, and only if needed.
+        """
+        ranges = self.snapshots.before(batch_id)
+        if ranges.isEmpty():
+            return batch.dropDuplicates(POSITION)
         span = batch.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"))
-        near = self.snapshots.before(batch_id).join(span, "kafka_partition").filter("last >= low AND first <= high")
+        span = batch.sparkSession.createDataFrame(span.toArrow())
+        near = ranges.join(span, "kafka_partition").filter("last >= low AND first <= high")
         blocks = F.sequence(*[F.shiftright(F.expr(e), self.BLOCK_BITS) for e in ("greatest(first, low)", "least(last, high)")])
         near = near.select(F.col("kafka_partition").alias("p"), "first", "last", F.explode(blocks).alias("block"))
         if near.count() <= self.SMALL:
@@ -90,7 +98,7 @@ class SeenPositions:
         return batch.join(near, known, "left_anti").dropDuplicates(POSITION)
 
     def remember(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the positions of a micro-batch, after its output is written."""
+        """Add the positions of a micro-batch, or those ``only_new`` in it, after its output is written."""
         block = F.shiftright("kafka_offset", self.BLOCK_BITS)
         runs = batch.select(*POSITION).distinct().selectExpr(
             "kafka_partition",

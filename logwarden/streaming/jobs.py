@@ -126,10 +126,10 @@ def on_messages(
         decoded = decode_logs(seen.only_new(batch, batch_id) if seen else batch).persist()
         try:
             handle(decoded, batch_id)
+            if seen:
+                seen.remember(decoded, batch_id)
         finally:
             decoded.unpersist()
-        if seen:
-            seen.remember(batch, batch_id)
 
     writer = stream.filter(F.col("topic") == F.lit(topic)).writeStream.foreachBatch(once)
     _start(writer.option("checkpointLocation", os.path.join(out, "_checkpoint")), trigger)

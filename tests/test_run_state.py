@@ -37,6 +37,33 @@ def test_seen_positions_grow_with_gaps_only(spark, tmp_path):
     assert len(list((tmp_path / "seen").iterdir())) == 3
 
 
+def test_a_micro_batch_is_read_once(spark, tmp_path, monkeypatch):
+    """Made-up messages, every third of them landed twice; a later run also reads the offsets of its micro-batch."""
+    landed, read, handled = jobs.landed_log_stream, spark.sparkContext.accumulator(0), []
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def stream(*args):
+        messages = landed(*args)
+        return messages.mapInArrow(noted, messages.schema)
+
+    def handle(batch, batch_id):
+        handled.extend(r.kafka_offset for r in batch.select("kafka_offset").collect())
+        assert batch.filter("outcome = 'valid'").count() == batch.count()
+
+    monkeypatch.setattr(jobs, "landed_log_stream", stream)
+    schema = spark.read.parquet(data_dir("odd") + "/log_messages.parquet").schema
+    for low, high, reads in [(0, 300, 1), (200, 500, 2)]:
+        rows = [("api-logs", 0, i, None, None, bytearray(b"{}"), None) for i in range(low, high) for _ in range(1 + (i % 3 == 0))]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/log_messages.parquet")
+        before = read.value
+        jobs.on_messages(spark, str(tmp_path), "api-logs", None, str(tmp_path / "out"), "available", handle)
+        assert sorted(handled) == list(range(high)) and read.value - before == reads * len(rows)
+
+
 def _outcomes(base):
     calls = {}
     import pyarrow.parquet as pq
