monitor_detection_run: persist only the columns that the job reads

Symptom: the stream jobs persisted each decoded message with its key, headers, payload and the payload's text, and then each scored log once more with its request fields and the service's reply.
Evidence: over 1,000,000 messages 145 MB of shuffle, 928 CPU seconds a GB and a peak of 2157 MB in an executor's process.
Fix: decoded messages keep their position, time, outcome and log fields, and a payload only where it was rejected; scored logs keep their outcome, and a text only for alerts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1507 -> 901 s, shuffle 1.58 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 24.47 -> 4.94 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 6047 -> 2987 s, shuffle 9.46 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 88.60 -> 29.64 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 1377 -> 894 s, shuffle 1.55 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 24.39 -> 4.94 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -116,14 +116,19 @@ def on_messages(
 ) -> None:
     """Give ``handle`` the decoded messages of each micro-batch, each position once over the life of the stream.
 
+    They have their position, ``broker_time``, ``outcome`` and log fields, and
+    rejected ones their payload as ``raw`` and a ``reason``.  Nothing else is
+    kept, as all of a micro-batch is persisted until ``handle`` has returned.
     A landed topic can hold copies, so its positions are remembered in
     ``<out>/seen``; ``messages``, a subscription, gives each position once.
     """
     stream = messages if messages is not None else landed_log_stream(spark, base)
+    raw = F.when(F.col("outcome") == REJECTED, F.col("payload")).alias("raw")
     seen = SeenPositions(spark, os.path.join(out, "seen")) if messages is None else None
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_logs(seen.only_new(batch, batch_id) if seen else batch).persist()
+        decoded = decode_logs(seen.only_new(batch, batch_id) if seen else batch)
+        decoded = decoded.select(*POSITION, "broker_time", "outcome", raw, "reason", *LOG_FIELD_NAMES).persist()
         try:
             handle(decoded, batch_id)
             if seen:
@@ -161,12 +166,13 @@ def detect_anomalies_stream(
     account = RunAccount(spark, out, topic)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        replied = _replied(batch.filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES), scorer).persist()
+        replied = _replied(batch.filter(F.col("outcome") == VALID).select(*POSITION, *LOG_FIELD_NAMES), scorer)
+        is_alert = (F.col("reply_cause") == SCORED) & F.col("anomaly")
+        value = F.when(is_alert, alert_json(log_struct_of(), F.col("error"), F.col("anomaly"))).alias("value")
+        replied = replied.select(*POSITION, "reply_cause", "anomaly", value).persist()
         try:
-            alerts = replied.filter((F.col("reply_cause") == SCORED) & F.col("anomaly"))
-            value = alert_json(log_struct_of(), F.col("error"), F.col("anomaly"))
-            publish(alerts.select(*POSITION, value.alias("value")), batch_id)
-            quarantine(batch.filter(F.col("outcome") == REJECTED).withColumn("raw", F.col("payload")), batch_id)
+            publish(replied.filter(is_alert).select(*POSITION, "value"), batch_id)
+            quarantine(batch.filter(F.col("outcome") == REJECTED), batch_id)
             account.add(batch, replied, batch_id)
         finally:
             replied.unpersist()
@@ -241,7 +247,7 @@ def detect_with_live_models(
             verdicts(scored, batch_id)
             value = alert_json(log_struct_of(), F.col("error"), F.col("anomaly"))
             alerts(scored.filter("anomaly").withColumn("value", value), batch_id)
-            quarantine(batch.filter(F.col("outcome") == REJECTED).withColumn("raw", F.col("payload")), batch_id)
+            quarantine(batch.filter(F.col("outcome") == REJECTED), batch_id)
         finally:
             scored.unpersist()
 

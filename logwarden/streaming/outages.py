@@ -137,7 +137,7 @@ def score_through_outages(
         queue.merge(changed.withColumn("attempts", F.coalesce("calls", "attempts")).select(*QUEUED.names, "deleted"))
         alerts = rounds.filter((F.col("cause") == SCORED) & F.col("anomaly"))
         publish(alerts.withColumn("value", alert_json(F.col("log"), F.col("error"), F.col("anomaly"))), batch_id)
-        quarantine(batch.filter(F.col("outcome") == REJECTED).withColumn("raw", F.col("payload")), batch_id)
+        quarantine(batch.filter(F.col("outcome") == REJECTED), batch_id)
 
     on_messages(spark, base, topic, messages, out, trigger, handle)
     return scored_in(spark, out)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logwarden.plans import offsets
 from logwarden.plans.models import ReconstructionModel, fit_reconstruction_model
+from logwarden.schemas import LOG_FIELD_NAMES
 from logwarden.sources.topic import kafka_columns
 from logwarden.streaming import jobs
 from logwarden.streaming.account import RunAccount
@@ -87,6 +88,14 @@ def test_detection_on_a_live_topic(spark, tmp_path):
     assert [bytes(r.raw) for r in spark.read.parquet(f"{out}/quarantine").collect()] == [b"[1]"]
 
 
+def test_a_micro_batch_keeps_the_payloads_of_rejected_messages_only(spark, tmp_path):
+    kept, messages = [], topic_stream(spark, str(tmp_path / "topic"))
+    handle = lambda batch, batch_id: kept.extend(r.asDict() for r in batch.collect())
+    jobs.on_messages(spark, None, "api-logs", messages, str(tmp_path / "out"), "available", handle)
+    assert {r["kafka_offset"]: r["raw"] for r in kept} == {0: None, 1: None, 2: None, 3: None, 9: b"[1]"}
+    assert set(kept[0]) == {"kafka_partition", "kafka_offset", "broker_time", "outcome", "raw", "reason", *LOG_FIELD_NAMES}
+
+
 def test_all_verdicts_of_a_live_topic(spark, tmp_path):
     scored, alerts = [], []
     jobs.publish_all_scored(
